@@ -11,8 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from .operators import enrich_geography
+from .operators import slice_report as _slice
 from .plans import models as M
-from .sources.tables import materialize, scan_table
+from .plans import quality as Q
+from .plans import reports as R
+from .sources.csv_io import write_csv, write_parquet
+from .sources.tables import materialize, new_run_id, output_path, scan_table
 
 
 def raw_students(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -84,19 +89,263 @@ def export_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_fct_profil_sociodem(spark: SparkSession, base_dir: str) -> DataFrame:
     """Profile mart, written as the table `fct_profil_sociodem`."""
-    return materialize(profile_mart(spark, base_dir), "fct_profil_sociodem").orderBy(*M.PROFILE_ORDER)
+    return materialize(profile_mart(spark, base_dir), "fct_profil_sociodem").orderBy(*M.profile_order())
 
 
 def build_fct_insee_par_region_age(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census mart, written as the table `fct_insee_par_region_age`."""
-    return materialize(census_mart(spark, base_dir), "fct_insee_par_region_age").orderBy(*M.CELL_ORDER)
+    return materialize(census_mart(spark, base_dir), "fct_insee_par_region_age").orderBy(*M.cell_order())
 
 
 def build_fct_summary_analysis(spark: SparkSession, base_dir: str) -> DataFrame:
     """Summary mart, written as the table `fct_summary_analysis`."""
-    return materialize(summary_mart(spark, base_dir), "fct_summary_analysis").orderBy(*M.SUMMARY_ORDER)
+    return materialize(summary_mart(spark, base_dir), "fct_summary_analysis").orderBy(*M.summary_order())
 
 
 def build_fct_export_unifie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship export mart, written as the table `fct_export_unifie`."""
-    return materialize(export_mart(spark, base_dir), "fct_export_unifie").orderBy(*M.EXPORT_ORDER)
+    return materialize(export_mart(spark, base_dir), "fct_export_unifie").orderBy(*M.export_order())
+
+
+# ----------------------------------------------------------------- reports
+
+
+
+def publish_csv(df: DataFrame, file_name: str, bom: bool = True, french: bool = False,
+                limit: int | None = None) -> str:
+    """Writes a report as one CSV file under `<workspace>/reports/<run>/<file_name>`."""
+    spark = df.sparkSession
+    path = output_path(spark, "reports", new_run_id(), file_name)
+    if french:
+        write_csv(df, path, sep=";", bom=True, decimal_comma=True, limit=limit)
+    else:
+        write_csv(df, path, bom=bom, limit=limit)
+    return path
+
+
+def _report(df: DataFrame, file_name: str | None = None) -> DataFrame:
+    """Computes a small report once, writes its CSV file if named, returns it."""
+    df = df.persist()
+    if file_name:
+        publish_csv(df, file_name)
+    return df
+
+
+def comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.comparaison_genre(profile_mart(spark, base_dir), census_mart(spark, base_dir))
+
+
+def comparaison_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Gender comparison by year and region, written as CSV and Parquet."""
+    df = comparison(spark, base_dir).persist()
+    run = new_run_id()
+    write_csv(df, output_path(spark, "reports", run, "comparaison_genre_etudiants_insee.csv"))
+    write_parquet(df, output_path(spark, "reports", run, "comparaison_genre_etudiants_insee.parquet"))
+    return df
+
+
+def comparison_merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.comparison_merge_counts(comparison(spark, base_dir))
+
+
+def trend_etu_year_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.trend_etu_year_total(profile_mart(spark, base_dir)), "pbi_trend_etu_year_total.csv")
+
+
+def trend_etu_year_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.trend_etu_year_gender(profile_mart(spark, base_dir))
+
+
+def trend_etu_year_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.trend_etu_year_region(profile_mart(spark, base_dir))
+
+
+def trend_gender_year_pct(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.trend_gender_year_pct(profile_mart(spark, base_dir)),
+                   "pbi_trend_gender_year_pct.csv")
+
+
+def trend_etu_age_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.trend_etu_age_year(profile_mart(spark, base_dir)), "pbi_trend_etu_age_year.csv")
+
+
+def trend_insee_year_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.trend_insee_year_gender(census_mart(spark, base_dir)),
+                   "pbi_trend_insee_year_gender.csv")
+
+
+def trend_summary_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.trend_summary_year(summary_mart(spark, base_dir))
+
+
+def repartition_genre_oc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.repartition_genre_oc(profile_mart(spark, base_dir)), "pbi_repartition_genre_oc.csv")
+
+
+def repartition_genre_oc_all(spark: SparkSession, base_dir: str) -> DataFrame:
+    df = R.repartition_genre_oc_all(profile_mart(spark, base_dir)).persist()
+    publish_csv(df.select("gender", "nb_etudiants"), "pbi_repartition_genre_oc_all.csv")
+    return df
+
+
+def repartition_age_oc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.repartition_age_oc(profile_mart(spark, base_dir)), "pbi_repartition_age_oc.csv")
+
+
+def repartition_region_oc(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.repartition_region_oc(profile_mart(spark, base_dir)),
+                   "pbi_repartition_region_oc.csv")
+
+
+def gender_oc_global(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.gender_oc_global(profile_mart(spark, base_dir))
+
+
+def women_oc_vs_insee(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.women_oc_vs_insee(profile_mart(spark, base_dir), census_mart(spark, base_dir)),
+                   "pbi_women_oc_vs_insee.csv")
+
+
+def gender_pop_active_cmp(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.gender_pop_active_cmp(profile_mart(spark, base_dir), census_mart(spark, base_dir)),
+                   "pbi_gender_pop_active_cmp.csv")
+
+
+def region_repr(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.region_repr(profile_mart(spark, base_dir), census_mart(spark, base_dir)),
+                   "pbi_region_repr.csv")
+
+
+def gap_f_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.gap_f_year(comparison(spark, base_dir)), "pbi_gap_f_year.csv")
+
+
+def gap_abs_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.gap_abs_year(comparison(spark, base_dir)), "pbi_gap_abs_year.csv")
+
+
+def heat_region_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _report(R.heat_region_gender(comparison(spark, base_dir)), "pbi_heat_region_gender.csv")
+
+
+def penetration_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.penetration_rate(staged_students(spark, base_dir), cells(spark, base_dir))
+
+
+def age_representation(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.age_representation(staged_students(spark, base_dir), cells(spark, base_dir))
+
+
+def representation_index(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.representation_index(staged_students(spark, base_dir), cells(spark, base_dir))
+
+
+def women_share_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.women_share_by_region_year(staged_students(spark, base_dir))
+
+
+def region_growth_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.region_growth_year_over_year(staged_students(spark, base_dir))
+
+
+def repeated_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.repeated_user_ids(staged_students(spark, base_dir))
+
+
+def approx_profile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.approx_profile_counts(staged_students(spark, base_dir))
+
+
+def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.coverage_summary(profile_mart(spark, base_dir), staged_students(spark, base_dir))
+
+
+def kpi_labels(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.kpi_labels(R.gender_pop_active_cmp(profile_mart(spark, base_dir),
+                                                census_mart(spark, base_dir)))
+
+
+def region_label_presence(spark: SparkSession, base_dir: str, text: str = "corse") -> DataFrame:
+    marts = {"fct_profil_sociodem": profile_mart(spark, base_dir),
+             "fct_insee_par_region_age": census_mart(spark, base_dir),
+             "fct_summary_analysis": summary_mart(spark, base_dir)}
+    return R.region_label_presence(marts, text)
+
+
+def join_status_coverage(spark: SparkSession, base_dir: str, text: str = "corse") -> DataFrame:
+    return R.join_status_coverage(summary_mart(spark, base_dir), text)
+
+
+def preview_flagship(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First ten rows of the flagship export in its published order."""
+    return R.preview(export_mart(spark, base_dir), M.export_order(), 10)
+
+
+def slice_report(spark: SparkSession, base_dir: str, year_from: int | None = 2023,
+                 year_to: int | None = 2024, years=None, regions=None, genders=("F",),
+                 age_groups=None) -> DataFrame:
+    """Filtered extract of the flagship export, written as one CSV file."""
+    df = _slice(export_mart(spark, base_dir), year_from=year_from, year_to=year_to, years=years,
+                regions=regions, genders=list(genders) if genders is not None else None,
+                age_groups=age_groups).orderBy(*M.export_order()).persist()
+    publish_csv(df, "slice_fct_export_unifie.csv", bom=False)
+    return df
+
+
+def export_unified_csv(spark: SparkSession, base_dir: str, limit: int = 2_000_000) -> DataFrame:
+    """Flagship mart as one UTF-8 CSV file with a header, at most `limit` rows,
+    in the mart's sort order. Returns the exported rows."""
+    mart = materialize(export_mart(spark, base_dir), "fct_export_unifie")
+    rows = mart.orderBy(*M.export_order()).limit(limit)
+    publish_csv(rows, "fct_export_unifie.csv", bom=False)
+    return rows
+
+
+# ------------------------------------------------------------------ quality
+
+def quality_report_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.quality_report(raw_students(spark, base_dir))
+
+
+def mart_duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.mart_duplicate_counts([
+        ("fct_profil_sociodem", profile_mart(spark, base_dir),
+         ["year_path_started", "region", "age_group", "gender"]),
+        ("fct_insee_par_region_age", census_mart(spark, base_dir),
+         ["year", "region", "age_group", "gender"]),
+        ("fct_summary_analysis", summary_mart(spark, base_dir), ["year", "region", "gender"]),
+    ])
+
+
+def rejected_student_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of raw rows staging drops, written as the table `rejected_student_rows`."""
+    return materialize(Q.rejected_student_rows(raw_students(spark, base_dir)), "rejected_student_rows")
+
+
+def raw_label_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.raw_label_mapping(raw_students(spark, base_dir))
+
+
+def late_arrivals_by_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return Q.late_arrivals_by_year(raw_students(spark, base_dir))
+
+
+def census_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows per overseas flag of the census table; the overseas listing is
+    published as the view `census_overseas_departments`."""
+    census = raw_census(spark, base_dir)
+    Q.overseas_listing(census).createOrReplaceTempView("census_overseas_departments")
+    return Q.load_audit(census)
+
+
+def geo_duplicate_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Department codes occurring more than once; rows missing a key are
+    published as the view `geo_missing_keys`."""
+    geo = raw_geography(spark, base_dir)
+    Q.geo_missing_keys(geo).createOrReplaceTempView("geo_missing_keys")
+    return Q.check_unique(geo, ["department_code"])
+
+
+def enrich_census_geography(spark: SparkSession, base_dir: str) -> DataFrame:
+    return enrich_geography(raw_census(spark, base_dir), raw_geography(spark, base_dir))
+

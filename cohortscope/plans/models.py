@@ -172,7 +172,9 @@ def fct_profil_sociodem(students: DataFrame) -> DataFrame:
             .agg(F.count_distinct("user_id").alias("nb_etudiants")))
 
 
-PROFILE_ORDER = [F.col("year_path_started").desc(), "region", "age_group", "gender"]
+def profile_order() -> list:
+    """Published order of the profile mart."""
+    return [F.col("year_path_started").desc(), "region", "age_group", "gender"]
 
 
 def fct_insee_par_region_age(cells: DataFrame) -> DataFrame:
@@ -184,7 +186,9 @@ def fct_insee_par_region_age(cells: DataFrame) -> DataFrame:
         "population_insee", "nb_departments")
 
 
-CELL_ORDER = [F.col("year").desc(), "region", "age_group", "gender"]
+def cell_order() -> list:
+    """Published order of the census mart."""
+    return [F.col("year").desc(), "region", "age_group", "gender"]
 
 
 def fct_summary_analysis(students: DataFrame, cells: DataFrame) -> DataFrame:
@@ -223,7 +227,9 @@ def fct_summary_analysis(students: DataFrame, cells: DataFrame) -> DataFrame:
                           (F.col("part_etudiants") - F.col("part_insee")) * F.lit(100.0))
 
 
-SUMMARY_ORDER = [F.col("year").desc(), "region", "gender"]
+def summary_order() -> list:
+    """Published order of the summary mart."""
+    return [F.col("year").desc(), "region", "gender"]
 
 EXPORT_COLUMNS = ["year", "region", "age_group", "age_group_insee", "gender",
                   "path_category_name", "nb_etudiants", "nb_inscrits_tous_genres",
@@ -274,4 +280,6 @@ def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:
     return j.select(*EXPORT_COLUMNS)
 
 
-EXPORT_ORDER = [F.col("year").desc(), "region", "age_group", "gender"]
+def export_order() -> list:
+    """Published order of the flagship export."""
+    return [F.col("year").desc(), "region", "age_group", "gender"]
