@@ -9,14 +9,20 @@ call, into the session's workspace (see `sources.tables.workspace`).
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from .operators import enrich_geography
 from .operators import slice_report as _slice
+from .plans import loads as L
 from .plans import models as M
+from .plans import pipeline as P
 from .plans import quality as Q
 from .plans import reports as R
 from .sources.csv_io import write_csv, write_parquet
+from .sources.landing import inventory, missing_deliveries
 from .sources.tables import materialize, new_run_id, output_path, scan_table
 
 
@@ -349,3 +355,105 @@ def geo_duplicate_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 def enrich_census_geography(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich_geography(raw_census(spark, base_dir), raw_geography(spark, base_dir))
 
+
+
+# ---------------------------------------------------------------- pipeline
+
+def build_all_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuilds all seven models in dependency order; one row per model with its row count."""
+    return P.build_all_models(raw_students(spark, base_dir), raw_census(spark, base_dir)).counts()
+
+
+def build_and_test(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Builds and tests each layer, stopping downstream layers on a failure."""
+    return P.build_and_test(raw_students(spark, base_dir), raw_census(spark, base_dir))
+
+
+def test_staging_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.test_staging_models(raw_students(spark, base_dir), raw_census(spark, base_dir))
+
+
+def test_mart_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    return P.test_mart_models(raw_students(spark, base_dir), raw_census(spark, base_dir))
+
+
+# -------------------------------------------------------------- deliveries
+
+def state_root(spark: SparkSession, base_dir: str) -> str:
+    """Workspace folder for restartable state derived from one input folder."""
+    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    return output_path(spark, "state", key)
+
+
+def load_geo_reference(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lenient load of the delivered geography file; the audit is published
+    as the view `geo_load_audit`."""
+    res = L.load_geo_reference(landing(spark, base_dir))
+    L.geo_audit(res.rows, res.n_rejected).createOrReplaceTempView("geo_load_audit")
+    Q.check_unique(res.rows, ["department_code"]).createOrReplaceTempView("geo_duplicate_codes")
+    Q.geo_missing_keys(res.rows).createOrReplaceTempView("geo_missing_keys")
+    return res.rows
+
+
+def load_census_strict(spark: SparkSession, base_dir: str,
+                       file_name: str = L.CENSUS_FILE) -> DataFrame:
+    """Strict load of one delivered census file. On a bad line nothing is
+    written and no rows are returned; the outcome is published as the view
+    `census_load_status`, and the audit as `census_load_audit`."""
+    res = L.load_census_strict(landing(spark, base_dir), file_name)
+    spark.createDataFrame([(res.file_name, res.ok, res.n_lines, res.n_rejected, res.message)],
+                          "file_name string, ok boolean, n_lines bigint, n_bad_lines bigint, "
+                          "message string").createOrReplaceTempView("census_load_status")
+    if not res.ok:
+        return spark.createDataFrame([], ", ".join(f"{n} {t}" for n, t in L.CENSUS_SCHEMA))
+    Q.load_audit(res.rows).createOrReplaceTempView("census_load_audit")
+    Q.overseas_listing(res.rows).createOrReplaceTempView("census_overseas_departments")
+    return res.rows
+
+
+def ingest_student_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Restartable ingestion of the delivered student exports; quarantined
+    lines are published as the view `quarantined_export_lines`."""
+    stored, quarantine = L.ingest_student_exports(landing(spark, base_dir), state_root(spark, base_dir))
+    quarantine.createOrReplaceTempView("quarantined_export_lines")
+    return stored.select("file_name", "line_no", *M.STUDENT_COLUMNS, "encoding")
+
+
+def inventory_landing_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered files with size, encoding, BOM, line endings and header;
+    missing required deliveries are published as the view `missing_deliveries`."""
+    inv = inventory(landing(spark, base_dir))
+    missing_deliveries(inv).createOrReplaceTempView("missing_deliveries")
+    return inv
+
+
+def merge_new_exports_into_staging(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Upserts the ingested export rows into the staged student table."""
+    stored, _ = L.ingest_student_exports(landing(spark, base_dir), state_root(spark, base_dir))
+    return L.merge_into_staging(staged_students(spark, base_dir), stored,
+                                state_root(spark, base_dir) + "/stg_etudiants_merged")
+
+
+def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery day: load geography and census, ingest exports, rebuild and
+    test every model, then export the flagship CSV. Returns the flagship rows.
+
+    Raises LoadError if the census delivery fails its strict load (nothing
+    is rebuilt) or if a test fails (later layers and the export are skipped).
+    """
+    lines = landing(spark, base_dir)
+    geo = L.load_geo_reference(lines)
+    L.geo_audit(geo.rows, geo.n_rejected).createOrReplaceTempView("geo_load_audit")
+    census = L.load_census_strict(lines, L.CENSUS_FILE)
+    if not census.ok:
+        raise L.LoadError(f"{census.file_name}: {census.message}")
+    stored, quarantine = L.ingest_student_exports(lines, state_root(spark, base_dir))
+    quarantine.createOrReplaceTempView("quarantined_export_lines")
+    students = raw_students(spark, base_dir).select(*M.STUDENT_COLUMNS).unionByName(
+        stored.select(*M.STUDENT_COLUMNS))
+    results, tables, ok = P.build_and_test_layers(students, census.rows)
+    if not ok:
+        raise L.LoadError("data tests failed; later layers and the export were skipped")
+    export = tables["fct_export_unifie"].orderBy(*M.export_order())
+    publish_csv(export.limit(2_000_000), "fct_export_unifie.csv", bom=False)
+    return export

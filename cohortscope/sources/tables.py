@@ -76,3 +76,15 @@ def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """
     n = df.count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cut_lineage(df: DataFrame, name: str) -> DataFrame:
+    """Stores `df` once and returns a frame that reads the stored copy.
+
+    Uses a reliable checkpoint when the session has a checkpoint folder
+    (the cluster's `spark.checkpoint.dir`), else a table written to the
+    workspace. Either copy survives the loss of an executor.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return materialize(df, name)
