@@ -21,7 +21,7 @@ from .plans import models as M
 from .plans import pipeline as P
 from .plans import quality as Q
 from .plans import reports as R
-from .sources.csv_io import write_csv, write_parquet
+from .sources.csv_io import export_csv_if_not_empty, write_csv, write_parquet
 from .sources.landing import inventory, missing_deliveries
 from .sources.tables import materialize, new_run_id, output_path, scan_table
 
@@ -457,3 +457,82 @@ def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     export = tables["fct_export_unifie"].orderBy(*M.export_order())
     publish_csv(export.limit(2_000_000), "fct_export_unifie.csv", bom=False)
     return export
+
+
+# --------------------------------------------------- indicator tables, bundle
+
+def _report_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
+    """The three analysis marts, written once as tables, and the comparison."""
+    etu = materialize(profile_mart(spark, base_dir), "fct_profil_sociodem")
+    insee = materialize(census_mart(spark, base_dir), "fct_insee_par_region_age")
+    summary = materialize(summary_mart(spark, base_dir), "fct_summary_analysis")
+    comp = R.comparaison_genre(etu, insee).persist()
+    return {"etu": etu, "insee": insee, "summary": summary, "comparison": comp}
+
+
+def _indicators(t: dict[str, DataFrame]) -> DataFrame:
+    etu, insee, comp = t["etu"], t["insee"], t["comparison"]
+    return R.final_indicators(R.trend_etu_year_total(etu), R.repartition_genre_oc(etu),
+                              R.women_oc_vs_insee(etu, insee), R.repartition_age_oc(etu),
+                              R.repartition_region_oc(etu), R.heat_region_gender(comp),
+                              R.gap_f_year(comp), R.gap_abs_year(comp))
+
+
+def final_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Eight indicators in one long table, written as a plain CSV and a
+    French-locale CSV (';', decimal comma, BOM)."""
+    df = _indicators(_report_inputs(spark, base_dir)).persist()
+    publish_csv(df, "indicateurs_reproductibles_final.csv", bom=False)
+    publish_csv(df, "indicateurs_reproductibles_final_pbi.csv", french=True)
+    return df
+
+
+def pbi_dashboard_unifie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Dashboard table of twelve visual blocks, written as a French-locale CSV."""
+    t = _report_inputs(spark, base_dir)
+    etu, insee, comp = t["etu"], t["insee"], t["comparison"]
+    df = R.pbi_dashboard_unifie(R.trend_etu_year_total(etu), R.women_oc_vs_insee(etu, insee),
+                                R.repartition_genre_oc_all(etu), R.repartition_age_oc(etu),
+                                R.trend_etu_age_year(etu), R.repartition_region_oc(etu),
+                                R.region_repr(etu, insee), R.heat_region_gender(comp)).persist()
+    publish_csv(df, "pbi_dashboard_unifie.csv", french=True)
+    return df
+
+
+def notebook_export_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Writes the cleaned marts, the gender comparison (CSV and Parquet) and
+    fourteen report files in one run; returns the manifest of written files.
+    A source with no rows writes no file."""
+    t = _report_inputs(spark, base_dir)
+    etu, insee, summary, comp = t["etu"], t["insee"], t["summary"], t["comparison"]
+    reports = {
+        "etudiants_clean.csv": etu,
+        "insee_clean.csv": R.rename_regions(insee),
+        "summary_clean.csv": summary,
+        "comparaison_genre_etudiants_insee.csv": comp,
+        "pbi_trend_etu_year_total.csv": R.trend_etu_year_total(etu),
+        "pbi_trend_gender_year_pct.csv": R.trend_gender_year_pct(etu),
+        "pbi_women_oc_vs_insee.csv": R.women_oc_vs_insee(etu, insee),
+        "pbi_repartition_genre_oc.csv": R.repartition_genre_oc(etu),
+        "pbi_repartition_age_oc.csv": R.repartition_age_oc(etu),
+        "pbi_trend_etu_age_year.csv": R.trend_etu_age_year(etu),
+        "pbi_repartition_region_oc.csv": R.repartition_region_oc(etu),
+        "pbi_region_repr.csv": R.region_repr(etu, insee),
+        "pbi_gender_pop_active_cmp.csv": R.gender_pop_active_cmp(etu, insee),
+        "pbi_trend_insee_year_gender.csv": R.trend_insee_year_gender(insee),
+        "pbi_repartition_genre_oc_all.csv": R.repartition_genre_oc_all(etu).select("gender",
+                                                                                  "nb_etudiants"),
+        "pbi_gap_f_year.csv": R.gap_f_year(comp),
+        "pbi_gap_abs_year.csv": R.gap_abs_year(comp),
+        "pbi_heat_region_gender.csv": R.heat_region_gender(comp),
+    }
+    folder = output_path(spark, "bundles", new_run_id())
+    manifest = []
+    for name, df in reports.items():
+        n = export_csv_if_not_empty(df, f"{folder}/{name}")
+        if n:
+            manifest.append((name, n))
+            if name == "comparaison_genre_etudiants_insee.csv":
+                write_parquet(df, f"{folder}/comparaison_genre_etudiants_insee.parquet")
+                manifest.append(("comparaison_genre_etudiants_insee.parquet", n))
+    return spark.createDataFrame(manifest, "file_name string, row_count bigint")
