@@ -24,6 +24,7 @@ from .plans import reports as R
 from .sources.csv_io import export_csv_if_not_empty, write_csv, write_parquet
 from .sources.landing import inventory, missing_deliveries
 from .sources.tables import materialize, new_run_id, output_path, scan_table
+from .streaming import students as S
 
 
 def raw_students(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -536,3 +537,48 @@ def notebook_export_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
                 write_parquet(df, f"{folder}/comparaison_genre_etudiants_insee.parquet")
                 manifest.append(("comparaison_genre_etudiants_insee.parquet", n))
     return spark.createDataFrame(manifest, "file_name string, row_count bigint")
+
+
+# --------------------------------------------------------------- streaming
+
+def raw_student_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw student table read as a stream.
+
+    The path is written as a glob whose last letter is a one-character
+    class, which matches exactly `etudiants.parquet` whether it is one file
+    or a folder of files, and lets the file stream source accept it.
+    """
+    schema = raw_students(spark, base_dir).schema
+    return S.student_stream(spark, f"{base_dir.rstrip('/')}/etudiants.parque[t]", schema)
+
+
+def _stream_root(spark: SparkSession, base_dir: str, name: str) -> str:
+    return f"{state_root(spark, base_dir)}/streams/{name}"
+
+
+def stream_staging_append(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming staging: each staged grain value appended once."""
+    root = _stream_root(spark, base_dir, "staging_append")
+    return S.stream_staging_append(raw_student_stream(spark, base_dir), f"{root}/table",
+                                   f"{root}/checkpoint")
+
+
+def stream_profile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Continuously updated profile mart."""
+    root = _stream_root(spark, base_dir, "profile_counts")
+    return S.stream_profile_counts(raw_student_stream(spark, base_dir), f"{root}/table",
+                                   f"{root}/checkpoint")
+
+
+def stream_monthly_load_volume(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw rows loaded per calendar month, and how many staging keeps."""
+    root = _stream_root(spark, base_dir, "monthly_load_volume")
+    return S.stream_monthly_load_volume(raw_student_stream(spark, base_dir), f"{root}/table",
+                                        f"{root}/checkpoint")
+
+
+def stream_fct_export_unifie(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship export kept current while raw rows stream in."""
+    root = _stream_root(spark, base_dir, "fct_export_unifie")
+    return S.stream_fct_export_unifie(raw_student_stream(spark, base_dir), cells(spark, base_dir),
+                                      root, f"{root}/checkpoint").orderBy(*M.export_order())

@@ -335,3 +335,9 @@ SELECT year_path_started, region, age_group, gender, path_category_name,
   CAST(count(DISTINCT user_id) AS DOUBLE) AS nb_etudiants_exact
 FROM {STG} GROUP BY ALL
 """
+
+STREAM_MONTHLY_LOAD_VOLUME_SQL = f"""
+SELECT date_trunc('month', loaded_at) AS month_start, count(*) AS n_rows,
+  count(*) FILTER (WHERE reject_reason IS NULL) AS n_kept
+FROM ({STUDENT_HARMONISED_SQL}) GROUP BY ALL
+"""
