@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import enrich_geography
 from .operators import slice_report as _slice
+from .plans import analytics as A
 from .plans import loads as L
 from .plans import models as M
 from .plans import pipeline as P
@@ -582,3 +583,38 @@ def stream_fct_export_unifie(spark: SparkSession, base_dir: str) -> DataFrame:
     root = _stream_root(spark, base_dir, "fct_export_unifie")
     return S.stream_fct_export_unifie(raw_student_stream(spark, base_dir), cells(spark, base_dir),
                                       root, f"{root}/checkpoint").orderBy(*M.export_order())
+
+
+# -------------------------------------------------------------- statistics
+
+def raking_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post-stratification weights matching census margins, per year."""
+    return A.raking_weights(staged_students(spark, base_dir), cells(spark, base_dir))
+
+
+def _imputation(spark: SparkSession, base_dir: str):
+    staged = staged_students(spark, base_dir).persist()
+    model = A.fit_gender_imputation(staged)
+    spark.createDataFrame([(model.heldout_logloss, model.baseline_logloss, model.reg_param)],
+                          "heldout_logloss double, baseline_logloss double, reg_param double"
+                          ).createOrReplaceTempView("gender_imputation_quality")
+    return staged, A.gender_imputation(staged, model)
+
+
+def gender_imputation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Predicted gender for staged rows of unknown gender; the held-out
+    log-loss and the baseline's are published as `gender_imputation_quality`."""
+    return _imputation(spark, base_dir)[1]
+
+
+def women_share_with_imputed_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    staged, imputed = _imputation(spark, base_dir)
+    return A.women_share_with_imputed_gender(staged, imputed)
+
+
+def enrolment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Next year's learners per region; the backtest is published as
+    `enrolment_forecast_backtest`."""
+    staged = staged_students(spark, base_dir)
+    A.forecast_backtest(staged).createOrReplaceTempView("enrolment_forecast_backtest")
+    return A.enrolment_forecast(staged)
