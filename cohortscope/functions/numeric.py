@@ -92,9 +92,11 @@ def format_metric(c: Column | str, kind: str) -> Column:
     if kind == "count":
         return F.format_number(c.cast("bigint"), 0)
     if kind == "percent":
-        v = F.round((c.cast("decimal(38,18)") * 100), 1)
-        return F.concat(F.format_string("%.1f", v), F.lit("%"))
+        v = F.round(c.cast("decimal(38,18)") * 100, 1).cast("decimal(38,1)")
+        return F.concat(v.cast("string"), F.lit("%"))
     if kind == "points":
-        v = F.round(c.cast("decimal(38,18)"), 2)
-        return F.concat(F.format_string("%+.2f", v), F.lit(" pts"))
+        v = F.round(c.cast("decimal(38,18)"), 2).cast("decimal(38,2)")
+        text = v.cast("string")
+        signed = F.when(v >= 0, F.concat(F.lit("+"), text)).otherwise(text)
+        return F.concat(signed, F.lit(" pts"))
     raise ValueError(f"unknown metric kind {kind!r}")
