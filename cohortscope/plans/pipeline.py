@@ -81,14 +81,17 @@ def _union(parts: list[DataFrame], spark: SparkSession) -> DataFrame:
     return out
 
 
-def build_and_test_layers(raw_students: DataFrame, raw_census: DataFrame
+def build_and_test_layers(raw_students: DataFrame, raw_census: DataFrame, suites=None
                           ) -> tuple[DataFrame, dict[str, DataFrame], bool]:
     """Builds each layer, tests it, and stops on the first failing layer.
 
     Returns (results of the tests that ran, persisted as the table
     `test_results`; the models built; whether every test passed). Tests of
-    skipped layers are absent from the results.
+    skipped layers are absent from the results. `suites` replaces the
+    declared (staging, intermediate, mart) suites.
     """
+    staging_tests, intermediate_tests, mart_tests = suites or (
+        staging_suite(), intermediate_suite(), mart_suite())
     spark = raw_students.sparkSession
     results: list[DataFrame] = []
     tables: dict[str, DataFrame] = {}
@@ -101,10 +104,10 @@ def build_and_test_layers(raw_students: DataFrame, raw_census: DataFrame
 
     ok = False
     staging = build_staging(raw_students, raw_census)
-    if tested(staging, staging_suite()):
+    if tested(staging, staging_tests):
         students, cells = _inputs(staging)
-        if tested(build_intermediate(students, cells), intermediate_suite()):
-            ok = tested(build_marts(students, cells), mart_suite())
+        if tested(build_intermediate(students, cells), intermediate_tests):
+            ok = tested(build_marts(students, cells), mart_tests)
     return materialize(_union(results, spark), "test_results"), tables, ok
 
 
