@@ -618,3 +618,8 @@ def enrolment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     staged = staged_students(spark, base_dir)
     A.forecast_backtest(staged).createOrReplaceTempView("enrolment_forecast_backtest")
     return A.enrolment_forecast(staged)
+
+
+def census_total_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Census figures that disagree with the sum of their parts."""
+    return Q.census_total_consistency(raw_census(spark, base_dir))

@@ -254,3 +254,31 @@ __all__ = [
     "overseas_listing", "quality_report", "raw_label_mapping", "rejected_student_rows",
     "run_checks", "staging_suite",
 ]
+
+
+def census_total_consistency(census: DataFrame) -> DataFrame:
+    """Census rows whose reported figures disagree with their parts.
+
+    Two checks per row: each `<prefix>_total` against the sum of its five
+    bands, and each `ensemble_<suffix>` against `hommes_<suffix>` plus
+    `femmes_<suffix>`. Cells with a NULL part are not compared. One output
+    row per disagreement, with the reported and computed values.
+    """
+    bands = ("0_19", "20_39", "40_59", "60_74", "75_plus")
+    checks = []
+    for prefix in ("ensemble", "hommes", "femmes"):
+        computed = None
+        for b in bands:
+            c = F.col(f"{prefix}_{b}")
+            computed = c if computed is None else computed + c
+        checks.append(("band_sum", f"{prefix}_total", F.col(f"{prefix}_total"), computed))
+    for suffix in (*bands, "total"):
+        checks.append(("gender_sum", f"ensemble_{suffix}", F.col(f"ensemble_{suffix}"),
+                       F.col(f"hommes_{suffix}") + F.col(f"femmes_{suffix}")))
+    rows = F.array(*[F.struct(F.lit(k).alias("check"), F.lit(m).alias("measure"),
+                              r.cast("bigint").alias("reported"), c.cast("bigint").alias("computed"))
+                     for k, m, r, c in checks])
+    out = census.select("year", "department_code", "department_name", F.inline(rows))
+    return (out.where(F.col("reported").isNotNull() & F.col("computed").isNotNull()
+                      & (F.col("reported") != F.col("computed")))
+            .withColumn("difference", F.col("reported") - F.col("computed")))

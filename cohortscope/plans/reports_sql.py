@@ -341,3 +341,15 @@ SELECT date_trunc('month', loaded_at) AS month_start, count(*) AS n_rows,
   count(*) FILTER (WHERE reject_reason IS NULL) AS n_kept
 FROM ({STUDENT_HARMONISED_SQL}) GROUP BY ALL
 """
+
+CENSUS_TOTAL_CONSISTENCY_SQL = "\nUNION ALL\n".join(
+    [f"""SELECT year, department_code, department_name, 'band_sum' AS "check", '{p}_total' AS measure,
+  {p}_total AS reported, {p}_0_19 + {p}_20_39 + {p}_40_59 + {p}_60_74 + {p}_75_plus AS computed,
+  {p}_total - ({p}_0_19 + {p}_20_39 + {p}_40_59 + {p}_60_74 + {p}_75_plus) AS difference
+FROM insee_population_enrichi
+WHERE {p}_total <> {p}_0_19 + {p}_20_39 + {p}_40_59 + {p}_60_74 + {p}_75_plus"""
+     for p in ("ensemble", "hommes", "femmes")]
+    + [f"""SELECT year, department_code, department_name, 'gender_sum', 'ensemble_{s}',
+  ensemble_{s}, hommes_{s} + femmes_{s}, ensemble_{s} - (hommes_{s} + femmes_{s})
+FROM insee_population_enrichi WHERE ensemble_{s} <> hommes_{s} + femmes_{s}"""
+       for s in ("0_19", "20_39", "40_59", "60_74", "75_plus", "total")])

@@ -59,6 +59,7 @@ CASES = {
     "census_load_audit": RS.CENSUS_LOAD_AUDIT_SQL,
     "geo_duplicate_codes": RS.GEO_DUPLICATE_CODES_SQL,
     "enrich_census_geography": RS.ENRICH_CENSUS_GEOGRAPHY_SQL,
+    "census_total_consistency": RS.CENSUS_TOTAL_CONSISTENCY_SQL,
 }
 
 
