@@ -464,10 +464,15 @@ def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------- indicator tables, bundle
 
 def _report_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The three analysis marts, written once as tables, and the comparison."""
-    etu = materialize(profile_mart(spark, base_dir), "fct_profil_sociodem")
-    insee = materialize(census_mart(spark, base_dir), "fct_insee_par_region_age")
-    summary = materialize(summary_mart(spark, base_dir), "fct_summary_analysis")
+    """The three analysis marts and the gender comparison, each computed once.
+
+    They are small aggregates, so they are kept in executor storage (and
+    recomputed from lineage if an executor is lost) while the report
+    blocks read them.
+    """
+    etu = profile_mart(spark, base_dir).persist()
+    insee = census_mart(spark, base_dir).persist()
+    summary = summary_mart(spark, base_dir).persist()
     comp = R.comparaison_genre(etu, insee).persist()
     return {"etu": etu, "insee": insee, "summary": summary, "comparison": comp}
 

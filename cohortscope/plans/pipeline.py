@@ -124,9 +124,13 @@ def test_staging_models(raw_students: DataFrame, raw_census: DataFrame) -> DataF
 
 
 def test_mart_models(raw_students: DataFrame, raw_census: DataFrame) -> DataFrame:
-    """The 27 tests of the intermediate table and the four marts."""
-    students = M.stg_etudiants(raw_students)
-    cells = M.census_cells(M.stg_insee_population(raw_census))
+    """The 27 tests of the intermediate table and the four marts.
+
+    The five models share one stored copy of the staged students and the
+    census cells instead of each re-reading the raw tables.
+    """
+    students = cut_lineage(M.stg_etudiants(raw_students), "stg_etudiants_snapshot")
+    cells = cut_lineage(M.census_cells(M.stg_insee_population(raw_census)), "census_cells_snapshot")
     models = {"int_etudiants_insee_joined": M.int_etudiants_insee_joined(students, cells),
               "fct_profil_sociodem": M.fct_profil_sociodem(students),
               "fct_insee_par_region_age": M.fct_insee_par_region_age(cells),

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from .models_sql import (CENSUS_CELLS_SQL, FCT_EXPORT_UNIFIE_SQL, FCT_INSEE_PAR_REGION_AGE_SQL,
-                         FCT_PROFIL_SOCIODEM_SQL, FCT_SUMMARY_ANALYSIS_SQL, STG_ETUDIANTS_SQL,
-                         STUDENT_HARMONISED_SQL, STUDENTS_WITH_BAND_SQL, exact_round)
+                         FCT_PROFIL_SOCIODEM_SQL, FCT_SUMMARY_ANALYSIS_SQL,
+                         INT_ETUDIANTS_INSEE_JOINED_SQL, STG_ETUDIANTS_SQL,
+                         STG_INSEE_POPULATION_SQL, STUDENT_HARMONISED_SQL, STUDENTS_WITH_BAND_SQL,
+                         exact_round)
 
 ETU = f"({FCT_PROFIL_SOCIODEM_SQL})"
 INSEE = f"({FCT_INSEE_PAR_REGION_AGE_SQL})"
@@ -353,3 +355,74 @@ WHERE {p}_total <> {p}_0_19 + {p}_20_39 + {p}_40_59 + {p}_60_74 + {p}_75_plus"""
   ensemble_{s}, hommes_{s} + femmes_{s}, ensemble_{s} - (hommes_{s} + femmes_{s})
 FROM insee_population_enrichi WHERE ensemble_{s} <> hommes_{s} + femmes_{s}"""
        for s in ("0_19", "20_39", "40_59", "60_74", "75_plus", "total")])
+
+
+BUILD_ALL_MODELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS model, count(*) AS row_count FROM ({sql})" for name, sql in (
+        ("stg_etudiants", STG_ETUDIANTS_SQL), ("stg_insee_population", STG_INSEE_POPULATION_SQL),
+        ("int_etudiants_insee_joined", INT_ETUDIANTS_INSEE_JOINED_SQL),
+        ("fct_profil_sociodem", FCT_PROFIL_SOCIODEM_SQL),
+        ("fct_insee_par_region_age", FCT_INSEE_PAR_REGION_AGE_SQL),
+        ("fct_summary_analysis", FCT_SUMMARY_ANALYSIS_SQL),
+        ("fct_export_unifie", FCT_EXPORT_UNIFIE_SQL)))
+
+
+def _literal(v) -> str:
+    return str(v) if isinstance(v, int) else "'" + str(v).replace("'", "''") + "'"
+
+
+def _test_sql(model: str, model_sql: str, test: str, column: str, values=(), grain=()) -> str:
+    src = f"({model_sql})"
+    if test == "not_null":
+        failures = f"(SELECT count(*) FROM {src} WHERE {column} IS NULL)"
+    elif test == "accepted_values":
+        listed = ", ".join(_literal(v) for v in values)
+        failures = (f"(SELECT count(DISTINCT {column}) FROM {src} "
+                    f"WHERE {column} IS NOT NULL AND {column} NOT IN ({listed}))")
+    elif test == "unique":
+        keys = ", ".join(grain)
+        failures = f"(SELECT count(*) FROM (SELECT {keys} FROM {src} GROUP BY ALL HAVING count(*) > 1))"
+    else:
+        failures = (f"(SELECT count(*) FROM {src} WHERE gender IS NULL OR gender NOT IN ('F', 'M') "
+                    "OR year IS NULL OR region IS NULL OR age_group IS NULL OR nb_etudiants IS NULL)")
+    return (f"SELECT '{model}' AS model, '{test}' AS test, '{column}' AS column_name, "
+            f"{failures} AS failures, CASE WHEN {failures} = 0 THEN 'pass' ELSE 'fail' END AS status")
+
+
+_STUDENT_COLS = ("user_id", "path_category_name", "age_group", "gender", "region", "year_path_started")
+_AGES = ("20-24 ans", "25-29 ans", "30-34 ans", "35-39 ans", "40-44 ans", "45-49 ans", "50-54 ans",
+         "55-59 ans", "60 ans ou plus")
+_STATUSES = ("matched", "etudiants_only", "insee_only")
+
+TEST_STAGING_MODELS_SQL = "\nUNION ALL\n".join(
+    [_test_sql("stg_etudiants", STG_ETUDIANTS_SQL, "not_null", c) for c in _STUDENT_COLS]
+    + [_test_sql("stg_etudiants", STG_ETUDIANTS_SQL, "accepted_values", c, v) for c, v in (
+        ("path_category_name", ("Data",)), ("age_group", _AGES),
+        ("gender", ("F", "M", "Non renseigné")), ("year_path_started", (2022, 2023, 2024, 2025)))]
+    + [_test_sql("stg_etudiants", STG_ETUDIANTS_SQL, "unique", "grain", grain=_STUDENT_COLS)]
+    + [_test_sql("stg_insee_population", STG_INSEE_POPULATION_SQL, "not_null", c) for c in (
+        "year", "region_name_standardized", "age_group_insee", "gender_insee", "population")]
+    + [_test_sql("stg_insee_population", STG_INSEE_POPULATION_SQL, "accepted_values", c, v)
+       for c, v in (("year", (2022, 2023, 2024, 2025)),
+                    ("age_group_insee", ("0-19 ans", "20-39 ans", "40-59 ans", "60+ ans")),
+                    ("gender_insee", ("M", "F", "ALL")))])
+
+TEST_MART_MODELS_SQL = "\nUNION ALL\n".join(
+    [_test_sql("int_etudiants_insee_joined", INT_ETUDIANTS_INSEE_JOINED_SQL, "not_null", "match_status"),
+     _test_sql("int_etudiants_insee_joined", INT_ETUDIANTS_INSEE_JOINED_SQL, "accepted_values",
+               "match_status", _STATUSES)]
+    + [_test_sql("fct_profil_sociodem", FCT_PROFIL_SOCIODEM_SQL, "not_null", c) for c in (
+        "year_path_started", "region", "age_group", "gender", "nb_etudiants")]
+    + [_test_sql("fct_insee_par_region_age", FCT_INSEE_PAR_REGION_AGE_SQL, "not_null", c) for c in (
+        "year", "region", "age_group", "gender", "population_insee")]
+    + [_test_sql("fct_summary_analysis", FCT_SUMMARY_ANALYSIS_SQL, "not_null", c) for c in (
+        "year", "region", "gender", "join_scope", "nb_etudiants", "population_insee")]
+    + [_test_sql("fct_summary_analysis", FCT_SUMMARY_ANALYSIS_SQL, "accepted_values", "gender", ("F", "M")),
+       _test_sql("fct_summary_analysis", FCT_SUMMARY_ANALYSIS_SQL, "accepted_values", "join_scope",
+                 _STATUSES)]
+    + [_test_sql("fct_export_unifie", FCT_EXPORT_UNIFIE_SQL, "not_null", c) for c in (
+        "year", "region", "age_group", "gender", "nb_etudiants")]
+    + [_test_sql("fct_export_unifie", FCT_EXPORT_UNIFIE_SQL, "accepted_values", "gender", ("F", "M")),
+       _test_sql("fct_export_unifie", FCT_EXPORT_UNIFIE_SQL, "row_validity", "row")])
+
+BUILD_AND_TEST_SQL = f"{TEST_STAGING_MODELS_SQL}\nUNION ALL\n{TEST_MART_MODELS_SQL}"
