@@ -62,7 +62,13 @@ def kept_student_rows(raw: DataFrame) -> DataFrame:
     """Harmonised raw rows that staging keeps, before duplicate removal,
     with the harmonised values in the six business columns and the load
     columns (if any) carried along."""
-    h = harmonize_students(raw).where(student_reject_reason().isNull())
+    # Every keep rule implies its raw column is not NULL. Stating that
+    # explicitly lets the filters reach the Parquet scan (row groups whose
+    # statistics show only NULLs are skipped) before the harmonisation runs.
+    present = raw.where(F.col("user_id").isNotNull() & F.col("path_category_name").isNotNull()
+                        & F.col("age_group").isNotNull() & F.col("region").isNotNull()
+                        & F.col("year_path_started").isNotNull())
+    h = harmonize_students(present).where(student_reject_reason().isNull())
     extra = [c for c in raw.columns if c not in STUDENT_COLUMNS]
     return h.select(*[F.col(f"h_{c}").alias(c) for c in STUDENT_COLUMNS], *extra)
 
@@ -96,8 +102,11 @@ def stg_insee_population(raw: DataFrame, years=D.YEARS) -> DataFrame:
         columns=[m for m, _, _ in measures], name_col="measure", value_col="population")
     gender = relabel("measure", {m: g for m, g, _ in measures})
     band = relabel(relabel("measure", {m: b for m, _, b in measures}), D.CENSUS_BAND_RELABEL)
+    # An integer year is used as is, so the year filter reaches the Parquet scan.
+    integral = dict(raw.dtypes).get("year") in ("int", "bigint", "smallint", "tinyint")
+    year = F.col("year").cast("int") if integral else try_number("year").cast("int")
     out = long.select(
-        try_number("year").cast("int").alias("year"),
+        year.alias("year"),
         "region_code", "region_name",
         harmonize_census_region("region_name", "is_drom").alias("region_name_standardized"),
         band.alias("age_group_insee"),
