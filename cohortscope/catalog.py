@@ -628,3 +628,8 @@ def enrolment_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 def census_total_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     """Census figures that disagree with the sum of their parts."""
     return Q.census_total_consistency(raw_census(spark, base_dir))
+
+
+def age_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Year × age group matrix of learners (F/M) from the flagship export."""
+    return R.age_pivot(export_mart(spark, base_dir))

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..sources.tables import bounded_broadcast
+
 
 def _presence(df: DataFrame, flag: str) -> DataFrame:
     return df.withColumn(flag, F.lit(True))
@@ -63,7 +65,7 @@ def full_join_with_status(rows: DataFrame, cells: DataFrame, row_keys: Sequence[
     keys cannot pile onto one task. Cell columns must not clash with row
     columns. NULL keys never match.
     """
-    c = F.broadcast(cells) if broadcast_cells else cells
+    c = bounded_broadcast(cells) if broadcast_cells else cells
     cond = None
     for rk, ck in zip(row_keys, cell_keys):
         e = rows[rk] == c[ck]
@@ -89,7 +91,7 @@ def left_lookup(df: DataFrame, lookups: Sequence[tuple[DataFrame, Sequence[str]]
     """Chained left joins attaching coarser-grain totals or populations."""
     out = df
     for other, keys in lookups:
-        out = out.join(F.broadcast(other) if broadcast else other, list(keys), "left")
+        out = out.join(bounded_broadcast(other) if broadcast else other, list(keys), "left")
     return out
 
 
@@ -100,8 +102,8 @@ def enrich_geography(census: DataFrame, geo: DataFrame) -> DataFrame:
     exactly one reference row takes that row's region_code, region_name,
     is_drom and drom_group; NULL, unknown or ambiguous codes keep their own
     values. Every census row is kept, duplicates included. The reference is
-    reduced to one row per code before the join, so it stays a small,
-    bounded side that is broadcast.
+    reduced to one row per code before the join and broadcast after a
+    size check.
     """
     g = geo.select(F.trim("department_code").alias("__code"),
                    "region_code", "region_name", "is_drom", "drom_group")
@@ -112,7 +114,7 @@ def enrich_geography(census: DataFrame, geo: DataFrame) -> DataFrame:
               .select("__code", *[F.col(c).alias(f"__g_{c}") for c in
                                   ("region_code", "region_name", "is_drom", "drom_group")],
                       F.lit(True).alias("__hit")))
-    j = census.join(F.broadcast(unique), F.trim(census["department_code"]) == unique["__code"],
+    j = census.join(bounded_broadcast(unique), F.trim(census["department_code"]) == unique["__code"],
                     "left")
     repl = {c: F.when(F.col("__hit"), F.col(f"__g_{c}")).otherwise(F.col(c))
             for c in ("region_code", "region_name", "is_drom", "drom_group")}

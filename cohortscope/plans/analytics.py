@@ -125,23 +125,26 @@ def _share_f(weighted: DataFrame) -> float:
     return float(r["s"]) if r["s"] is not None else 0.5
 
 
-def _select_and_fit(train_rows: DataFrame, seed: int, candidates) -> tuple[object, float | None]:
-    """Regularisation chosen on an inner fifth of the training rows; falls
-    back to the training share of F if no candidate beats it there."""
+def _select(train_rows: DataFrame, seed: int, candidates) -> float | None:
+    """Regularisation chosen on an inner fifth of the training rows; None
+    (the training share of F) if no candidate beats that share there."""
     inner_train, inner_val = train_rows.randomSplit([0.8, 0.2], seed=seed + 1)
-    it, iv = _weighted(inner_train), _weighted(inner_val)
-    base = _share_f(it)
-    best, best_ll = None, _logloss(iv.withColumn("p_female", F.lit(base)))
+    it, iv = _weighted(inner_train).persist(), _weighted(inner_val).persist()
+    best, best_ll = None, _logloss(iv.withColumn("p_female", F.lit(_share_f(it))))
     for r in candidates:
         ll = _logloss(_p_female(_fit(it, r), iv))
         if ll < best_ll:
             best, best_ll = r, ll
-    full = _weighted(train_rows)
-    if best is None:
-        share = _share_f(full)
-        return (lambda df: df.withColumn("p_female", F.lit(share))), None
-    model = _fit(full, best)
-    return (lambda df: _p_female(model, df)), best
+    return best
+
+
+def _predictor(rows: DataFrame, reg: float | None):
+    weighted = _weighted(rows).persist()
+    if reg is None:
+        share = _share_f(weighted)
+        return lambda df: df.withColumn("p_female", F.lit(share))
+    model = _fit(weighted, reg)
+    return lambda df: _p_female(model, df)
 
 
 def fit_gender_imputation(students: DataFrame, seed: int = 7,
@@ -149,18 +152,18 @@ def fit_gender_imputation(students: DataFrame, seed: int = 7,
     """Fits P(female | region, age group, year, path) on staged F/M rows.
 
     The held-out check trains without a random fifth of the labelled rows
-    and compares the log-loss on that fifth with predicting the training
-    share of F for every row. The returned predictor is refit on every
-    labelled row.
+    (choosing the regularisation inside the training part only) and
+    compares the log-loss on that fifth with predicting the training share
+    of F for every row. The returned predictor is refit on every labelled
+    row with the chosen regularisation.
     """
     labelled = students.where(F.col("gender").isin(*D.BINARY_GENDERS)).select(*FEATURES, "gender")
     train, test = labelled.randomSplit([0.8, 0.2], seed=seed)
-    predict_train, _ = _select_and_fit(train, seed, candidates)
-    tw, sw = _weighted(train), _weighted(test)
-    heldout = _logloss(predict_train(sw))
+    reg = _select(train, seed, candidates)
+    tw, sw = _weighted(train).persist(), _weighted(test).persist()
+    heldout = _logloss(_predictor(train, reg)(sw))
     baseline = _logloss(sw.withColumn("p_female", F.lit(_share_f(tw))))
-    predict, reg = _select_and_fit(labelled, seed + 10, candidates)
-    return ImputationModel(predict, heldout, baseline, reg)
+    return ImputationModel(_predictor(labelled, reg), heldout, baseline, reg)
 
 
 def gender_imputation(students: DataFrame, model: ImputationModel) -> DataFrame:

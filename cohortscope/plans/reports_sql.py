@@ -426,3 +426,8 @@ TEST_MART_MODELS_SQL = "\nUNION ALL\n".join(
        _test_sql("fct_export_unifie", FCT_EXPORT_UNIFIE_SQL, "row_validity", "row")])
 
 BUILD_AND_TEST_SQL = f"{TEST_STAGING_MODELS_SQL}\nUNION ALL\n{TEST_MART_MODELS_SQL}"
+
+AGE_PIVOT_SQL = "SELECT year, " + ", ".join(
+    f"CAST(sum(nb_etudiants) FILTER (WHERE age_group = '{a}') AS BIGINT) AS \"{a}\""
+    for a in ("20-24 ans", "25-29 ans", "30-34 ans", "35-39 ans", "40-44 ans", "45-49 ans",
+              "50-54 ans", "55-59 ans", "60 ans ou plus")) + f" FROM {EXPORT} GROUP BY year"

@@ -99,3 +99,101 @@ def read_csv_typed(spark, path: str, schema, null_tokens=("NULL",), sep: str = "
         df = df.select(*[F.when(F.col(f.name).cast("string").isin(*extra), None)
                          .otherwise(F.col(f.name)).alias(f.name) for f in schema.fields])
     return df
+
+
+# ------------------------------------------------------- CSV files on storage
+
+def _all_columns_read(df: DataFrame) -> DataFrame:
+    """Touches every column, so the CSV parser validates all of them (it
+    otherwise checks only the columns a query needs)."""
+    return df.select(*[F.col(f"`{c}`") for c in df.columns])
+
+
+def load_csv_lenient(spark, path: str, schema, target: str, null_tokens=("", "NULL")) -> DataFrame:
+    """Replaces a typed table from CSV files, skipping malformed rows.
+
+    Rows with a wrong field count or a value that does not fit its type are
+    dropped (DROPMALFORMED); every column is materialised so the check
+    covers all of them. Returns the published table.
+    """
+    from .tables import materialize
+    df = (spark.read.schema(schema).option("header", True).option("mode", "DROPMALFORMED")
+          .option("quote", '"').option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+          .option("nullValue", "NULL").csv(path))
+    extra = [t for t in null_tokens if t not in ("NULL",)]
+    if extra:
+        df = df.select(*[F.when(F.col(f.name).cast("string").isin(*extra), None)
+                         .otherwise(F.col(f.name)).alias(f.name) for f in schema.fields])
+    return materialize(_all_columns_read(df), target)
+
+
+def load_csv_strict(spark, path: str, schema, target: str) -> DataFrame:
+    """Replaces a typed table from CSV files mapped by position; one bad row
+    aborts the load.
+
+    The whole file is validated first with a write to the `noop` sink
+    (FAILFAST over every column); only then is the target written, so a
+    failed load leaves the previous table untouched.
+    """
+    from .tables import materialize
+    df = (spark.read.schema(schema).option("header", True).option("mode", "FAILFAST")
+          .option("enforceSchema", True).option("quote", '"').option("escape", '"')
+          .option("ignoreLeadingWhiteSpace", True).option("ignoreTrailingWhiteSpace", True)
+          .option("nullValue", "NULL").csv(path))
+    df = _all_columns_read(df)
+    df.write.format("noop").mode("overwrite").save()
+    return materialize(df, target)
+
+
+def read_csv_with_fallback(spark, path: str, sep: str = ",", schema=None):
+    """Reads CSV files as UTF-8, or as Latin-1 when UTF-8 decoding meets bytes
+    it cannot decode; returns (frame, encoding used).
+
+    Spark's decoder replaces undecodable bytes with U+FFFD instead of failing,
+    so the test is whether any value of the UTF-8 read holds that character.
+    """
+    def read(encoding):
+        r = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
+        r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
+        return r.csv(path)
+    utf8 = read("UTF-8")
+    bad = None
+    for f in utf8.schema.fields:
+        e = F.coalesce(F.col(f"`{f.name}`").cast("string").contains("�"), F.lit(False))
+        bad = e if bad is None else bad | e
+    header_bad = any("�" in c for c in utf8.columns)
+    if header_bad or (bad is not None and not utf8.where(bad).isEmpty()):
+        return read("ISO-8859-1"), "ISO-8859-1"
+    return utf8, "UTF-8"
+
+
+def load_datasets(spark, dirs, required, optional=(), schemas=None):
+    """Finds named CSV files in the first directory holding them.
+
+    Returns (frames by name, missing names). A missing optional file yields
+    an empty frame with its schema (from `schemas`); one missing required
+    file makes every frame empty, since the analysis cannot run without it.
+    Files are listed with the `binaryFile` source, reading paths only.
+    """
+    from pyspark.sql.types import StructType
+    schemas = schemas or {}
+    found = {}
+    for d in dirs:
+        try:
+            listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
+                       .load(d).select("path"))
+        except Exception:
+            continue
+        for row in listing.collect():
+            name = row.path.rsplit("/", 1)[-1][:-4]
+            found.setdefault(name, row.path)
+    missing = [n for n in (*required, *optional) if n not in found]
+    frames = {}
+    required_missing = any(n in missing for n in required)
+    for n in (*required, *optional):
+        if n in found and not required_missing:
+            frames[n] = read_csv_with_fallback(spark, found[n], schema=schemas.get(n))[0]
+        else:
+            frames[n] = spark.createDataFrame([], schemas.get(n, StructType([])))
+    return frames, missing

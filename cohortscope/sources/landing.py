@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from .tables import bounded_broadcast
+
 UTF8 = "UTF-8"
 LATIN1 = "ISO-8859-1"
 BOM_CHAR = "﻿"
@@ -44,9 +46,10 @@ def decoded_lines(lines: DataFrame) -> DataFrame:
     """Adds `encoding` and `text`: the line decoded with its file's encoding,
     without a byte-order mark at the start of line 1 or a trailing carriage return.
 
-    The per-file encodings are one row per file and are broadcast back.
+    The per-file encodings are one row per file and are broadcast back
+    after a size check.
     """
-    enc = F.broadcast(file_encodings(lines))
+    enc = bounded_broadcast(file_encodings(lines))
     j = lines.join(enc, "file_name", "left")
     text = F.when(F.col("encoding") == UTF8, F.decode("raw", UTF8)).otherwise(F.decode("raw", LATIN1))
     text = F.when((F.col("line_no") == 1) & text.startswith(BOM_CHAR), F.substring(text, 2, 1 << 30)) \

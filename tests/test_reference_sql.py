@@ -60,6 +60,7 @@ CASES = {
     "geo_duplicate_codes": RS.GEO_DUPLICATE_CODES_SQL,
     "enrich_census_geography": RS.ENRICH_CENSUS_GEOGRAPHY_SQL,
     "census_total_consistency": RS.CENSUS_TOTAL_CONSISTENCY_SQL,
+    "age_pivot": RS.AGE_PIVOT_SQL,
 }
 
 
