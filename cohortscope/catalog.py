@@ -75,8 +75,7 @@ def build_census_cells(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def build_int_etudiants_insee_joined(spark: SparkSession, base_dir: str) -> DataFrame:
     """Row-level student/census join, written as the table `int_etudiants_insee_joined`."""
-    df = M.int_etudiants_insee_joined(staged_students(spark, base_dir), cells(spark, base_dir))
-    return materialize(df, "int_etudiants_insee_joined")
+    return M.publish_int_etudiants_insee_joined(staged_students(spark, base_dir), cells(spark, base_dir))
 
 
 def profile_mart(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -134,15 +134,7 @@ def with_band(students: DataFrame) -> DataFrame:
     return students.withColumn("age_group_insee", age_band("age_group"))
 
 
-def int_etudiants_insee_joined(students: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every staged student row with its census cell, plus unmatched cells.
-
-    Written as a left join of the students to the broadcast cells, unioned
-    with the cells that no student key reaches (a left anti join against
-    the distinct student keys). This equals the full outer join but never
-    shuffles the student rows, whose few hundred join keys would otherwise
-    pile onto a handful of sort-merge tasks.
-    """
+def _joined_parts(students: DataFrame, cells: DataFrame):
     s = with_band(students)
     c = cells.select(F.col("year"), F.col("region").alias("insee_region"),
                      F.col("age_group_insee").alias("insee_age_group"),
@@ -155,22 +147,50 @@ def int_etudiants_insee_joined(students: DataFrame, cells: DataFrame) -> DataFra
     left = (s.join(small, cond, "left")
             .withColumn("match_status",
                         F.when(F.col("year").isNotNull(), F.lit("matched"))
-                        .otherwise(F.lit("etudiants_only"))))
-    keys = s.select(F.col("year_path_started").alias("k_year"), F.col("region").alias("k_region"),
-                    F.col("gender").alias("k_gender"),
-                    F.col("age_group_insee").alias("k_band")).distinct()
-    unmatched = c.join(keys, (c["year"] == keys["k_year"]) & (c["insee_region"] == keys["k_region"])
-                       & (c["insee_gender"] == keys["k_gender"])
-                       & (c["insee_age_group"] == keys["k_band"]), "left_anti")
-    only_cells = unmatched.select(
+                        .otherwise(F.lit("etudiants_only")))
+            .select(*JOINED_COLUMNS))
+    return left, c
+
+
+JOINED_COLUMNS = [*STUDENT_COLUMNS, "age_group_insee", "year", "insee_region", "insee_age_group",
+                  "insee_gender", "population_insee", "nb_departments", "match_status"]
+CELL_JOIN_KEYS = ["year", "insee_region", "insee_age_group", "insee_gender"]
+
+
+def unmatched_cells(student_side: DataFrame, c: DataFrame) -> DataFrame:
+    """Census cells that no student row of `student_side` reached, as joined rows."""
+    reached = (student_side.where(F.col("match_status") == "matched")
+               .select(*CELL_JOIN_KEYS).distinct())
+    unmatched = c.join(reached, CELL_JOIN_KEYS, "left_anti")
+    return unmatched.select(
         *[F.lit(None).cast("string").alias(n) for n in STUDENT_COLUMNS[:5]],
         F.lit(None).cast("int").alias("year_path_started"),
         F.lit(None).cast("string").alias("age_group_insee"),
         "year", "insee_region", "insee_age_group", "insee_gender", "population_insee",
         "nb_departments", F.lit("insee_only").alias("match_status"))
-    cols = [*STUDENT_COLUMNS, "age_group_insee", "year", "insee_region", "insee_age_group",
-            "insee_gender", "population_insee", "nb_departments", "match_status"]
-    return left.select(*cols).unionByName(only_cells)
+
+
+def int_etudiants_insee_joined(students: DataFrame, cells: DataFrame) -> DataFrame:
+    """Every staged student row with its census cell, plus unmatched cells.
+
+    Written as a left join of the students to the broadcast cells, unioned
+    with the cells no student reaches (a left anti join against the
+    distinct matched cell keys). This equals the full outer join but never
+    shuffles the student rows on the join key, whose few hundred values
+    would otherwise pile onto a handful of sort-merge tasks.
+    """
+    left, c = _joined_parts(students, cells)
+    return left.unionByName(unmatched_cells(left, c))
+
+
+def publish_int_etudiants_insee_joined(students: DataFrame, cells: DataFrame,
+                                       name: str = "int_etudiants_insee_joined") -> DataFrame:
+    """Writes the row-level join as a table in two steps: the student side
+    first, then the unmatched cells found from the written rows' key
+    columns, so the student rows are staged and read only once."""
+    from ..sources.tables import materialize_in_steps
+    left, c = _joined_parts(students, cells)
+    return materialize_in_steps(left, lambda written: unmatched_cells(written, c), name)
 
 
 # ------------------------------------------------------------------- marts

@@ -41,8 +41,7 @@ def build_staging(raw_students: DataFrame, raw_census: DataFrame) -> dict[str, D
 
 
 def build_intermediate(students: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
-    return {"int_etudiants_insee_joined":
-            materialize(M.int_etudiants_insee_joined(students, cells), "int_etudiants_insee_joined")}
+    return {"int_etudiants_insee_joined": M.publish_int_etudiants_insee_joined(students, cells)}
 
 
 def build_marts(students: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:

@@ -67,6 +67,23 @@ def materialize(df: DataFrame, name: str, kind: str = "table",
     return out
 
 
+def materialize_in_steps(first: DataFrame, then, name: str) -> DataFrame:
+    """Publishes a table written in two steps under one build folder.
+
+    `first` is written, then `then(written first part)` is computed from the
+    stored rows and written beside it. The name points at both parts only
+    after both writes have succeeded.
+    """
+    spark = first.sparkSession
+    root = output_path(spark, "tables", name, f"build={new_run_id()}")
+    first.write.mode("errorifexists").parquet(f"{root}/part1")
+    second = then(spark.read.parquet(f"{root}/part1"))
+    second.write.mode("errorifexists").parquet(f"{root}/part2")
+    out = spark.read.parquet(f"{root}/part1", f"{root}/part2")
+    out.createOrReplaceTempView(name)
+    return out
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
     """Marks `df` for broadcast only after checking its row count.
 
