@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.landing import INTEGER_TEXT, parsed_lines, typed_fields
-from ..sources.tables import materialize, new_run_id
+from ..sources.tables import bounded_broadcast, materialize, new_run_id
 from . import models as M
 
 GEO_FILE = "depot/geo_ref_department_region.csv"
@@ -148,7 +148,13 @@ def append_new_keys(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
     """
     spark = df.sparkSession
     stored = _read_batches(spark, root)
-    new = df if stored is None else df.join(stored.select(*keys).distinct(), keys, "left_anti")
+    new = df
+    if stored is not None:
+        # Probe the stored keys against the (small, size-checked) keys of the
+        # new rows instead of shuffling the whole stored table on every run.
+        incoming = bounded_broadcast(df.select(*keys).distinct())
+        present = stored.select(*keys).join(incoming, keys, "left_semi").distinct()
+        new = df.join(present, keys, "left_anti")
     new = new.persist()
     if not new.isEmpty():
         new.write.mode("errorifexists").parquet(f"{root}/batch={new_run_id()}")

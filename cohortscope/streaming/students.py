@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..plans import models as M
+from ..sources.tables import bounded_broadcast
 
 
 def student_stream(spark: SparkSession, path: str, schema: StructType,
@@ -153,7 +154,7 @@ def stream_fct_export_unifie(raw: DataFrame, cells: DataFrame, state_root: str,
         batch.write.mode("overwrite").parquet(f"{staged_root}/batch={batch_id:012d}")
         touched = batch.select(F.col("year_path_started").alias("year"), "region").distinct()
         staged = spark.read.parquet(staged_root).drop("batch")
-        subset = staged.join(touched.withColumnRenamed("year", "year_path_started"),
+        subset = staged.join(bounded_broadcast(touched.withColumnRenamed("year", "year_path_started")),
                              ["year_path_started", "region"], "left_semi")
         rows = M.fct_export_unifie(subset, cells)
         prev = export.latest(before=batch_id)
