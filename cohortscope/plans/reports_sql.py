@@ -431,3 +431,19 @@ AGE_PIVOT_SQL = "SELECT year, " + ", ".join(
     f"CAST(sum(nb_etudiants) FILTER (WHERE age_group = '{a}') AS BIGINT) AS \"{a}\""
     for a in ("20-24 ans", "25-29 ans", "30-34 ans", "35-39 ans", "40-44 ans", "45-49 ans",
               "50-54 ans", "55-59 ans", "60 ans ou plus")) + f" FROM {EXPORT} GROUP BY year"
+
+KPI_LABELS_SQL = f"""
+SELECT gender,
+  CASE WHEN nb_etudiants IS NOT NULL THEN format('{{:,}}', nb_etudiants) END AS nb_label,
+  CASE WHEN part_oc IS NOT NULL
+       THEN printf('%.1f', CAST(round(CAST(part_oc AS DECIMAL(38,18)) * 100, 1) AS DOUBLE)) || '%' END
+    AS part_oc_label,
+  CASE WHEN part_insee IS NOT NULL
+       THEN printf('%.1f', CAST(round(CAST(part_insee AS DECIMAL(38,18)) * 100, 1) AS DOUBLE)) || '%' END
+    AS part_insee_label,
+  CASE WHEN ecart_pts IS NOT NULL THEN
+    (CASE WHEN round(CAST(ecart_pts AS DECIMAL(38,18)), 2) >= 0 THEN '+' ELSE '' END)
+    || printf('%.2f', CAST(round(CAST(ecart_pts AS DECIMAL(38,18)), 2) AS DOUBLE)) || ' pts' END
+    AS ecart_label
+FROM ({GENDER_POP_ACTIVE_CMP_SQL})
+"""

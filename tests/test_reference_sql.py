@@ -61,6 +61,7 @@ CASES = {
     "enrich_census_geography": RS.ENRICH_CENSUS_GEOGRAPHY_SQL,
     "census_total_consistency": RS.CENSUS_TOTAL_CONSISTENCY_SQL,
     "age_pivot": RS.AGE_PIVOT_SQL,
+    "kpi_labels": RS.KPI_LABELS_SQL,
 }
 
 
