@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from .operators import enrich_geography
 from .operators import slice_report as _slice
+from . import domains as D
 from .plans import analytics as A
 from .plans import loads as L
 from .plans import models as M
@@ -632,3 +633,32 @@ def census_total_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
 def age_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
     """Year × age group matrix of learners (F/M) from the flagship export."""
     return R.age_pivot(export_mart(spark, base_dir))
+
+
+# ------------------------------------------------------------- row checks
+
+def check_not_null(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw student rows with a NULL in any of the six business columns."""
+    return Q.check_not_null(raw_students(spark, base_dir), M.STUDENT_COLUMNS)
+
+
+def check_accepted_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw age-group labels outside the kept groups, with their row counts (NULL passes)."""
+    return Q.check_accepted_values(raw_students(spark, base_dir), "age_group", D.STUDENT_AGE_GROUPS)
+
+
+def check_unique(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw student rows repeated on the six business columns (copies and
+    re-exports), with their row counts."""
+    return Q.check_unique(raw_students(spark, base_dir), M.STUDENT_COLUMNS)
+
+
+def check_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Flagship export rows that break its validity rule (gender outside
+    F/M, or a NULL year, region, age group, gender or count)."""
+    return Q.check_rows(export_mart(spark, base_dir), Q.export_row_violation())
+
+
+def clean_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The census mart cleaned as the report layer reads it back."""
+    return R.clean_mart(census_mart(spark, base_dir), "insee")

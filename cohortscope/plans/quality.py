@@ -64,7 +64,8 @@ class Test:
     violation: Column | None = field(default=None, compare=False)
 
 
-def _export_row_violation() -> Column:
+def export_row_violation() -> Column:
+    """The flagship export's row validity rule as a predicate."""
     null_any = None
     for c in ("year", "region", "age_group", "gender", "nb_etudiants"):
         e = F.col(c).isNull()
@@ -107,7 +108,7 @@ def mart_suite() -> list[Test]:
     t += [Test("fct_export_unifie", "not_null", c) for c in
           ("year", "region", "age_group", "gender", "nb_etudiants")]
     t += [Test("fct_export_unifie", "accepted_values", "gender", D.BINARY_GENDERS),
-          Test("fct_export_unifie", "row_validity", "row", violation=_export_row_violation())]
+          Test("fct_export_unifie", "row_validity", "row", violation=export_row_violation())]
     return t
 
 

@@ -447,3 +447,21 @@ SELECT gender,
     AS ecart_label
 FROM ({GENDER_POP_ACTIVE_CMP_SQL})
 """
+
+CHECK_NOT_NULL_SQL = """
+SELECT * FROM etudiants WHERE user_id IS NULL OR path_category_name IS NULL OR age_group IS NULL
+  OR gender IS NULL OR region IS NULL OR year_path_started IS NULL
+"""
+CHECK_ACCEPTED_VALUES_SQL = """
+SELECT age_group, count(*) AS row_count FROM etudiants
+WHERE age_group IS NOT NULL AND age_group NOT IN ('20-24 ans','25-29 ans','30-34 ans','35-39 ans',
+  '40-44 ans','45-49 ans','50-54 ans','55-59 ans','60 ans ou plus') GROUP BY ALL
+"""
+CHECK_UNIQUE_SQL = """
+SELECT user_id, path_category_name, age_group, gender, region, year_path_started, count(*) AS row_count
+FROM etudiants GROUP BY ALL HAVING count(*) > 1
+"""
+CHECK_ROWS_SQL = f"""
+SELECT * FROM {EXPORT} WHERE gender IS NULL OR gender NOT IN ('F', 'M') OR year IS NULL
+  OR region IS NULL OR age_group IS NULL OR nb_etudiants IS NULL
+"""

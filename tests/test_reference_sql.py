@@ -62,6 +62,10 @@ CASES = {
     "census_total_consistency": RS.CENSUS_TOTAL_CONSISTENCY_SQL,
     "age_pivot": RS.AGE_PIVOT_SQL,
     "kpi_labels": RS.KPI_LABELS_SQL,
+    "check_not_null": RS.CHECK_NOT_NULL_SQL,
+    "check_accepted_values": RS.CHECK_ACCEPTED_VALUES_SQL,
+    "check_unique": RS.CHECK_UNIQUE_SQL,
+    "check_rows": RS.CHECK_ROWS_SQL,
 }
 
 
