@@ -13,6 +13,7 @@ import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from .operators import enrich_geography
 from .operators import slice_report as _slice
@@ -662,3 +663,10 @@ def check_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The census mart cleaned as the report layer reads it back."""
     return R.clean_mart(census_mart(spark, base_dir), "insee")
+
+
+def region_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Raw region labels that staging passes through but that loosely equal a
+    census region label: candidates for the region alias table."""
+    canon = census_mart(spark, base_dir).select(F.col("region").alias("label"))
+    return Q.region_alias_candidates(raw_students(spark, base_dir), canon)

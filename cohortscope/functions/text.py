@@ -104,7 +104,7 @@ def try_number(c: Column | str, integral: bool = True) -> Column:
     return F.when(~F.isnan(d), d)
 
 
-# Whitespace removed by the notebook-style strip: every Unicode space, not just U+0020.
+# Whitespace removed when exported marts are read back: every Unicode space, not just U+0020.
 _UNICODE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
 

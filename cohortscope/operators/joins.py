@@ -101,7 +101,7 @@ def enrich_geography(census: DataFrame, geo: DataFrame) -> DataFrame:
     A census row whose trimmed department code equals the trimmed code of
     exactly one reference row takes that row's region_code, region_name,
     is_drom and drom_group; NULL, unknown or ambiguous codes keep their own
-    values. Every census row is kept, duplicates included. The reference is
+    values. Every census row is kept, duplicates included. The department table is
     reduced to one row per code before the join and broadcast after a
     size check.
     """

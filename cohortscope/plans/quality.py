@@ -283,3 +283,34 @@ def census_total_consistency(census: DataFrame) -> DataFrame:
     return (out.where(F.col("reported").isNotNull() & F.col("computed").isNotNull()
                       & (F.col("reported") != F.col("computed")))
             .withColumn("difference", F.col("reported") - F.col("computed")))
+
+
+# Accented letters and the plain letters they fold to, for comparing labels loosely.
+ACCENTED = "àâäáãåçéèêëíìîïñóòôöõúùûüýÿÀÂÄÁÃÅÇÉÈÊËÍÌÎÏÑÓÒÔÖÕÚÙÛÜÝ"
+UNACCENTED = "aaaaaaceeeeiiiinooooouuuuyyAAAAAACEEEEIIIINOOOOOUUUUY"
+
+
+def loose_label(c: Column) -> Column:
+    """A label folded for loose comparison: accents removed, lower case, and
+    hyphens, apostrophes and every kind of whitespace dropped."""
+    return F.regexp_replace(F.lower(F.translate(c, ACCENTED, UNACCENTED)), r"[\s\p{Z}'\-]+", "")
+
+
+def region_alias_candidates(raw: DataFrame, canonical: DataFrame) -> DataFrame:
+    """Raw region labels that staging keeps as they are, yet that equal a
+    canonical label once case, accents, hyphens and whitespace are ignored.
+
+    `canonical` holds the labels to compare with (one column `label`), for
+    example the regions of the census mart. Only distinct labels are
+    compared, so the work after the first aggregate is tiny.
+    """
+    h = harmonize_students(raw)
+    labels = (h.where(F.col("h_region").isNotNull())
+              .groupBy(F.col("region").alias("raw_value"), F.col("h_region").alias("staged_as"))
+              .agg(F.count(F.lit(1)).alias("n_rows")))
+    canon = canonical.select(F.col("label").alias("canonical")).distinct() \
+        .withColumn("__key", loose_label(F.col("canonical")))
+    cand = labels.withColumn("__key", loose_label(F.col("staged_as")))
+    j = cand.join(canon, "__key", "inner")
+    return (j.where(F.col("staged_as") != F.col("canonical"))
+            .select("raw_value", "staged_as", "canonical", "n_rows"))

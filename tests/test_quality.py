@@ -47,3 +47,18 @@ def test_quality_report_counts_duplicates(spark, sf001):
     more = {r.column_name: r for r in Q.quality_report(doubled).collect()}
     assert more["user_id"].duplicate_rows == base["user_id"].duplicate_rows + 3
     assert more["user_id"].n_rows == base["user_id"].n_rows + 3
+
+
+def test_region_alias_candidates_on_made_up_labels(spark):
+    # Learner rows and labels made up for the test.
+    raw = spark.createDataFrame(
+        [("u1", "Data", "20-24 ans", "F", "ile-de-france", "2024"),
+         ("u2", "Data", "20-24 ans", "F", "Occitanie ", "2024"),
+         ("u3", "Data", "20-24 ans", "F", "Ile-de-France", "2024"),
+         ("u4", "Data", "20-24 ans", "F", "Bretagne", "2024"),
+         ("u5", "Data", "20-24 ans", "F", None, "2024")],
+        "user_id string, path_category_name string, age_group string, gender string, "
+        "region string, year_path_started string")
+    canon = spark.createDataFrame([("Île-de-France",), ("Occitanie",), ("Bretagne",)], "label string")
+    got = {(r.raw_value, r.canonical, r.n_rows) for r in Q.region_alias_candidates(raw, canon).collect()}
+    assert got == {("ile-de-france", "Île-de-France", 1), ("Occitanie ", "Occitanie", 1)}

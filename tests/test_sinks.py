@@ -14,6 +14,7 @@ def part_bytes(path):
         return fh.read()
 
 
+# Rows made up for the test: separators, quotes, padding, NULL and extreme numbers.
 ROWS = [(2022, "a,b", ' "q" ', None, 10000000.0, 0.00001234, 1.5),
         (2023, "", "x;y", "z", 0.25, None, -2.0)]
 SCHEMA = "year int, t1 string, t2 string, t3 string, big double, small double, neg double"
