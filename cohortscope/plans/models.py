@@ -267,6 +267,19 @@ EXPORT_COLUMNS = ["year", "region", "age_group", "age_group_insee", "gender",
                   "gap_femmes_pct", "part_oc", "part_insee", "ecart_representation"]
 
 
+EXPORT_GRAIN = ["year", "region", "age_group", "gender", "path_category_name"]
+AGE_GRAIN = ["year", "region", "age_group"]
+
+
+def export_counts(students: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Distinct learners per export row (year, region, age group, gender,
+    path) and per (year, region, age group) over all genders."""
+    s = students.withColumnRenamed("year_path_started", "year")
+    etu = s.groupBy(*EXPORT_GRAIN).agg(F.count_distinct("user_id").alias("nb_etudiants"))
+    etu_all = s.groupBy(*AGE_GRAIN).agg(F.count_distinct("user_id").alias("nb_inscrits_tous_genres"))
+    return etu, etu_all
+
+
 def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:
     """Flagship export: per (year, region, age group, F/M) with students.
 
@@ -277,16 +290,20 @@ def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:
     rounded to 2 places and shares to 6, half away from zero, from the
     exact fractions.
     """
-    s = with_band(students).withColumnRenamed("year_path_started", "year")
-    etu = (s.groupBy("year", "region", "age_group", "age_group_insee", "gender",
-                     "path_category_name")
-           .agg(F.count_distinct("user_id").alias("nb_etudiants"))
-           .where(F.col("gender").isin(*D.BINARY_GENDERS)))
-    etu_all = (s.groupBy("year", "region", "age_group")
-               .agg(F.count_distinct("user_id").alias("nb_inscrits_tous_genres")))
+    etu, etu_all = export_counts(students)
+    return export_from_counts(etu, etu_all, cells)
+
+
+def export_from_counts(etu: DataFrame, etu_all: DataFrame, cells: DataFrame) -> DataFrame:
+    """The flagship export from its two learner counts and the census cells.
+
+    Everything after the counts runs on aggregated rows, so the export can
+    be rebuilt from maintained counts without touching learner rows.
+    """
+    etu = (with_band(etu).where(F.col("gender").isin(*D.BINARY_GENDERS)))
     c = cells.where(F.col("gender").isin(*D.BINARY_GENDERS)).select(
         "year", "region", "age_group_insee", "gender", "population_insee", "nb_departments")
-    j = (etu.join(etu_all, ["year", "region", "age_group"], "left")
+    j = (etu.join(etu_all, AGE_GRAIN, "left")
          .join(bounded_broadcast(c), ["year", "region", "age_group_insee", "gender"], "left"))
     w = Window.partitionBy("year", "region")
     is_f = F.col("gender") == "F"
@@ -306,7 +323,8 @@ def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:
         "ecart_representation": rounded_gap("nb_inscrits_tous_genres", n_tot,
                                             "population_insee", p_tot, 2),
     })
-    return j.select(*EXPORT_COLUMNS)
+    return j.select(*EXPORT_COLUMNS).withColumn("nb_etudiants", F.col("nb_etudiants").cast("bigint")) \
+        .withColumn("nb_inscrits_tous_genres", F.col("nb_inscrits_tous_genres").cast("bigint"))
 
 
 def export_order() -> list:

@@ -10,10 +10,9 @@ gives the same output:
   appended to a Parquet file sink (exactly-once through its commit log);
 * profile counts and monthly load volume: stateful aggregations in
   update mode, upserted into a versioned table after each batch;
-* flagship export: de-duplicated staged rows are stored per batch, and
-  only the (year, region) slices a batch touches are recomputed, which is
-  exact because every figure of the export lives within one year and
-  region.
+* flagship export: two streaming de-duplications feed learner counts per
+  export row and per age group, kept in versioned count tables; the export
+  is rebuilt from those counts after each batch.
 
 No watermark is set: late rows must still count, so state is kept for
 every key. The keys are the staged grain values, profile groups and
@@ -28,7 +27,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ..plans import models as M
-from ..sources.tables import bounded_broadcast
 
 
 def student_stream(spark: SparkSession, path: str, schema: StructType,
@@ -133,38 +131,64 @@ def stream_monthly_load_volume(raw: DataFrame, table_root: str, checkpoint: str)
     return table.latest()
 
 
+def _add_counts(prev: DataFrame | None, delta: DataFrame, keys: list[str], measure: str) -> DataFrame:
+    """Adds a batch's count deltas to the stored counts (both aggregated, small)."""
+    if prev is None:
+        return delta
+    j = prev.withColumnRenamed(measure, "__old").join(delta, keys, "full")
+    return j.select(*keys, (F.coalesce("__old", F.lit(0)) + F.coalesce(measure, F.lit(0)))
+                    .cast("bigint").alias(measure))
+
+
 def stream_fct_export_unifie(raw: DataFrame, cells: DataFrame, state_root: str,
                              checkpoint: str) -> DataFrame:
     """Keeps the flagship export current as raw rows stream in.
 
-    Each batch's new staged rows are stored under `staged/batch=<id>`; the
-    export is recomputed for the (year, region) slices they touch, from all
-    staged rows of those slices, and the other slices are carried over.
+    Two streaming de-duplications run on the kept rows: on the six staged
+    columns (each new value is one more learner of its export row) and on
+    (year, region, age group, learner) (one more learner of its age group,
+    any gender). Each batch adds its new values to two count tables, and the
+    export is rebuilt from those counts and the census cells, so the work
+    per batch depends on the number of groups, not on the rows seen so far.
     """
     spark = raw.sparkSession
+    n_table = VersionedTable(spark, f"{state_root}/row_counts")
+    a_table = VersionedTable(spark, f"{state_root}/age_counts")
     export = VersionedTable(spark, f"{state_root}/export")
-    staged_root = f"{state_root}/staged"
     cells = cells.persist()
+    kept = M.kept_student_rows(raw).select(*M.STUDENT_COLUMNS) \
+        .withColumnRenamed("year_path_started", "year")
+    grain = ["year", "region", "age_group", "gender", "path_category_name", "user_id"]
+    rows = kept.dropDuplicates(grain).select(F.lit("row").alias("kind"), *grain)
+    pairs = (kept.select("year", "region", "age_group", "user_id")
+             .dropDuplicates(["year", "region", "age_group", "user_id"])
+             .select(F.lit("pair").alias("kind"), "year", "region", "age_group",
+                     F.lit(None).cast("string").alias("gender"),
+                     F.lit(None).cast("string").alias("path_category_name"), "user_id"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         if batch.isEmpty():
             batch.unpersist()
             return
-        batch.write.mode("overwrite").parquet(f"{staged_root}/batch={batch_id:012d}")
-        touched = batch.select(F.col("year_path_started").alias("year"), "region").distinct()
-        staged = spark.read.parquet(staged_root).drop("batch")
-        subset = staged.join(bounded_broadcast(touched.withColumnRenamed("year", "year_path_started")),
-                             ["year_path_started", "region"], "left_semi")
-        rows = M.fct_export_unifie(subset, cells)
-        prev = export.latest(before=batch_id)
-        new = rows if prev is None else prev.join(touched, ["year", "region"], "left_anti").unionByName(rows)
-        export.write(new, batch_id)
+        dn = (batch.where(F.col("kind") == "row").groupBy(*M.EXPORT_GRAIN)
+              .agg(F.count(F.lit(1)).alias("nb_etudiants")))
+        da = (batch.where(F.col("kind") == "pair").groupBy(*M.AGE_GRAIN)
+              .agg(F.count(F.lit(1)).alias("nb_inscrits_tous_genres")))
+        n_new = _add_counts(n_table.latest(before=batch_id), dn, M.EXPORT_GRAIN, "nb_etudiants")
+        a_new = _add_counts(a_table.latest(before=batch_id), da, M.AGE_GRAIN,
+                            "nb_inscrits_tous_genres")
+        n_table.write(n_new, batch_id)
+        a_table.write(a_new, batch_id)
+        export.write(M.export_from_counts(n_table.latest(), a_table.latest(), cells), batch_id)
         batch.unpersist()
 
-    _run(staged_stream(raw).writeStream.outputMode("append").foreachBatch(step), checkpoint)
+    _run(rows.unionByName(pairs).writeStream.outputMode("append").foreachBatch(step), checkpoint)
     out = export.latest()
-    return out if out is not None else spark.createDataFrame([], M.fct_export_unifie(
-        spark.createDataFrame([], "user_id string, path_category_name string, age_group string, "
-                                  "gender string, region string, year_path_started int"),
-        cells).schema)
+    if out is None:
+        empty = spark.createDataFrame([], "year int, region string, age_group string, gender string, "
+                                          "path_category_name string, nb_etudiants bigint")
+        out = M.export_from_counts(
+            empty, spark.createDataFrame([], "year int, region string, age_group string, "
+                                             "nb_inscrits_tous_genres bigint"), cells)
+    return out
