@@ -22,7 +22,6 @@ from ..sources.tables import bounded_broadcast
 STUDENT_COLUMNS = ["user_id", "path_category_name", "age_group", "gender", "region",
                    "year_path_started"]
 PROFILE_GRAIN = ["year_path_started", "region", "age_group", "gender", "path_category_name"]
-CELL_KEYS = ["year", "region", "age_group_insee", "gender"]
 
 # Reasons a raw student row is dropped, in the order they are tested.
 REJECT_REASONS = ("user_id", "path", "age_group", "region", "year")

@@ -19,10 +19,6 @@ from ..sources.tables import cut_lineage, materialize
 from . import models as M
 from .quality import RESULT_SCHEMA, intermediate_suite, mart_suite, run_checks, staging_suite
 
-MART_NAMES = ("fct_profil_sociodem", "fct_insee_par_region_age", "fct_summary_analysis",
-              "fct_export_unifie")
-
-
 @dataclass
 class Build:
     """Published models of one build, by name."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import domains as D
 from ..functions import rounded_ratio
-from .models import REJECT_REASONS, STUDENT_COLUMNS, harmonize_students, student_reject_reason
+from .models import STUDENT_COLUMNS, harmonize_students, student_reject_reason
 
 
 # ------------------------------------------------------------ row checks
@@ -248,14 +248,6 @@ def geo_missing_keys(geo: DataFrame) -> DataFrame:
     return geo.where(F.col("department_code").isNull() | F.col("region_name").isNull())
 
 
-__all__ = [
-    "REJECT_REASONS", "Test", "check_accepted_values", "check_not_null", "check_rows",
-    "check_unique", "duplicate_count", "geo_missing_keys", "intermediate_suite",
-    "late_arrivals_by_year", "load_audit", "mart_duplicate_counts", "mart_suite",
-    "overseas_listing", "quality_report", "raw_label_mapping", "rejected_student_rows",
-    "run_checks", "staging_suite",
-]
-
 
 def census_total_consistency(census: DataFrame) -> DataFrame:
     """Census rows whose reported figures disagree with their parts.

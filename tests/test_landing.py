@@ -6,7 +6,6 @@ Every line below is made up for the test.
 import csv
 import io
 
-import pytest
 from pyspark.sql import functions as F
 
 from cohortscope.plans import loads as L
