@@ -59,8 +59,8 @@ def standardize_year_column(df: DataFrame,
     if not present:
         return df
     merged = F.coalesce(*[F.col(c).cast("string").try_cast("double") for c in present])
-    out = df.drop(*[c for c in present if c != target])
-    return out.withColumn(target, F.when(~F.isnan(merged), merged).try_cast("int"))
+    out = df.withColumn(target, F.when(~F.isnan(merged), merged).try_cast("int"))
+    return out.drop(*[c for c in present if c != target])
 
 
 def slice_report(df: DataFrame, year_from: int | None = None, year_to: int | None = None,
