@@ -17,7 +17,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.landing import INTEGER_TEXT, parsed_lines, typed_fields
+from ..sources.landing import INTEGER_TEXT, UTF8, parsed_lines, typed_fields
 from ..sources.tables import bounded_broadcast, materialize, new_run_id
 from . import models as M
 
@@ -60,7 +60,7 @@ def load_geo_reference(lines: DataFrame, file_name: str = GEO_FILE,
                        target: str = "geo_ref_department_region") -> LoadResult:
     """Keeps lines with exactly 6 fields whose fifth field is NULL or a
     one-digit integer, skips the others, and replaces the geography table."""
-    p = parsed_lines(lines.where(F.col("file_name") == file_name))
+    p = parsed_lines(lines.where(F.col("file_name") == file_name), encoding=UTF8)
     is_drom = F.get(F.col("fields"), 4)
     keep = (F.col("n_fields") == len(GEO_SCHEMA)) & (is_drom.isNull() | is_drom.rlike(r"^[+-]?[0-9]$"))
     p = p.withColumn("__keep", keep).persist()
@@ -96,7 +96,7 @@ def load_census_strict(lines: DataFrame, file_name: str = CENSUS_FILE,
                        target: str = "insee_population_enrichi") -> LoadResult:
     """Maps 25 fields by position. Every line is validated first (one
     aggregate over all columns); if any is bad nothing is written."""
-    p = parsed_lines(lines.where(F.col("file_name") == file_name))
+    p = parsed_lines(lines.where(F.col("file_name") == file_name), encoding=UTF8)
     p = p.withColumn("__bad", census_line_errors(p)).persist()
     counts = p.agg(F.count(F.lit(1)).alias("n"), F.count_if("__bad").alias("bad")).first()
     if counts["n"] == 0:

@@ -42,15 +42,18 @@ def file_encodings(lines: DataFrame) -> DataFrame:
                     F.when(F.col("__utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1)).alias("encoding")))
 
 
-def decoded_lines(lines: DataFrame) -> DataFrame:
-    """Adds `encoding` and `text`: the line decoded with its file's encoding,
-    without a byte-order mark at the start of line 1 or a trailing carriage return.
+def decoded_lines(lines: DataFrame, encoding: str | None = None) -> DataFrame:
+    """Adds `encoding` and `text`: the line decoded with its file's encoding
+    (or with `encoding` when given), without a byte-order mark at the start
+    of line 1 or a trailing carriage return.
 
     The per-file encodings are one row per file and are broadcast back
     after a size check.
     """
-    enc = bounded_broadcast(file_encodings(lines))
-    j = lines.join(enc, "file_name", "left")
+    if encoding is None:
+        j = lines.join(bounded_broadcast(file_encodings(lines)), "file_name", "left")
+    else:
+        j = lines.withColumn("encoding", F.lit(encoding))
     text = F.when(F.col("encoding") == UTF8, F.decode("raw", UTF8)).otherwise(F.decode("raw", LATIN1))
     text = F.when((F.col("line_no") == 1) & text.startswith(BOM_CHAR), F.substring(text, 2, 1 << 30)) \
         .otherwise(text)
@@ -82,9 +85,10 @@ def split_csv(text: Column, trim: bool = True, quoted_empty_is_null: bool = True
     return F.transform(tokens, field)
 
 
-def parsed_lines(lines: DataFrame, trim: bool = True, quoted_empty_is_null: bool = True) -> DataFrame:
+def parsed_lines(lines: DataFrame, trim: bool = True, quoted_empty_is_null: bool = True,
+                 encoding: str | None = None) -> DataFrame:
     """Decoded data lines (header excluded) with `fields` and `n_fields`."""
-    d = decoded_lines(lines).where(F.col("line_no") > 1)
+    d = decoded_lines(lines, encoding).where(F.col("line_no") > 1)
     d = d.withColumn("fields", split_csv(F.col("text"), trim=trim,
                                          quoted_empty_is_null=quoted_empty_is_null))
     return d.withColumn("n_fields", F.size("fields"))
