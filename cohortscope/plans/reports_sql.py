@@ -465,3 +465,14 @@ CHECK_ROWS_SQL = f"""
 SELECT * FROM {EXPORT} WHERE gender IS NULL OR gender NOT IN ('F', 'M') OR year IS NULL
   OR region IS NULL OR age_group IS NULL OR nb_etudiants IS NULL
 """
+
+ENROLMENT_FORECAST_SQL = f"""
+WITH c AS (SELECT region, year_path_started AS y, count(DISTINCT user_id) AS n FROM {STG} GROUP BY ALL),
+p AS (SELECT region,
+        coalesce(max(n) FILTER (WHERE y = 2022), 0) AS c22, coalesce(max(n) FILTER (WHERE y = 2023), 0) AS c23,
+        coalesce(max(n) FILTER (WHERE y = 2024), 0) AS c24, coalesce(max(n) FILTER (WHERE y = 2025), 0) AS c25
+      FROM c GROUP BY region)
+SELECT region, CAST(c25 AS BIGINT) AS last_actual,
+  CAST(0.6 * c25 + 0.4 * (0.6 * c24 + 0.4 * (0.6 * c23 + 0.4 * c22)) AS DOUBLE) AS forecast_2026
+FROM p
+"""

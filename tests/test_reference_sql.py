@@ -66,6 +66,7 @@ CASES = {
     "check_accepted_values": RS.CHECK_ACCEPTED_VALUES_SQL,
     "check_unique": RS.CHECK_UNIQUE_SQL,
     "check_rows": RS.CHECK_ROWS_SQL,
+    "enrolment_forecast": RS.ENROLMENT_FORECAST_SQL,
 }
 
 
