@@ -670,3 +670,10 @@ def region_alias_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     census region label: candidates for the region alias table."""
     canon = census_mart(spark, base_dir).select(F.col("region").alias("label"))
     return Q.region_alias_candidates(raw_students(spark, base_dir), canon)
+
+
+def stream_rejected_student_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantine of rows staging drops, kept current as raw rows stream in."""
+    root = _stream_root(spark, base_dir, "rejected_student_rows")
+    return S.stream_rejected_student_rows(raw_student_stream(spark, base_dir), f"{root}/table",
+                                          f"{root}/checkpoint")

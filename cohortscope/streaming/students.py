@@ -192,3 +192,17 @@ def stream_fct_export_unifie(raw: DataFrame, cells: DataFrame, state_root: str,
             empty, spark.createDataFrame([], "year int, region string, age_group string, "
                                              "nb_inscrits_tous_genres bigint"), cells)
     return out
+
+
+def stream_rejected_student_rows(raw: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
+    """Appends every raw row that staging drops, with the first rule it
+    breaks, to the quarantine table at `out_path` as rows stream in.
+
+    The job keeps no state: each row is judged on its own, so the file
+    sink's commit log alone makes the appends exactly-once across restarts.
+    """
+    from ..plans.quality import rejected_student_rows
+    spark = raw.sparkSession
+    _run(rejected_student_rows(raw).writeStream.format("parquet").option("path", out_path)
+         .outputMode("append"), checkpoint)
+    return spark.read.parquet(out_path)

@@ -72,3 +72,13 @@ def test_flagship_stream_equals_batch_after_restart(spark, split_source, tmp_pat
 
 def _census_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+def test_streamed_quarantine_equals_batch_after_restart(spark, split_source, tmp_path):
+    from cohortscope.plans import quality as Q
+    raw, root = split_source
+    out, ck = str(tmp_path / "q"), str(tmp_path / "ck")
+    S.stream_rejected_student_rows(S.student_stream(spark, files(root, [1, 2]), raw.schema), out, ck)
+    got = S.stream_rejected_student_rows(
+        S.student_stream(spark, f"{root}/all/*", raw.schema, max_files_per_trigger=3), out, ck)
+    assert rows(got) == rows(Q.rejected_student_rows(raw))
