@@ -476,3 +476,33 @@ SELECT region, CAST(c25 AS BIGINT) AS last_actual,
   CAST(0.6 * c25 + 0.4 * (0.6 * c24 + 0.4 * (0.6 * c23 + 0.4 * c22)) AS DOUBLE) AS forecast_2026
 FROM p
 """
+
+
+def _block(metric_id: str, label: str, source: str, sql: str, value: str, year="NULL",
+           region="NULL", gender="NULL", age_group="NULL") -> str:
+    return (f"SELECT '{metric_id}' AS metric_id, '{label}' AS metric_label, "
+            f"CAST({year} AS INTEGER) AS year, CAST({region} AS VARCHAR) AS region, "
+            f"CAST({gender} AS VARCHAR) AS gender, CAST({age_group} AS VARCHAR) AS age_group, "
+            f"'{source}' AS source, CAST({value} AS DOUBLE) AS value FROM ({sql})")
+
+
+FINAL_INDICATORS_SQL = "\nUNION ALL\n".join([
+    _block("oc_students_total_year", "Evolution du nombre etudiants OC", "OC",
+           TREND_ETU_YEAR_TOTAL_SQL, "nb_etudiants", year="year_path_started"),
+    _block("oc_gender_distribution", "Repartition OC par genre", "OC", REPARTITION_GENRE_OC_SQL,
+           "nb_etudiants", gender="gender"),
+    _block("women_share_year", "Part des femmes OC", "OC", WOMEN_OC_VS_INSEE_SQL, "part_f_oc",
+           year="year", gender="'F'"),
+    _block("women_share_year", "Part des femmes INSEE", "INSEE", WOMEN_OC_VS_INSEE_SQL,
+           "part_f_insee", year="year", gender="'F'"),
+    _block("oc_age_distribution", "Repartition OC par tranche age", "OC", REPARTITION_AGE_OC_SQL,
+           "nb_etudiants", age_group="age_group"),
+    _block("oc_region_distribution", "Repartition OC par region", "OC", REPARTITION_REGION_OC_SQL,
+           "nb_etudiants", region="region"),
+    _block("gap_region_gender_mean_points", "Ecart moyen OC vs INSEE (points) par region et genre",
+           "OC_vs_INSEE", HEAT_REGION_GENDER_SQL, "ecart_points", region="region", gender="gender"),
+    _block("gap_women_year_points", "Ecart OC vs INSEE femmes (points) par annee", "OC_vs_INSEE",
+           GAP_F_YEAR_SQL, "ecart_points", year="year", gender="'F'"),
+    _block("gap_abs_year_points", "Ecart absolu moyen OC vs INSEE (points) par annee", "OC_vs_INSEE",
+           GAP_ABS_YEAR_SQL, "ecart_abs", year="year"),
+])

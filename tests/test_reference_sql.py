@@ -67,6 +67,7 @@ CASES = {
     "check_unique": RS.CHECK_UNIQUE_SQL,
     "check_rows": RS.CHECK_ROWS_SQL,
     "enrolment_forecast": RS.ENROLMENT_FORECAST_SQL,
+    "final_indicators": RS.FINAL_INDICATORS_SQL,
 }
 
 
