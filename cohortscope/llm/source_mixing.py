@@ -70,8 +70,7 @@ def calibrated_cells(
     Each round scales the cells' token weights to the target of every source, then of every
     language, then of every topic, and cuts a weight at the tokens that the cell has, since
     no document is taken twice. ``keep_share`` of all tokens is the size of the sample.
-    Cells are far fewer than documents; each round's cells are cut from their lineage
-    through the checkpoint folder.
+    Cells are far fewer than documents; each step's cells go through the checkpoint folder.
     """
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").cast("double").alias("tokens"))
     cells = cells.where("tokens > 0").checkpoint()
@@ -89,7 +88,8 @@ def calibrated_cells(
             cells = cells.join(sums, cells[dimension].eqNullSafe(sums["value"])).select(
                 *DIMENSIONS, "tokens", *aims, raked.alias("weight")
             )
-        cells = cells.withColumn("weight", F.least("weight", "tokens")).checkpoint()
+            cells = cells.checkpoint()  # each step reads the cells twice
+        cells = cells.withColumn("weight", F.least("weight", "tokens"))
     return cells.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("probability"))
 
 
