@@ -1,13 +1,14 @@
-"""Removal of passages that an earlier document holds too, by prefix-partitioned suffixes.
+"""Removal of passages that an earlier document holds too, by partitioned suffixes.
 
-The suffixes of all texts, cut at ``window`` words, are split into ranges of their leading
-words: as many words as it takes for a range to fit into memory. In one range the sorted
-suffixes are the leaves of a subtree of the suffix tree, and those that agree for ``window``
-words hang below one deep node: they are the places of a repeated passage.
+The suffixes of all texts are split into groups that fit into memory, and the suffixes of one
+group that agree for ``window`` words hang below one deep node of its part of the suffix tree:
+they are the places of a repeated passage.
 
-Only suffixes that can repeat are sent. Equal windows have the same least hash among their
-runs of ``GRAM`` words, so a window whose least hash occurs in no other text is unique.
-Documents with the same text are set aside first; one of them stands for all.
+A suffix belongs to the group of its *mark*: the run of ``GRAM`` words with the least hash among
+its first ``window`` words. Equal windows have equal marks, and neighbouring suffixes mostly
+share one, so they travel as one stretch of text instead of one copy each. A mark that occurs in
+no other text settles its suffixes at once: they are unique and are not sent. Documents with the
+same text are set aside first; one of them stands for all.
 """
 
 from __future__ import annotations
@@ -112,6 +113,25 @@ def shared_marks(docs: DataFrame, window: int) -> DataFrame:
     return rows.withColumn("shared", F.col("known") | others).where("shared").select("text_hash", "mark")
 
 
+def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
+    columns = zip(*rows) if rows else [()] * len(kinds)
+    return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
+
+
+def _whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
+    """Cut sorted rows so that those with one value of ``column`` stay together."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        values = batch.column(column).to_numpy()
+        cut = int(np.searchsorted(values, values[-1]))
+        if held and (cut or held[-1].column(column)[-1].as_py() != values[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, batch = [], batch.slice(cut)
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Drop every word in a run of ``window`` words that also stands in an earlier document.
 
@@ -142,35 +162,53 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
             first: dict[bytes, int] = {}
-            found: list[tuple[bytes | None, int, int]] = []
+            found = []
             ids = rows.column("order_id").to_pylist()
             for i in sorted(range(len(ids)), key=ids.__getitem__):
                 words = Words(rows.column("text")[i].as_py())
-                shared = rows.column("marks")[i].values.to_numpy().view(np.uint64)
-                for at in np.flatnonzero(np.isin(words.window_marks(window), shared)).tolist():
-                    run = words.run(at, window)
-                    # A later place here is settled; only the first document asks the others.
-                    found.append((run if first.setdefault(run, ids[i]) == ids[i] else None, ids[i], at))
-            columns = zip(*found) if found else ([], [], [])
-            kinds = (pa.binary(), pa.int64(), pa.int32())
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["suffix", "order_id", "place"]
-            )
+                own = words.window_marks(window)
+                at = np.flatnonzero(np.isin(own, rows.column("marks")[i].values.to_numpy().view(np.uint64)))
+                # A repeat of an earlier document here is settled; only the first asks elsewhere.
+                settled = np.array([first.setdefault(words.run(a, window), ids[i]) < ids[i] for a in at.tolist()], bool)
+                new = (np.diff(at) > 1) | np.diff(own[at]).astype(bool) | (settled[1:] != settled[:-1])
+                for part in np.split(np.arange(len(at)), np.flatnonzero(new) + 1) if len(at) else []:
+                    place, count = int(at[part[0]]), len(part)
+                    text = None if settled[part[0]] else words.run(place, count + window - 1)
+                    group = ids[i] if text is None else int(own[place].view(np.int64))
+                    found.append((group, ids[i], place, count, text))
+            yield _table(found, {"mark": pa.int64(), "order_id": pa.int64(), "place": pa.int32(), "count": pa.int32(), "stretch": pa.binary()})
+
+    def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in _whole_groups(batches, "mark"):
+            first: dict[bytes, int] = {}
+            found, held = [], []
+            for _, order_id, place, count, stretch in zip(*(c.to_pylist() for c in group.columns)):
+                if stretch is None:
+                    found.append((order_id, place, count))
+                    continue
+                words = Words(stretch.decode("utf-8", "surrogatepass"))
+                runs = [words.run(i, window) for i in range(count)]
+                held.append((order_id, place, runs))
+                for run in runs:
+                    if first.setdefault(run, order_id) > order_id:
+                        first[run] = order_id
+            for order_id, place, runs in held:
+                found += [(order_id, place + i, 1) for i, run in enumerate(runs) if first[run] < order_id]
+            yield _table(found, {"order_id": pa.int64(), "place": pa.int32(), "count": pa.int32()})
 
-    leaves = texts.join(marks, "order_id").mapInArrow(suffixes, "suffix binary, order_id bigint, place int")
-    leaves = leaves.withColumn("settled_id", F.when(F.col("suffix").isNull(), F.col("order_id")))
-    node = Window.partitionBy("suffix", "settled_id")
     repeats = (
-        leaves.repartitionByRange("suffix", "settled_id")
-        .withColumn("earliest_id", F.min("order_id").over(node))
-        .where("suffix IS NULL OR earliest_id < order_id")
+        texts.join(marks, "order_id")
+        .mapInArrow(suffixes, "mark bigint, order_id bigint, place int, count int, stretch binary")
+        .repartition("mark")
+        .sortWithinPartitions("mark")
+        .mapInArrow(repeated, "order_id bigint, place int, count int")
         .groupBy("order_id")
-        .agg(F.collect_list("place").alias("places"))
+        .agg(F.collect_list(F.struct("place", "count")).alias("places"))
     )
     later_copies = copies.join(firsts, ["text_hash", "digest"]).where("first_id < order_id")
     removals = (
         repeats.select("order_id", "places", F.lit(False).alias("copy"))
-        .union(later_copies.select("order_id", F.array().cast("array<int>"), F.lit(True)))
+        .union(later_copies.select("order_id", F.array().cast("array<struct<place:int,count:int>>"), F.lit(True)))
         .groupBy("order_id")
         .agg(F.flatten(F.collect_list("places")).alias("places"), F.max("copy").alias("copy"))
     )
@@ -184,9 +222,9 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 if copy.as_py() and len(words) >= window:
                     edges[0] = 1
                 elif places.is_valid:
-                    at = places.values.to_numpy()
+                    at, runs = (field.to_numpy() for field in places.values.flatten())
                     np.add.at(edges, at, 1)
-                    np.add.at(edges, at + window, -1)
+                    np.add.at(edges, at + runs + window - 1, -1)
                 kept = np.flatnonzero(np.cumsum(edges)[:-1] == 0)
                 counts.append(len(words))
                 removed.append(len(words) - len(kept))
