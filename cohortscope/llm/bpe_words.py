@@ -10,11 +10,13 @@ place, never the text; a word in every document costs one entry for each batch.
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +26,7 @@ from cohortscope.llm.words import PieceNumbers, TokenTable, WordNumbers, take_ru
 PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
-MOST_BATCH_BYTES = 64 << 20
+MOST_BATCH_BYTES = 8 << 20
 
 
 def token_bytes(rank_file: bytes) -> list[bytes]:
@@ -49,7 +51,10 @@ def _batches_of_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterat
         place = np.empty(len(order), np.uint32)
         place[order] = np.arange(len(order), dtype=np.uint32)
         bounds = np.searchsorted(bucket[order], np.arange(buckets + 1))
-        yield (partition << 32) + number, rows, listed[order], bounds, [place[t] for t in texts]
+        texts = [place[t] for t in texts]
+        del words
+        yield (partition << 32) + number, rows, listed[order], bounds, texts
+        pa.default_memory_pool().release_unused()
 
 
 def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> DataFrame:
@@ -57,7 +62,8 @@ def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> Da
 
     ``rank_file`` is the content of a tiktoken rank file. A null text is empty and has no
     ids. One row comes back for each input row, also for repeated ids; other columns are
-    ignored. ``buckets`` parts of all distinct words are encoded apart.
+    ignored. All distinct words are encoded in
+    ``buckets`` parts, and a task holds the words of one part at a time.
     """
     # Both readers of the documents must cut the same batches, whatever order the rows come in.
     ordered = docs.select(
@@ -71,7 +77,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> Da
                 {
                     "batch": pa.array(np.full(len(used), batch), pa.int64()),
                     "bucket": pa.array(used, pa.int32()),
-                    "words": pa.array([words[bounds[b] : bounds[b + 1]] for b in used], pa.list_(pa.string())),
+                    "words": pa.array([_packed_words(words[bounds[b] : bounds[b + 1]]) for b in used], pa.binary()),
                 }
             )
 
@@ -97,13 +103,13 @@ def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> Da
         def encode(texts: list[str]) -> Iterator[list[int]]:
             return map(library.encode_ordinary, texts)
 
-        numbers, table = WordNumbers(), TokenTable(encode, opens)
+        bucket = None
         for batch in batches:
             for row in batch.to_pylist():
-                if len(numbers) > 1_000_000:
-                    numbers, table = WordNumbers(), TokenTable(encode, opens)
+                if row["bucket"] != bucket:
+                    bucket, numbers, table = row["bucket"], WordNumbers(), TokenTable(encode, opens)
                 first = len(numbers)
-                found = numbers.of(row["words"])
+                found = numbers.of(json.loads(zstandard.decompress(row["words"])))
                 table.learn(numbers.since(first))
                 ids, sizes = table.take(found)
                 yield pa.RecordBatch.from_pydict(
@@ -138,11 +144,11 @@ def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> Da
             }
         )
 
-    words = ordered.mapInArrow(listed, "batch bigint, bucket int, words array<string>")
+    words = ordered.mapInArrow(listed, "batch bigint, bucket int, words binary")
     texts = ordered.mapInArrow(
         placed, "batch bigint, doc_ids array<bigint>, sizes array<bigint>, places binary"
     )
-    ids = words.repartition("bucket").mapInArrow(
+    ids = words.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(
         encoded, "batch bigint, bucket int, word_sizes binary, word_ids binary"
     )
     return (
@@ -152,14 +158,18 @@ def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> Da
     )
 
 
+def _packed_words(words: np.ndarray) -> bytes:
+    return zstandard.compress(json.dumps(words.tolist()).encode(), 1)
+
+
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers below 2**32 as four runs of bytes, which compress well where numbers are small."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Numbers below 2**32, compressed as four runs of their bytes."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def _values(planes: bytes) -> np.ndarray:
     """Numbers written by :func:`_planes`."""
-    return np.frombuffer(planes, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
+    return np.frombuffer(zstandard.decompress(planes), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel()
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
@@ -174,11 +184,12 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
 
     def decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in text_slices([batch], "ids"):
+            for rows in text_slices([batch], "ids", 2 << 20):
                 ids = (np.frombuffer(x, "<u4") for x in rows.column("ids").to_pylist())
                 texts = [take_runs(table, starts[i], sizes[i]).tobytes() for i in ids]
                 yield pa.RecordBatch.from_arrays(
                     [*rows.columns, pa.array(texts, pa.binary())], [*rows.schema.names, "decoded"]
                 )
+            pa.default_memory_pool().release_unused()
 
     return encoded.mapInArrow(decoded, f"{encoded.schema.simpleString()[7:-1]}, decoded binary")

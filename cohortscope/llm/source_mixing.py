@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DIMENSIONS = ("source", "lang", "topic")
@@ -70,26 +70,25 @@ def calibrated_cells(
     Each round scales the cells' token weights to the target of every source, then of every
     language, then of every topic, and cuts a weight at the tokens that the cell has, since
     no document is taken twice. ``keep_share`` of all tokens is the size of the sample.
-    Cells are far fewer than documents; each step's cells go through the checkpoint folder.
+    Cells are far fewer than documents, and no text is in them; each round's cells go
+    through the checkpoint folder.
     """
     cells = rows.groupBy(*DIMENSIONS).agg(F.sum("n_tokens").cast("double").alias("tokens"))
     cells = cells.where("tokens > 0").checkpoint()
     total = cells.agg(F.sum("tokens")).first()[0] or 0.0
     aims = [f"{d}_target" for d in DIMENSIONS]
+    aimed = cells
     for dimension, aim in zip(DIMENSIONS, aims):
         margin = target_tokens(cells, dimension, keep_share * total, exponent, (shares or {}).get(dimension, {}))
         margin = margin.withColumnRenamed("target", aim)
-        cells = cells.join(margin, cells[dimension].eqNullSafe(margin["value"])).drop("value")
-    cells = cells.withColumn("weight", F.col("tokens") * F.lit(keep_share)).checkpoint()
+        aimed = aimed.join(margin, aimed[dimension].eqNullSafe(margin["value"])).drop("value")
+    cells = aimed.withColumn("weight", F.col("tokens") * F.lit(keep_share)).checkpoint()
     for _ in range(rounds):
         for dimension, aim in zip(DIMENSIONS, aims):
-            sums = cells.groupBy(F.col(dimension).alias("value")).agg(F.sum("weight").alias("weighed"))
-            raked = F.when(F.col("weighed") > 0, F.col("weight") * F.col(aim) / F.col("weighed")).otherwise(0.0)
-            cells = cells.join(sums, cells[dimension].eqNullSafe(sums["value"])).select(
-                *DIMENSIONS, "tokens", *aims, raked.alias("weight")
-            )
-            cells = cells.checkpoint()  # each step reads the cells twice
-        cells = cells.withColumn("weight", F.least("weight", "tokens"))
+            weighed = F.sum("weight").over(Window.partitionBy(dimension))
+            raked = F.when(weighed > 0, F.col("weight") * F.col(aim) / weighed).otherwise(0.0)
+            cells = cells.withColumn("weight", raked)
+        cells = cells.withColumn("weight", F.least("weight", "tokens")).checkpoint()
     return cells.select(*DIMENSIONS, (F.col("weight") / F.col("tokens")).alias("probability"))
 
 
