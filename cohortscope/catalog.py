@@ -10,7 +10,6 @@ call, into the session's workspace (see `sources.tables.workspace`).
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -384,7 +383,9 @@ def test_mart_models(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def state_root(spark: SparkSession, base_dir: str) -> str:
     """Workspace folder for restartable state derived from one input folder."""
-    key = hashlib.sha1(os.path.abspath(base_dir).encode()).hexdigest()[:12]
+    path = spark._jvm.org.apache.hadoop.fs.Path(base_dir)
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    key = hashlib.sha1(files.makeQualified(path).toString().encode()).hexdigest()[:12]
     return output_path(spark, "state", key)
 
 
@@ -445,11 +446,12 @@ def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     is rebuilt) or if a test fails (later layers and the export are skipped).
     """
     lines = landing(spark, base_dir)
-    geo = L.load_geo_reference(lines)
-    L.geo_audit(geo.rows, geo.n_rejected).createOrReplaceTempView("geo_load_audit")
+    # The strict load comes first: if it fails, the old geography stays too.
     census = L.load_census_strict(lines, L.CENSUS_FILE)
     if not census.ok:
         raise L.LoadError(f"{census.file_name}: {census.message}")
+    geo = L.load_geo_reference(lines)
+    L.geo_audit(geo.rows, geo.n_rejected).createOrReplaceTempView("geo_load_audit")
     stored, quarantine = L.ingest_student_exports(lines, state_root(spark, base_dir))
     quarantine.createOrReplaceTempView("quarantined_export_lines")
     students = raw_students(spark, base_dir).select(*M.STUDENT_COLUMNS).unionByName(
@@ -458,7 +460,7 @@ def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     if not ok:
         raise L.LoadError("data tests failed; later layers and the export were skipped")
     export = tables["fct_export_unifie"].orderBy(*M.export_order())
-    publish_csv(export.limit(2_000_000), "fct_export_unifie.csv", bom=False)
+    publish_csv(export, "fct_export_unifie.csv", bom=False)
     return export
 
 
@@ -497,12 +499,7 @@ def final_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pbi_dashboard_unifie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard table of twelve visual blocks, written as a French-locale CSV."""
-    t = _report_inputs(spark, base_dir)
-    etu, insee, comp = t["etu"], t["insee"], t["comparison"]
-    df = R.pbi_dashboard_unifie(R.trend_etu_year_total(etu), R.women_oc_vs_insee(etu, insee),
-                                R.repartition_genre_oc_all(etu), R.repartition_age_oc(etu),
-                                R.trend_etu_age_year(etu), R.repartition_region_oc(etu),
-                                R.region_repr(etu, insee), R.heat_region_gender(comp)).persist()
+    df = R.pbi_dashboard_unifie(profile_mart(spark, base_dir), census_mart(spark, base_dir)).persist()
     publish_csv(df, "pbi_dashboard_unifie.csv", french=True)
     return df
 

@@ -58,11 +58,11 @@ def _rows(p: DataFrame, schema) -> DataFrame:
 
 def load_geo_reference(lines: DataFrame, file_name: str = GEO_FILE,
                        target: str = "geo_ref_department_region") -> LoadResult:
-    """Keeps lines with exactly 6 fields whose fifth field is NULL or a
+    """Keeps well-formed lines with exactly 6 fields whose fifth field is NULL or a
     one-digit integer, skips the others, and replaces the geography table."""
     p = parsed_lines(lines.where(F.col("file_name") == file_name), encoding=UTF8)
     is_drom = F.get(F.col("fields"), 4)
-    keep = (F.col("n_fields") == len(GEO_SCHEMA)) & (is_drom.isNull() | is_drom.rlike(r"^[+-]?[0-9]$"))
+    keep = F.col("well_formed") & (F.col("n_fields") == len(GEO_SCHEMA)) & (is_drom.isNull() | is_drom.rlike(r"^[+-]?[0-9]$"))
     p = p.withColumn("__keep", keep).persist()
     counts = p.agg(F.count(F.lit(1)).alias("n"), F.count_if(~F.col("__keep")).alias("bad")).first()
     rows = materialize(_rows(p.where(F.col("__keep")), GEO_SCHEMA), target)
@@ -82,9 +82,9 @@ def geo_audit(rows: DataFrame, skipped: int) -> DataFrame:
 
 
 def census_line_errors(p: DataFrame) -> F.Column:
-    """Predicate: the line has a field count other than 25, or a non-integer
-    in year, a measure or is_drom."""
-    bad = F.col("n_fields") != len(CENSUS_SCHEMA)
+    """Predicate: the line is malformed, has a field count other than 25, or a
+    non-integer in year, a measure or is_drom."""
+    bad = ~F.col("well_formed") | (F.col("n_fields") != len(CENSUS_SCHEMA))
     for i, (_, t) in enumerate(CENSUS_SCHEMA):
         if t in ("int", "bigint"):
             v = F.get(F.col("fields"), i)
@@ -117,11 +117,11 @@ def parse_student_exports(lines: DataFrame, prefix: str = EXPORTS_PREFIX) -> tup
     """(accepted, rejected) data lines of the student export files.
 
     Fields are taken as read (no trimming); an unquoted empty field or
-    NULL token is NULL. Lines with exactly six fields are accepted.
+    NULL token is NULL. Well-formed lines with exactly six fields are accepted.
     """
     p = parsed_lines(lines.where(F.col("file_name").startswith(prefix)), trim=False,
                      quoted_empty_is_null=False)
-    ok = F.col("n_fields") == len(EXPORT_FIELDS)
+    ok = F.col("well_formed") & (F.col("n_fields") == len(EXPORT_FIELDS))
     accepted = p.where(ok).select(
         "file_name", "line_no",
         *typed_fields(F.col("fields"), EXPORT_FIELDS, ["string"] * len(EXPORT_FIELDS)),
@@ -132,10 +132,13 @@ def parse_student_exports(lines: DataFrame, prefix: str = EXPORTS_PREFIX) -> tup
 
 
 def _read_batches(spark, root: str) -> DataFrame | None:
+    """Everything stored under `root`, or None before the first batch commits."""
     try:
         return spark.read.parquet(root).drop("batch")
-    except AnalysisException:
-        return None
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def append_new_keys(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
@@ -152,9 +155,12 @@ def append_new_keys(df: DataFrame, root: str, keys: list[str]) -> DataFrame:
     if stored is not None:
         # Probe the stored keys against the (small, size-checked) keys of the
         # new rows instead of shuffling the whole stored table on every run.
-        incoming = bounded_broadcast(df.select(*keys).distinct())
-        present = stored.select(*keys).join(incoming, keys, "left_semi").distinct()
-        new = df.join(present, keys, "left_anti")
+        # NULL is a key value like any other.
+        incoming = bounded_broadcast(df.select(*[F.col(k).alias(f"new_{k}") for k in keys]).distinct())
+        same = [F.col(k).eqNullSafe(F.col(f"new_{k}")) for k in keys]
+        present = stored.select(*keys).join(incoming, same, "left_semi").distinct()
+        present = present.toDF(*[f"old_{k}" for k in keys])
+        new = df.join(present, [F.col(k).eqNullSafe(F.col(f"old_{k}")) for k in keys], "left_anti")
     new = new.persist()
     if not new.isEmpty():
         new.write.mode("errorifexists").parquet(f"{root}/batch={new_run_id()}")
@@ -175,11 +181,12 @@ def ingest_student_exports(lines: DataFrame, state_root: str) -> tuple[DataFrame
 
 
 def merge_into_staging(existing_staged: DataFrame, new_raw: DataFrame, root: str) -> DataFrame:
-    """Upserts new raw student rows into a staged table: harmonised and
-    filtered like staging, only six-column values absent from the target
-    are inserted. Repeating or resuming the merge changes nothing."""
-    spark = existing_staged.sparkSession
-    if _read_batches(spark, root) is None:
-        append_new_keys(existing_staged, root, M.STUDENT_COLUMNS)
-    return append_new_keys(M.stg_etudiants(new_raw.select(*M.STUDENT_COLUMNS)), root,
-                           M.STUDENT_COLUMNS).select(*M.STUDENT_COLUMNS)
+    """Upserts the staged table and new raw student rows into the merged one.
+
+    New rows are harmonised and filtered like staging. Of both sources, only
+    six-column values that the target lacks are inserted, on every run, so
+    rows that either source gained since the last merge are picked up and
+    repeating or resuming the merge changes nothing."""
+    new_staged = M.stg_etudiants(new_raw.select(*M.STUDENT_COLUMNS))
+    both = existing_staged.select(*M.STUDENT_COLUMNS).union(new_staged.select(*M.STUDENT_COLUMNS))
+    return append_new_keys(both.distinct(), root, M.STUDENT_COLUMNS).select(*M.STUDENT_COLUMNS)

@@ -40,7 +40,7 @@ def harmonize_students(raw: DataFrame) -> DataFrame:
         "h_age_group": normalize_age_group("age_group"),
         "h_gender": harmonize_gender("gender"),
         "h_region": harmonize_region("region"),
-        "h_year_path_started": try_number("year_path_started").cast("int"),
+        "h_year_path_started": try_number("year_path_started").try_cast("int"),
     })
 
 
@@ -103,7 +103,7 @@ def stg_insee_population(raw: DataFrame, years=D.YEARS) -> DataFrame:
     band = relabel(relabel("measure", {m: b for m, _, b in measures}), D.CENSUS_BAND_RELABEL)
     # An integer year is used as is, so the year filter reaches the Parquet scan.
     integral = dict(raw.dtypes).get("year") in ("int", "bigint", "smallint", "tinyint")
-    year = F.col("year").cast("int") if integral else try_number("year").cast("int")
+    year = F.col("year").cast("int") if integral else try_number("year").try_cast("int")
     out = long.select(
         year.alias("year"),
         "region_code", "region_name",

@@ -24,9 +24,11 @@ BOM_CHAR = "﻿"
 # One CSV field after a comma (the line is matched with a comma put in
 # front, so every match consumes its delimiter and empty fields are never
 # skipped): a double-quoted field (a doubled quote stands for one quote),
-# else anything up to the next comma.
-_FIELD_TRIMMED = r',( *"(?:[^"]|"")*" *|[^,]*)'
-_FIELD_RAW = r',("(?:[^"]|"")*"|[^,]*)'
+# else anything up to the next comma. Possessive repeats keep the matcher from
+# recursing once per character of a long field.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD_TRIMMED = rf',( *{_QUOTED} *(?=,|\z)|[^,]*)'
+_FIELD_RAW = rf',({_QUOTED}(?=,|\z)|[^,]*)'
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 
 
@@ -45,7 +47,8 @@ def file_encodings(lines: DataFrame) -> DataFrame:
 def decoded_lines(lines: DataFrame, encoding: str | None = None) -> DataFrame:
     """Adds `encoding` and `text`: the line decoded with its file's encoding
     (or with `encoding` when given), without a byte-order mark at the start
-    of line 1 or a trailing carriage return.
+    of line 1 or one trailing carriage return. A line that is not valid in
+    the given encoding has NULL text.
 
     The per-file encodings are one row per file and are broadcast back
     after a size check.
@@ -54,13 +57,32 @@ def decoded_lines(lines: DataFrame, encoding: str | None = None) -> DataFrame:
         j = lines.join(bounded_broadcast(file_encodings(lines)), "file_name", "left")
     else:
         j = lines.withColumn("encoding", F.lit(encoding))
-    text = F.when(F.col("encoding") == UTF8, F.decode("raw", UTF8)).otherwise(F.decode("raw", LATIN1))
-    text = F.when((F.col("line_no") == 1) & text.startswith(BOM_CHAR), F.substring(text, 2, 1 << 30)) \
-        .otherwise(text)
-    text = F.regexp_replace(text, "\r$", "")
+    text = (F.when(F.col("encoding") == LATIN1, F.decode("raw", LATIN1))
+            .when(F.is_valid_utf8("raw"), F.decode("raw", UTF8)))
+    text = F.when((F.col("line_no") == 1) & text.startswith(BOM_CHAR),
+                  F.substring(text, F.lit(2), F.length(text))).otherwise(text)
+    text = F.regexp_replace(text, r"\r\z", "")
     return j.withColumn("text", text)
 
 
+_WHOLLY_QUOTED = rf"^{_QUOTED}\z"
+
+
+def _csv_tokens(text: Column, trim: bool) -> Column:
+    """Fields of a line as delivered, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), text),
+                                F.lit(_FIELD_TRIMMED if trim else _FIELD_RAW), 1)
+
+
+def well_formed_csv(text: Column, trim: bool = True) -> Column:
+    """False if the text is NULL or a field that opens with a quote does not
+    end at its closing quote."""
+    def broken(t: Column) -> Column:
+        v = F.trim(t) if trim else t
+        return v.startswith('"') & ~v.rlike(_WHOLLY_QUOTED)
+    return F.coalesce(~F.exists(_csv_tokens(text, trim), broken), F.lit(False))
+
+
 def split_csv(text: Column, trim: bool = True, quoted_empty_is_null: bool = True,
               null_token: str = "NULL") -> Column:
     """Splits a CSV line into an array of fields.
@@ -68,15 +90,15 @@ def split_csv(text: Column, trim: bool = True, quoted_empty_is_null: bool = True
     A field may be enclosed in double quotes, inside which commas are
     literal and a doubled quote is one quote. With trim=True spaces around
     fields are removed. An unquoted empty field or the unquoted NULL token
-    is NULL; a quoted empty field is NULL too when quoted_empty_is_null.
+    is NULL; a quoted empty field is NULL too when quoted_empty_is_null. Text
+    after a closing quote stays part of the field, quotes included.
     """
-    tokens = F.regexp_extract_all(F.concat(F.lit(","), text),
-                                  F.lit(_FIELD_TRIMMED if trim else _FIELD_RAW), 1)
+    tokens = _csv_tokens(text, trim)
 
     def field(t: Column) -> Column:
         v = F.trim(t) if trim else t
-        quoted = v.rlike(r'^"(?:[^"]|"")*"$')
-        inner = F.replace(F.regexp_extract(v, r'^"(.*)"$', 1), F.lit('""'), F.lit('"'))
+        quoted = v.rlike(_WHOLLY_QUOTED)
+        inner = F.replace(F.substring(v, F.lit(2), F.length(v) - 2), F.lit('""'), F.lit('"'))
         unquoted_null = (v == "") | (v == null_token)
         return (F.when(quoted & (inner == "") & F.lit(quoted_empty_is_null), F.lit(None))
                 .when(quoted, inner)
@@ -87,11 +109,13 @@ def split_csv(text: Column, trim: bool = True, quoted_empty_is_null: bool = True
 
 def parsed_lines(lines: DataFrame, trim: bool = True, quoted_empty_is_null: bool = True,
                  encoding: str | None = None) -> DataFrame:
-    """Decoded data lines (header excluded) with `fields` and `n_fields`."""
+    """Decoded data lines (header excluded) with `fields`, `n_fields` and
+    `well_formed` (readable text and sound quoting)."""
     d = decoded_lines(lines, encoding).where(F.col("line_no") > 1)
     d = d.withColumn("fields", split_csv(F.col("text"), trim=trim,
                                          quoted_empty_is_null=quoted_empty_is_null))
-    return d.withColumn("n_fields", F.size("fields"))
+    return d.withColumns({"n_fields": F.size("fields"),
+                          "well_formed": well_formed_csv(F.col("text"), trim)})
 
 
 def typed_fields(fields: Column, names: Sequence[str], types: Sequence[str]) -> list[Column]:
@@ -121,8 +145,10 @@ def inventory(lines: DataFrame) -> DataFrame:
               F.bool_and(F.substring("raw", -1, 1) == cr).alias("crlf"),
               first.alias("__first")))
     enc = F.when(F.col("__utf8"), F.lit(UTF8)).otherwise(F.lit(LATIN1))
-    header = F.when(F.col("__utf8"), F.decode("__first", UTF8)).otherwise(F.decode("__first", LATIN1))
-    header = F.regexp_replace(F.regexp_replace(header, "^" + BOM_CHAR, ""), "\r$", "")
+    head = F.when(F.substring("__first", 1, 3) == bom,
+                  F.substring(F.col("__first"), F.lit(4), F.octet_length("__first"))).otherwise(F.col("__first"))
+    header = F.when(F.col("__utf8"), F.decode(head, UTF8)).otherwise(F.decode(head, LATIN1))
+    header = F.regexp_replace(header, r"\r\z", "")
     return g.select("file_name", file_kind(F.col("file_name")).alias("kind"),
                     F.col("n_lines").cast("bigint").alias("n_lines"),
                     (F.col("n_lines") - 1).cast("bigint").alias("data_lines"),

@@ -122,7 +122,7 @@ def stream_monthly_load_volume(raw: DataFrame, table_root: str, checkpoint: str)
     """Raw rows loaded per calendar month, and those staging's rules keep."""
     spark = raw.sparkSession
     h = M.harmonize_students(raw)
-    monthly = (h.groupBy(F.date_trunc("month", F.col("loaded_at")).alias("month_start"))
+    monthly = (h.groupBy(F.date_trunc("month", F.col("loaded_at")).cast("timestamp_ntz").alias("month_start"))
                .agg(F.count(F.lit(1)).alias("n_rows"),
                     F.count_if(M.student_reject_reason().isNull()).alias("n_kept")))
     table = VersionedTable(spark, table_root)

@@ -9,7 +9,7 @@ import io
 from pyspark.sql import functions as F
 
 from cohortscope.plans import loads as L
-from cohortscope.sources.landing import decoded_lines, inventory, split_csv
+from cohortscope.sources.landing import decoded_lines, inventory, split_csv, well_formed_csv
 
 LINES_SCHEMA = "line_id bigint, file_name string, line_no int, raw binary"
 
@@ -117,3 +117,45 @@ def test_ingestion_is_restartable(spark, tmp_path):
     assert [r.line_no for r in quarantine.collect()] == [4]
     again, quarantine2 = L.ingest_student_exports(lines, state)
     assert again.count() == 3 and quarantine2.count() == 1
+
+
+def test_long_and_malformed_fields(spark):
+    long = '"' + 'a""b,' * 200_000 + '"'
+    lines = ['"U1"junk,b', long + ",q", '"a\x85b",c', '"open,b']
+    df = spark.createDataFrame([(t,) for t in lines], "t string")
+    got = df.select(split_csv(F.col("t"), trim=False, quoted_empty_is_null=False),
+                    well_formed_csv(F.col("t"), trim=False)).collect()
+    assert [r[0][0] for r in got] == ['"U1"junk', 'a"b,' * 200_000, "a\x85b", '"open']
+    assert [r[1] for r in got] == [False, True, True, False]
+
+
+def test_one_carriage_return_goes_and_invalid_text_is_null(spark):
+    files = {"depot/a.csv": [b"\xef\xbb\xbfh,i\r\r", b"\xe9,b"]}
+    got = decoded_lines(lines_frame(spark, files), "UTF-8").orderBy("line_no").select("text").collect()
+    assert [r[0] for r in got] == ["h,i\r", None]
+    assert inventory(lines_frame(spark, files)).first()["header"] == "h,i\r"
+
+
+def test_lenient_load_skips_and_strict_load_refuses_broken_lines(spark):
+    good, bad = b"01,Ain,84,Rhone,0,", [b"0\xe9,Ain,84,Rhone,0,", b'"02"x,Aisne,32,Nord,0,']
+    geo = L.load_geo_reference(lines_frame(spark, {L.GEO_FILE: [b"header", good, *bad]}))
+    assert geo.n_rejected == 2 and geo.rows.count() == 1
+    cells = b",".join([b"2024", b"01", b"Ain", *[b"1"] * 18, b"84", b"Rhone", b"0", b""])
+    for line in (b"\xe9" + cells, cells.replace(b"Ain", b'"Ain"x')):
+        assert not L.load_census_strict(lines_frame(spark, {L.CENSUS_FILE: [b"header", cells, line]})).ok
+
+
+def test_merge_follows_both_sources(spark, tmp_path):
+    columns = ["user_id", "path_category_name", "age_group", "gender", "region", "year_path_started"]
+    schema = "user_id string, path_category_name string, age_group string, gender string, region string, year_path_started {}"
+
+    def learners(ids, year, kind):
+        rows = [(i, "Data", "30-34 ans", None if i == "U-1" else "F", "Bretagne", year) for i in ids]
+        return spark.createDataFrame(rows, schema.format(kind))
+
+    root, new = str(tmp_path / "merged"), learners(["U-3", "U-huge"], "2024", "string")
+    new = new.withColumn("year_path_started",
+                         F.when(F.col("user_id") == "U-huge", "20240000000").otherwise(F.col("year_path_started")))
+    for staged in (["U-1"], ["U-1", "U-2"], ["U-1", "U-2"]):
+        merged = L.merge_into_staging(learners(staged, 2024, "int"), new, root)
+        assert sorted(r[0] for r in merged.select(*columns).collect()) == sorted([*staged, "U-3"])
