@@ -106,11 +106,12 @@ def license_mentions(
                 joined = b" %b " % b" ".join(words)
                 places, labels = [], set()
                 for phrase, label in spaced.items():
-                    at = joined.find(phrase)
+                    at, before, place = joined.find(phrase), 0, 0
                     while at >= 0:
-                        places.append(joined.count(b" ", 0, at))
+                        place += joined.count(b" ", before, at)
+                        places.append(place)
                         labels.add(label)
-                        at = joined.find(phrase, at + 1)
+                        before, at = at, joined.find(phrase, at + 1)
                 blocks = []
                 if not rare.isdisjoint(words):
                     for paragraph in re.split(r"\n[^\S\n]*\n", text):

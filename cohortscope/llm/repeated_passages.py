@@ -138,16 +138,18 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     Returns ``doc_id, n_words, n_removed, kept_text``, one row for each input row. A run
     counts as earlier if it stands anywhere in a document with a smaller id; runs are judged
     on the input, not on what is left of it. Kept words are joined by one space. Texts
-    shorter than a run stay whole, a null text has no words. Ids are expected to be
-    distinct: rows that share an id, or have none, are never earlier than each other. Other
-    columns are ignored.
+    shorter than a run stay whole, a null text has no words. Rows that share an id are never
+    earlier than each other; rows without an id come after all others. Other columns are
+    ignored.
     """
     texts = docs.select(
         F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1)).alias("order_id"),
         F.col("doc_id").cast("long").alias("doc_id"),
         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"),
-    )
-    hashed = texts.select("order_id", "text", F.xxhash64("text").alias("text_hash"), F.md5("text").alias("digest"))
+    ).withColumn("text_hash", F.xxhash64("text"))
+    # Ids can repeat with other texts, so a text is found by its id and hash together.
+    key = ["order_id", "text_hash"]
+    hashed = texts.select(*key, "text", F.md5("text").alias("digest"))
     copies = hashed.select("order_id", "text_hash", "digest")
     firsts = copies.groupBy("text_hash", "digest").agg(F.min("order_id").alias("first_id"))
     marks = (
@@ -155,15 +157,16 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
         .groupBy("text_hash")
         .agg(F.collect_set("mark").alias("marks"))
         .join(firsts, "text_hash")
-        .groupBy(F.col("first_id").alias("order_id"))
-        .agg(F.flatten(F.collect_list("marks")).alias("marks"))
+        .select(F.col("first_id").alias("order_id"), "text_hash", "marks")
     )
 
+    place_columns = {"order_id": pa.int64(), "text_hash": pa.int64(), "place": pa.int32(), "count": pa.int32()}
+
     def suffixes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
             first: dict[bytes, int] = {}
             found = []
-            ids = rows.column("order_id").to_pylist()
+            ids, hashes = (rows.column(c).to_pylist() for c in key)
             for i in sorted(range(len(ids)), key=ids.__getitem__):
                 words = Words(rows.column("text")[i].as_py())
                 own = words.window_marks(window)
@@ -175,41 +178,41 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                     place, count = int(at[part[0]]), len(part)
                     text = None if settled[part[0]] else words.run(place, count + window - 1)
                     group = ids[i] if text is None else int(own[place].view(np.int64))
-                    found.append((group, ids[i], place, count, text))
-            yield _table(found, {"mark": pa.int64(), "order_id": pa.int64(), "place": pa.int32(), "count": pa.int32(), "stretch": pa.binary()})
+                    found.append((group, ids[i], hashes[i], place, count, text))
+            yield _table(found, {"mark": pa.int64(), **place_columns, "stretch": pa.binary()})
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in _whole_groups(batches, "mark"):
             first: dict[bytes, int] = {}
             found, held = [], []
-            for _, order_id, place, count, stretch in zip(*(c.to_pylist() for c in group.columns)):
+            for _, order_id, text_hash, place, count, stretch in zip(*(c.to_pylist() for c in group.columns)):
                 if stretch is None:
-                    found.append((order_id, place, count))
+                    found.append((order_id, text_hash, place, count))
                     continue
                 words = Words(stretch.decode("utf-8", "surrogatepass"))
                 runs = [words.run(i, window) for i in range(count)]
-                held.append((order_id, place, runs))
+                held.append((order_id, text_hash, place, runs))
                 for run in runs:
                     if first.setdefault(run, order_id) > order_id:
                         first[run] = order_id
-            for order_id, place, runs in held:
-                found += [(order_id, place + i, 1) for i, run in enumerate(runs) if first[run] < order_id]
-            yield _table(found, {"order_id": pa.int64(), "place": pa.int32(), "count": pa.int32()})
+            for order_id, text_hash, place, runs in held:
+                found += [(order_id, text_hash, place + i, 1) for i, run in enumerate(runs) if first[run] < order_id]
+            yield _table(found, place_columns)
 
     repeats = (
-        texts.join(marks, "order_id")
-        .mapInArrow(suffixes, "mark bigint, order_id bigint, place int, count int, stretch binary")
+        texts.join(marks, key)
+        .mapInArrow(suffixes, "mark bigint, order_id bigint, text_hash bigint, place int, count int, stretch binary")
         .repartition("mark")
         .sortWithinPartitions("mark")
-        .mapInArrow(repeated, "order_id bigint, place int, count int")
-        .groupBy("order_id")
+        .mapInArrow(repeated, "order_id bigint, text_hash bigint, place int, count int")
+        .groupBy(*key)
         .agg(F.collect_list(F.struct("place", "count")).alias("places"))
     )
     later_copies = copies.join(firsts, ["text_hash", "digest"]).where("first_id < order_id")
     removals = (
-        repeats.select("order_id", "places", F.lit(False).alias("copy"))
-        .union(later_copies.select("order_id", F.array().cast("array<struct<place:int,count:int>>"), F.lit(True)))
-        .groupBy("order_id")
+        repeats.select(*key, "places", F.lit(False).alias("copy"))
+        .union(later_copies.select(*key, F.array().cast("array<struct<place:int,count:int>>"), F.lit(True)))
+        .groupBy(*key)
         .agg(F.flatten(F.collect_list("places")).alias("places"), F.max("copy").alias("copy"))
     )
 
@@ -235,6 +238,6 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 ["doc_id", "n_words", "n_removed", "kept_text"],
             )
 
-    return texts.join(removals, "order_id", "left").mapInArrow(
+    return texts.join(removals, key, "left").mapInArrow(
         cut, "doc_id bigint, n_words bigint, n_removed bigint, kept_text string"
     )

@@ -44,7 +44,9 @@ def _matches(text: Column, order: int, kind: str, pattern: str, group: int, leas
 
 
 def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
-    """Find credentials: ``doc_id, start, end, order, kind, base`` (code points, end exclusive).
+    """Find credentials: ``row, doc_id, start, end, order, kind, base``.
+
+    Places are code points, end exclusive; ``row`` numbers the input rows.
 
     Assignments, access identifiers and long hexadecimal strings are findings by
     themselves. Bare 40-character keys and service addresses are weak: they occur in clean
@@ -54,22 +56,28 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     are ordered by position and each looks at the nearest part of each kind, so the work
     grows with their number and not with their pairs.
 
-    Every document gives at least one row; a document with no match has null in all but its
-    id. A null text is empty. Ids are expected to be distinct; other columns are ignored.
+    Every document gives at least one row. A document with no match, and a match too short to
+    count, has null in all but row and id. A null text is empty. Rows that share an id, or have none, are searched each
+    by itself; other columns are ignored.
     """
     text = F.coalesce("text", F.lit(""))
     parts = F.concat(*(_matches(text, i, *kind) for i, kind in enumerate(KINDS)))
-    rows = docs.select(
-        F.col("doc_id").cast("long").alias("doc_id"), F.explode_outer(parts).alias("part")
-    ).select("doc_id", "part.*")
-    rows = rows.repartition("doc_id")
-    document = Window.partitionBy("doc_id")
-    before = Window.partitionBy("doc_id", "order").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
+    numbered = docs.select(
+        F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"
+    )
+    rows = numbered.select("row", "doc_id", F.explode_outer(parts).alias("part")).select("row", "doc_id", "part.*")
+    rows = rows.repartition("row")
+    document = Window.partitionBy("row")
+    before = Window.partitionBy("row", "order").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("size")).over(before)
     placed = rows.select(
-        "doc_id", "order", "kind", "counts", (end - F.col("size")).alias("start"), end.alias("end")
+        "row",
+        "doc_id",
+        "order",
+        F.when(F.col("counts"), F.col("kind")).alias("kind"),
+        (end - F.col("size")).alias("start"),
+        end.alias("end"),
     )
-    placed = placed.where("counts OR counts IS NULL")
 
     along = document.orderBy("start", "order")
     past, coming = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
@@ -89,6 +97,7 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     )
     shown = F.col("linked") & F.col("kind").isNotNull()
     return linked.select(
+        "row",
         "doc_id",
         *(F.when(shown, F.col(c)).alias(c) for c in ("start", "end", "order", "kind")),
         (shown & F.col("kind").isin(*STRONG)).alias("base"),
@@ -99,7 +108,8 @@ def secrets_by_document(docs: DataFrame, scope: int = 400) -> DataFrame:
     """Count and list the findings of :func:`secret_spans` for every document.
 
     Returns ``doc_id, n_assign, n_access, n_hex, base_spans, spans``. The last two join
-    ``kind:start:end`` by start with commas and are empty where nothing was found.
+    ``kind:start:end`` by start with commas and are empty where nothing was found. One row
+    comes back for each input row.
     """
     entry = F.struct("start", "order", F.concat_ws(":", "kind", "start", "end").alias("text"))
 
@@ -109,10 +119,11 @@ def secrets_by_document(docs: DataFrame, scope: int = 400) -> DataFrame:
 
     return (
         secret_spans(docs, scope)
-        .groupBy("doc_id")
+        .groupBy("row", "doc_id")
         .agg(
             *(F.count(F.when(F.col("kind") == k, 1)).alias(f"n_{k}") for k in STRONG),
             joined(F.col("base")).alias("base_spans"),
             joined(F.col("kind").isNotNull()).alias("spans"),
         )
+        .drop("row")
     )

@@ -70,6 +70,7 @@ def test_secrets(spark, no_docs):
         "token=secret:abcdefgh PassWord = 'hunter2hunter2'",
         f"https://example.org/only {'x' * 500} {hexed}",
         None,
+        "token: short",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.base_spans, r.spans) for r in secret_scan.secrets_by_document(docs).collect()}
@@ -77,7 +78,11 @@ def test_secrets(spark, no_docs):
     assert got[1] == ("", "key:0:40,endpoint:47:68")
     assert got[2] == ("assign:22:48", "assign:22:48")
     assert got[3] == ("hex:526:558", "hex:526:558")
-    assert got[4] == ("", "") and secret_scan.secrets_by_document(no_docs).count() == 0
+    assert got[4] == got[5] == ("", "")
+    repeated = docs.withColumn("doc_id", F.when(F.col("doc_id") > 1, 7))
+    rows = secret_scan.secrets_by_document(repeated).collect()
+    assert sorted((r.base_spans, r.spans) for r in rows) == sorted(got.values())
+    assert secret_scan.secrets_by_document(no_docs).count() == 0
 
 
 def test_nearest_vectors_match_brute_force(spark):

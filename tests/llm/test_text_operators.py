@@ -46,6 +46,14 @@ def test_repeated_passages(docs, no_docs, corpus):
     assert repeated_passages.without_repeats(no_docs).count() == 0
 
 
+def test_repeated_passages_under_repeated_ids(spark):
+    first, second = (" ".join(f"{letter}{i}" for i in range(20)) for letter in "ab")
+    rows = [(1, first), (1, f"x {second}"), (2, f"{second} y"), (2, f"z {first}"), (2, "short"), (None, first), (None, second)]
+    got = repeated_passages.without_repeats(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    kept = [(1, first), (1, f"x {second}"), (2, "y"), (2, "z"), (2, "short"), (None, ""), (None, "")]
+    assert sorted((str(r.doc_id), r.kept_text) for r in got) == sorted((str(i), t) for i, t in kept)
+
+
 def test_near_duplicates(docs, no_docs, corpus):
     prints = {i: simhash_dedup.simhash(simhash_dedup.shingle_hashes(t or "", 4)) for i, t, *_ in corpus}
     roots = dict.fromkeys(prints)
