@@ -49,6 +49,14 @@ def staged_students(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.stg_etudiants(raw_students(spark, base_dir))
 
 
+def kept_students(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Student rows that staging keeps, repeats included.
+
+    Distinct counts give the same over these as over the staged rows, and
+    spare the shuffle that removes the repeats."""
+    return M.kept_student_rows(raw_students(spark, base_dir)).select(*M.STUDENT_COLUMNS)
+
+
 def staged_census(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.stg_insee_population(raw_census(spark, base_dir))
 
@@ -80,7 +88,7 @@ def build_int_etudiants_insee_joined(spark: SparkSession, base_dir: str) -> Data
 
 
 def profile_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.fct_profil_sociodem(staged_students(spark, base_dir))
+    return M.fct_profil_sociodem(kept_students(spark, base_dir))
 
 
 def census_mart(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -88,11 +96,11 @@ def census_mart(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def summary_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.fct_summary_analysis(staged_students(spark, base_dir), cells(spark, base_dir))
+    return M.fct_summary_analysis(kept_students(spark, base_dir), cells(spark, base_dir))
 
 
 def export_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    return M.fct_export_unifie(staged_students(spark, base_dir), cells(spark, base_dir))
+    return M.fct_export_unifie(kept_students(spark, base_dir), cells(spark, base_dir))
 
 
 def build_fct_profil_sociodem(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -237,15 +245,15 @@ def heat_region_gender(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def penetration_rate(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.penetration_rate(staged_students(spark, base_dir), cells(spark, base_dir))
+    return R.penetration_rate(kept_students(spark, base_dir), cells(spark, base_dir))
 
 
 def age_representation(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.age_representation(staged_students(spark, base_dir), cells(spark, base_dir))
+    return R.age_representation(kept_students(spark, base_dir), cells(spark, base_dir))
 
 
 def representation_index(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.representation_index(staged_students(spark, base_dir), cells(spark, base_dir))
+    return R.representation_index(kept_students(spark, base_dir), cells(spark, base_dir))
 
 
 def women_share_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,7 +261,7 @@ def women_share_by_region_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def region_growth_year_over_year(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.region_growth_year_over_year(staged_students(spark, base_dir))
+    return R.region_growth_year_over_year(kept_students(spark, base_dir))
 
 
 def repeated_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -261,7 +269,7 @@ def repeated_user_ids(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def approx_profile_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return R.approx_profile_counts(staged_students(spark, base_dir))
+    return R.approx_profile_counts(kept_students(spark, base_dir))
 
 
 def coverage_summary(spark: SparkSession, base_dir: str) -> DataFrame:

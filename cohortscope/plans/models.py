@@ -270,13 +270,21 @@ EXPORT_GRAIN = ["year", "region", "age_group", "gender", "path_category_name"]
 AGE_GRAIN = ["year", "region", "age_group"]
 
 
-def export_counts(students: DataFrame) -> tuple[DataFrame, DataFrame]:
+def export_counts(students: DataFrame) -> DataFrame:
     """Distinct learners per export row (year, region, age group, gender,
-    path) and per (year, region, age group) over all genders."""
-    s = students.withColumnRenamed("year_path_started", "year")
-    etu = s.groupBy(*EXPORT_GRAIN).agg(F.count_distinct("user_id").alias("nb_etudiants"))
-    etu_all = s.groupBy(*AGE_GRAIN).agg(F.count_distinct("user_id").alias("nb_inscrits_tous_genres"))
-    return etu, etu_all
+    path) and, beside them, per (year, region, age group) over all genders.
+
+    Both are counted in one pass: every student row counts once for its own
+    gender and path and once for its whole age group."""
+    no_text = F.lit(None).cast("string")
+    own = F.struct("gender", "path_category_name", F.lit(False).alias("whole"))
+    whole = F.struct(no_text.alias("gender"), no_text.alias("path_category_name"), F.lit(True).alias("whole"))
+    counts = (students.withColumnRenamed("year_path_started", "year")
+              .select(*AGE_GRAIN, "user_id", F.inline(F.array(own, whole)))
+              .groupBy(*EXPORT_GRAIN, "whole")
+              .agg(F.count_distinct("user_id").alias("nb_etudiants")))
+    in_age_group = F.max(F.when(F.col("whole"), F.col("nb_etudiants"))).over(Window.partitionBy(*AGE_GRAIN))
+    return counts.withColumn("nb_inscrits_tous_genres", in_age_group).where("NOT whole").drop("whole")
 
 
 def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:
@@ -289,21 +297,19 @@ def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:
     rounded to 2 places and shares to 6, half away from zero, from the
     exact fractions.
     """
-    etu, etu_all = export_counts(students)
-    return export_from_counts(etu, etu_all, cells)
+    return export_from_counts(export_counts(students), cells)
 
 
-def export_from_counts(etu: DataFrame, etu_all: DataFrame, cells: DataFrame) -> DataFrame:
-    """The flagship export from its two learner counts and the census cells.
+def export_from_counts(counts: DataFrame, cells: DataFrame) -> DataFrame:
+    """The flagship export from its learner counts (see export_counts) and the census cells.
 
     Everything after the counts runs on aggregated rows, so the export can
     be rebuilt from maintained counts without touching learner rows.
     """
-    etu = (with_band(etu).where(F.col("gender").isin(*D.BINARY_GENDERS)))
+    etu = with_band(counts).where(F.col("gender").isin(*D.BINARY_GENDERS))
     c = cells.where(F.col("gender").isin(*D.BINARY_GENDERS)).select(
         "year", "region", "age_group_insee", "gender", "population_insee", "nb_departments")
-    j = (etu.join(etu_all, AGE_GRAIN, "left")
-         .join(bounded_broadcast(c), ["year", "region", "age_group_insee", "gender"], "left"))
+    j = etu.join(bounded_broadcast(c), ["year", "region", "age_group_insee", "gender"], "left")
     w = Window.partitionBy("year", "region")
     is_f = F.col("gender") == "F"
     j = j.withColumns({

@@ -2,8 +2,8 @@
 
 Published tables live in a shared workspace folder: the session setting
 ``spark.cohortscope.workspace`` if given, else the cluster's
-``spark.checkpoint.dir``, else the SQL warehouse folder. A table is
-written to a folder of its own for each build and the session name is
+``spark.checkpoint.dir``, else the SQL warehouse folder of a local session.
+A table is written to a folder of its own for each build and the catalog is
 pointed at it only once the write has succeeded, so readers never see a
 partly written table and a failed build leaves the previous one in place.
 """
@@ -30,6 +30,8 @@ def workspace(spark: SparkSession) -> str:
         value = spark.conf.get(key, None)
         if value:
             return value.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set {WORKSPACE_CONF} or spark.checkpoint.dir to a folder that all machines share")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
 
 
@@ -42,13 +44,34 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([workspace(spark), *[p.strip("/") for p in parts]])
 
 
-def materialize(df: DataFrame, name: str, kind: str = "table",
-                partition_by: list[str] | None = None) -> DataFrame:
+def register_table(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Points the catalog table `name` at the Parquet files in `path` and returns them.
+
+    The table is external: files of earlier builds stay. A managed table of
+    the same name owns its files, so it is never replaced.
+    """
+    rows = spark.read.parquet(path)
+    spark.catalog.dropTempView(name)
+    if not spark.catalog.tableExists(name):
+        spark.catalog.createTable(name, path, source="parquet")
+        return rows
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is a managed table; publish under another name")
+    if spark.table(name).schema == rows.schema:
+        spark.sql(f"ALTER TABLE `{name}` SET LOCATION '{path}'")
+        spark.catalog.refreshTable(name)
+    else:
+        spark.sql(f"DROP TABLE `{name}`")
+        spark.catalog.createTable(name, path, source="parquet")
+    return rows
+
+
+def materialize(df: DataFrame, name: str, kind: str = "table") -> DataFrame:
     """Publishes `df` under `name`.
 
     kind='view' registers the lazy plan as a temporary view. kind='table'
-    writes the rows to a new folder of the workspace, then points the name
-    at that folder and returns the re-read table, which also cuts the
+    writes the rows to a new folder of the workspace, then points the catalog
+    table at that folder and returns the re-read rows, which also cuts the
     lineage for the models built on top of it.
     """
     spark = df.sparkSession
@@ -58,30 +81,22 @@ def materialize(df: DataFrame, name: str, kind: str = "table",
     if kind != "table":
         raise ValueError(f"unknown materialisation {kind!r}")
     path = output_path(spark, "tables", name, f"build={new_run_id()}")
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    out = spark.read.parquet(path)
-    out.createOrReplaceTempView(name)
-    return out
+    df.write.mode("errorifexists").parquet(path)
+    return register_table(spark, name, path)
 
 
 def materialize_in_steps(first: DataFrame, then, name: str) -> DataFrame:
     """Publishes a table written in two steps under one build folder.
 
     `first` is written, then `then(written first part)` is computed from the
-    stored rows and written beside it. The name points at both parts only
+    stored rows and appended to the same folder. The name points at them only
     after both writes have succeeded.
     """
     spark = first.sparkSession
-    root = output_path(spark, "tables", name, f"build={new_run_id()}")
-    first.write.mode("errorifexists").parquet(f"{root}/part1")
-    second = then(spark.read.parquet(f"{root}/part1"))
-    second.write.mode("errorifexists").parquet(f"{root}/part2")
-    out = spark.read.parquet(f"{root}/part1", f"{root}/part2")
-    out.createOrReplaceTempView(name)
-    return out
+    path = output_path(spark, "tables", name, f"build={new_run_id()}")
+    first.write.mode("errorifexists").parquet(path)
+    then(spark.read.parquet(path)).write.mode("append").parquet(path)
+    return register_table(spark, name, path)
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:

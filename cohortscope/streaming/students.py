@@ -21,7 +21,6 @@ calendar months, the same size as the published results.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -51,33 +50,51 @@ class VersionedTable:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self.written: list[int] = []
+        self._folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+        self._files = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def write(self, df: DataFrame, version: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/version={version:012d}")
+    def _name(self, version: int) -> str:
+        return f"version={version:012d}"
 
-    def _all(self) -> DataFrame | None:
-        try:
-            return self.spark.read.parquet(self.root)
-        except AnalysisException:
-            return None
+    def write(self, df: DataFrame, version: int) -> None:
+        """Writes a version, then removes those of this run but the last two."""
+        df.write.mode("overwrite").parquet(f"{self.root}/{self._name(version)}")
+        self.written.append(version)
+        while len(self.written) > 2:
+            old = self.spark._jvm.org.apache.hadoop.fs.Path(self._folder, self._name(self.written.pop(0)))
+            self._files.delete(old, True)
+
+    def versions(self) -> list[int]:
+        """Stored versions, by the names of their folders."""
+        if not self._files.exists(self._folder):
+            return []
+        names = [entry.getPath().getName() for entry in self._files.listStatus(self._folder)]
+        return sorted(int(n.split("=")[1]) for n in names if n.startswith("version="))
 
     def latest(self, before: int | None = None) -> DataFrame | None:
         """Newest version, or the newest one older than `before` (a replayed
         batch must build on the version before its own, never read the
         folder it is about to overwrite)."""
-        everything = self._all()
-        if everything is None:
-            return None
-        if before is not None:
-            everything = everything.where(F.col("version") < before)
-        newest = everything.agg(F.max("version")).first()[0]
-        if newest is None:
-            return None
-        return everything.where(F.col("version") == newest).drop("version")
-
-
-def _run(writer, checkpoint: str) -> None:
-    q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        known = [v for v in self.versions() if before is None or v < before]
+        return self.spark.read.parquet(f"{self.root}/{self._name(known[-1])}") if known else None
+
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Runs a stream over all input there is, with its state on disk and not in the heap.
+
+    A stream that was started with another state store keeps that one.
+    """
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKS_DB)
+    try:
+        q = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    finally:
+        spark.conf.set(STATE_STORE, before)
     q.awaitTermination()
 
 
@@ -98,7 +115,7 @@ def _upsert(table: VersionedTable, keys: list[str]):
 def stream_staging_append(raw: DataFrame, out_path: str, checkpoint: str) -> DataFrame:
     """Appends each staged grain value once to the Parquet table at `out_path`."""
     spark = raw.sparkSession
-    _run(staged_stream(raw).writeStream.format("parquet").option("path", out_path)
+    _run(spark, staged_stream(raw).writeStream.format("parquet").option("path", out_path)
          .outputMode("append"), checkpoint)
     return spark.read.parquet(out_path)
 
@@ -113,7 +130,7 @@ def stream_profile_counts(raw: DataFrame, table_root: str, checkpoint: str) -> D
     counts = (staged_stream(raw).groupBy(*M.PROFILE_GRAIN)
               .agg(F.count(F.lit(1)).alias("nb_etudiants")))
     table = VersionedTable(spark, table_root)
-    _run(counts.writeStream.outputMode("update").foreachBatch(_upsert(table, M.PROFILE_GRAIN)),
+    _run(spark, counts.writeStream.outputMode("update").foreachBatch(_upsert(table, M.PROFILE_GRAIN)),
          checkpoint)
     return table.latest()
 
@@ -126,7 +143,7 @@ def stream_monthly_load_volume(raw: DataFrame, table_root: str, checkpoint: str)
                .agg(F.count(F.lit(1)).alias("n_rows"),
                     F.count_if(M.student_reject_reason().isNull()).alias("n_kept")))
     table = VersionedTable(spark, table_root)
-    _run(monthly.writeStream.outputMode("update").foreachBatch(_upsert(table, ["month_start"])),
+    _run(spark, monthly.writeStream.outputMode("update").foreachBatch(_upsert(table, ["month_start"])),
          checkpoint)
     return table.latest()
 
@@ -180,17 +197,17 @@ def stream_fct_export_unifie(raw: DataFrame, cells: DataFrame, state_root: str,
                             "nb_inscrits_tous_genres")
         n_table.write(n_new, batch_id)
         a_table.write(a_new, batch_id)
-        export.write(M.export_from_counts(n_table.latest(), a_table.latest(), cells), batch_id)
+        counts = n_table.latest().join(a_table.latest(), M.AGE_GRAIN, "left")
+        export.write(M.export_from_counts(counts, cells), batch_id)
         batch.unpersist()
 
-    _run(rows.unionByName(pairs).writeStream.outputMode("append").foreachBatch(step), checkpoint)
+    _run(spark, rows.unionByName(pairs).writeStream.outputMode("append").foreachBatch(step), checkpoint)
     out = export.latest()
     if out is None:
         empty = spark.createDataFrame([], "year int, region string, age_group string, gender string, "
-                                          "path_category_name string, nb_etudiants bigint")
-        out = M.export_from_counts(
-            empty, spark.createDataFrame([], "year int, region string, age_group string, "
-                                             "nb_inscrits_tous_genres bigint"), cells)
+                                          "path_category_name string, nb_etudiants bigint, "
+                                          "nb_inscrits_tous_genres bigint")
+        out = M.export_from_counts(empty, cells)
     return out
 
 
@@ -203,6 +220,6 @@ def stream_rejected_student_rows(raw: DataFrame, out_path: str, checkpoint: str)
     """
     from ..plans.quality import rejected_student_rows
     spark = raw.sparkSession
-    _run(rejected_student_rows(raw).writeStream.format("parquet").option("path", out_path)
+    _run(spark, rejected_student_rows(raw).writeStream.format("parquet").option("path", out_path)
          .outputMode("append"), checkpoint)
     return spark.read.parquet(out_path)

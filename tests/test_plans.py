@@ -31,3 +31,7 @@ def test_row_level_join_never_sort_merges(spark, sf001):
 def test_student_scan_reads_only_needed_columns(spark, sf001):
     text = plan(C.profile_mart(spark, sf001))
     assert "loaded_at" not in text.split("ReadSchema")[1].split("\n")[0]
+
+
+def test_flagship_scans_the_students_once(spark, sf001):
+    assert plan(C.export_mart(spark, sf001)).count("ReadSchema: struct<user_id") == 1

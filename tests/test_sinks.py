@@ -47,3 +47,11 @@ def test_published_table_round_trip(spark):
     out = materialize(df, "round_trip_test")
     assert sorted(map(tuple, out.collect()), key=str) == sorted(map(tuple, df.collect()), key=str)
     assert spark.table("round_trip_test").count() == 2
+
+
+def test_published_table_outlives_the_session_and_a_new_build_replaces_it(spark):
+    materialize(spark.range(3), "replaced_test")
+    materialize(spark.range(5), "replaced_test")
+    assert spark.newSession().table("replaced_test").count() == 5
+    materialize(spark.range(2).selectExpr("id AS other"), "replaced_test")
+    assert spark.newSession().table("replaced_test").columns == ["other"]

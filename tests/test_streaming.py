@@ -56,6 +56,7 @@ def test_monthly_volume_equals_batch(spark, split_source, tmp_path):
             .agg(F.count(F.lit(1)).alias("n_rows"),
                  F.count_if(M.student_reject_reason().isNull()).alias("n_kept")))
     assert rows(got) == rows(want)
+    assert len([n for n in os.listdir(tmp_path / "t") if n.startswith("version=")]) <= 2
 
 
 def test_flagship_stream_equals_batch_after_restart(spark, split_source, tmp_path):
