@@ -116,6 +116,90 @@ def test_region_representation(example):
     assert got["Mayotte"].population_insee is None and got["Mayotte"].surrepresentation == "Neutre"
 
 
+@pytest.fixture(scope="module")
+def marts(example):
+    """Profile, census and summary mart and the gender comparison of the example."""
+    _, _, students, cells = example
+    etu, insee = M.fct_profil_sociodem(students).persist(), M.fct_insee_par_region_age(cells).persist()
+    return etu, insee, M.fct_summary_analysis(students, cells).persist(), R.comparaison_genre(etu, insee).persist()
+
+
+def assert_rows(df, *expected):
+    """The frame holds exactly these rows, in any order and with floats to six places."""
+    def rounded(rows):
+        return sorted((tuple(round(v, 6) + 0.0 if isinstance(v, float) else v for v in r) for r in rows), key=repr)
+
+    assert rounded(df.collect()) == rounded(expected)
+
+
+IDF = "Île-de-France"
+GAP = 100 * (2 / 3 - 0.6)  # women of Île-de-France: 2 of 3 learners, 150 of 250 inhabitants
+
+
+def test_gender_comparison(marts):
+    *_, comparison = marts
+    assert_rows(comparison,
+                (2022, IDF, "F", 2, 3, 2 / 3, 0.6, "both", GAP),
+                (2022, IDF, "M", 1, 3, 1 / 3, 0.4, "both", -GAP),
+                (2022, "Mayotte", "M", 1, 1, 1.0, None, "left_only", None),
+                (2022, "DROM", "F", None, None, None, 0.7, "right_only", None),
+                (2022, "DROM", "M", None, None, None, 0.3, "right_only", None))
+    assert_rows(R.comparison_merge_counts(comparison), ("both", 2), ("left_only", 1), ("right_only", 2))
+    assert_rows(R.gap_f_year(comparison), (2022, GAP))
+    assert_rows(R.gap_abs_year(comparison), (2022, GAP))
+    assert_rows(R.heat_region_gender(comparison), (IDF, "F", GAP), (IDF, "M", -GAP))
+
+
+def test_trends(marts):
+    etu, insee, summary, _ = marts
+    assert_rows(R.trend_etu_year_total(etu), (2022, 5))
+    assert_rows(R.trend_etu_year_gender(etu), (2022, "F", 2), (2022, "M", 2), (2022, "Non renseigné", 1))
+    assert_rows(R.trend_etu_year_region(etu), (2022, IDF, 4), (2022, "Mayotte", 1))
+    assert_rows(R.trend_gender_year_pct(etu), (2022, "F", 2, 0.5), (2022, "M", 2, 0.5))
+    assert_rows(R.trend_etu_age_year(etu), (2022, "20-24 ans", 3, 0.6), (2022, "30-34 ans", 1, 0.2),
+                (2022, "60 ans ou plus", 1, 0.2))
+    assert_rows(R.trend_insee_year_gender(insee), (2022, "F", 185), (2022, "M", 115))
+    assert_rows(R.trend_summary_year(summary), (2022, 4, 300, 0.0))
+
+
+def test_distributions(marts):
+    etu, insee, _, _ = marts
+    assert_rows(R.repartition_genre_oc(etu), ("F", 2), ("M", 2))
+    assert_rows(R.repartition_genre_oc_all(etu), ("F", 2, 40.0), ("M", 2, 40.0), ("Non renseigne", 1, 20.0))
+    assert_rows(R.repartition_age_oc(etu), ("20-24 ans", 3), ("30-34 ans", 1), ("60 ans ou plus", 1))
+    assert_rows(R.repartition_region_oc(etu), (IDF, 4), ("Mayotte", 1))
+    assert_rows(R.gender_oc_global(etu), ("F", 2, 0.5), ("M", 2, 0.5))
+    assert_rows(R.women_oc_vs_insee(etu, insee), (2022, "F", 2, 4, 185, 300, 0.5, 185 / 300))
+    cards = R.gender_pop_active_cmp(etu, insee)
+    assert_rows(cards, ("F", 2, 0.5, 185 / 300, 50 - 18500 / 300), ("M", 2, 0.5, 115 / 300, 50 - 11500 / 300))
+    assert_rows(R.kpi_labels(cards), ("F", "2", "50.0%", "61.7%", "-11.67 pts"),
+                ("M", "2", "50.0%", "38.3%", "+11.67 pts"))
+
+
+def test_learner_based_reports(example):
+    _, _, students, cells = example
+    assert_rows(R.penetration_rate(students, cells), (2022, IDF, 4, 250, 1.6), (2022, "Mayotte", 1, None, None))
+    assert_rows(R.penetration_rate(students, cells, ["year", "gender"]), (2022, "F", 2, 185, 1.08),
+                (2022, "M", 2, 115, 1.74), (2022, "Non renseigné", 1, None, None))
+    assert_rows(R.penetration_rate(students, cells, ["age_band"]), ("20-39 ans", 4, 108, 3.7),
+                ("60+ ans", 1, 76, 1.32))
+    assert_rows(R.age_representation(students, cells),
+                (2022, "20-39 ans", 4, 0.8, 108, 108 / 264, 80 - 10800 / 264, "Sur-representee"),
+                (2022, "40-59 ans", None, None, 80, 80 / 264, None, "Neutre"),
+                (2022, "60+ ans", 1, 0.2, 76, 76 / 264, 20 - 7600 / 264, "Sous-representee"))
+
+
+def test_coverage_reports(example, marts):
+    _, _, students, _ = example
+    etu, insee, summary, _ = marts
+    assert tuple(R.coverage_summary(etu, students).first()) == (5, 5, 5, 2, [2022])
+    found = R.region_label_presence({"a": etu, "b": insee, "c": etu.limit(0)}, "MAYOTTE")
+    assert {tuple(map(str, r)) for r in found.collect()} == {
+        ("a", "found", "['Mayotte']"), ("b", "none", "[]"), ("c", "empty", "[]")}
+    assert_rows(R.join_status_coverage(summary, "mayotte"), ("all", "matched", 2), ("all", "etudiants_only", 1),
+                ("all", "insee_only", 2), ("match", "etudiants_only", 1))
+
+
 def test_full_join_rewrite_equals_full_outer_join(example):
     _, _, students, cells = example
     s = M.with_band(students)
