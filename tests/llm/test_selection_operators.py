@@ -44,6 +44,28 @@ def test_mixing_meets_targets(spark, no_docs):
     assert source_mixing.mix_documents(no_docs).count() == 0
 
 
+def test_mixing_shares_out_what_scarce_values_lack(spark, caplog):
+    ensure_checkpoints(spark)
+    texts = ["word " * 10, "icense " * 10, "a | b c d e f g h i"]
+    rows = [(i, texts[1 if i % 50 == 0 else 2 if i % 70 == 0 else 0], "fr" if i % 9 == 0 else "en", f"s{min(i % 12, 6)}") for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
+    mixed = source_mixing.mix_documents(docs, shares={"lang": {"fr": 0.3}})
+    kept = F.sum(F.col("probability") * F.col("n_tokens"))
+
+    def shares(by):
+        return {r[0]: (r.kept, r.held) for r in mixed.groupBy(by).agg(kept.alias("kept"), F.sum("n_tokens").alias("held")).collect()}
+
+    for dimension in source_mixing.DIMENSIONS:
+        got = shares(dimension)
+        assert sum(k for k, _ in got.values()) == pytest.approx(0.7 * sum(h for _, h in got.values()), rel=0.001)
+    assert all(k == pytest.approx(h, rel=0.001) for k, h in (shares("topic")[t] for t in ("legal", "tabular")))
+    assert shares("lang")["fr"][0] == pytest.approx(shares("lang")["fr"][1], rel=0.01)
+    sources = shares("source")
+    level = {s: k / h**0.7 for s, (k, h) in sources.items() if k < 0.98 * h}
+    assert level and max(level.values()) == pytest.approx(min(level.values()), rel=0.02)
+    assert "lang 'fr' gets" in caplog.text and "topic 'legal' gets" in caplog.text
+
+
 def test_licenses(spark, no_docs):
     texts = [
         "Foo.\nLicensed under the Apache License, Version 2.0.",
