@@ -9,14 +9,20 @@ ASSIGNED = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 
+#: A service address up to its end; a database's may name its driver, as in mongodb+srv.
+ADDRESS = (
+    r"""(?:https?|jdbc:\w{1,20}|(?:postgres(?:ql)?|mysql|mongodb|rediss?|amqps?)(?:\+\w{1,20})?|s3)"""
+    r"""://[^\s"'<>]{4,}"""
+)
+
 #: Kind of a finding, its pattern, and the group and length that make it count.
 #: assign, access and hex are reported by themselves; the others only beside another part.
 KINDS = (
     ("assign", ASSIGNED, 2, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("key", r"(?<![A-Za-z0-9+/=])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
-    ("endpoint", r"(?:https?|jdbc:\w{1,20}|postgres|mysql|mongodb|redis|amqp|s3)://[^\s\"'<>]{4,200}", 0, 8),
+    ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    ("endpoint", ADDRESS, 0, 8),
 )
 STRONG = ("assign", "access", "hex")
 
@@ -51,7 +57,7 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     Assignments, access identifiers and long hexadecimal strings are findings by
     themselves. Bare 40-character keys and service addresses are weak: they occur in clean
     text too. A weak part is reported only when a complementary part lies within ``scope``
-    characters before or after it: a key beside an access identifier or an address, an
+    characters before or after it, or inside it: a key beside an access identifier or an address, an
     address beside a key, an access identifier or an assignment. The parts of a document
     are ordered by position and each looks at the nearest part of each kind, so the work
     grows with their number and not with their pairs.

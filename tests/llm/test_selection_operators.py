@@ -107,6 +107,21 @@ def test_secrets(spark, no_docs):
     assert secret_scan.secrets_by_document(no_docs).count() == 0
 
 
+def test_secret_forms(spark):
+    # All credentials and addresses here are made up for the test.
+    access, key = "AKIA" + "Z2" * 8, "aB3/" * 10
+    signed = "https://example.org/file?" + "&".join(f"part{i}=value{i}" for i in range(60))
+    schemes = ["postgresql", "mongodb+srv", "rediss", "amqps", "mysql+pymysql", "postgres", "redis", "s3"]
+    texts = {
+        f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n": "access:18:38,key:61:101",
+        f"{signed} {key}": f"endpoint:0:{len(signed)},key:{len(signed) + 1}:{len(signed) + 41}",
+        **{f"{s}://user@db.example.org/x {key}": f"endpoint:0:{len(s) + 24},key:{len(s) + 25}:{len(s) + 65}" for s in schemes},
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.spans for r in secret_scan.secrets_by_document(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
 def test_nearest_vectors_match_brute_force(spark):
     import numpy as np
 
