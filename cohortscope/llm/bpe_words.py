@@ -1,7 +1,8 @@
 """Byte-level BPE encoding through a global table of distinct words, and decoding.
 
-Encoding runs in three steps. Every batch of documents lists its distinct words and writes
-its texts as places in that list. The words are shuffled, so that each distinct word meets
+Words are what the tokenizer's pattern cuts a text into, in any script. Encoding runs in three
+steps. Every batch of documents lists its distinct words and writes its texts as places in
+that list. The words are shuffled, so that each distinct word meets
 its repetitions and is encoded once. Their ids return to the batches, which put the texts
 together again. What travels is one entry for each word and batch, and a few bytes for each
 place, never the text; a word in every document costs one entry for each batch.
@@ -21,12 +22,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortscope.llm.words import PieceNumbers, TokenTable, WordNumbers, take_runs, text_slices
+from cohortscope.llm.words import TokenTable, WordNumbers, pretokens, take_runs, text_slices
 
 PATTERN = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )
 MOST_BATCH_BYTES = 8 << 20
+BUCKET_BYTES = 64 << 20
 
 
 def token_bytes(rank_file: bytes) -> list[bytes]:
@@ -43,9 +45,8 @@ def _batches_of_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterat
     """
     partition = TaskContext.get().partitionId()
     for number, rows in enumerate(text_slices(batches, "text", MOST_BATCH_BYTES)):
-        words = PieceNumbers()
-        texts = words.of_texts([t or "" for t in rows.column("text").to_pylist()])
-        listed = np.array(list(words), dtype=object)
+        words, texts = pretokens([t or "" for t in rows.column("text").to_pylist()], PATTERN)
+        listed = np.array(words, dtype=object)
         bucket = pd.util.hash_array(listed, categorize=False) % buckets
         order = np.argsort(bucket, kind="stable")
         place = np.empty(len(order), np.uint32)
@@ -57,14 +58,18 @@ def _batches_of_words(batches: Iterable[pa.RecordBatch], buckets: int) -> Iterat
         pa.default_memory_pool().release_unused()
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int = 64) -> DataFrame:
+def encode_documents(docs: DataFrame, rank_file: bytes, buckets: int | None = None) -> DataFrame:
     """Encode every text: ``doc_id, n_tokens, ids`` (little-endian unsigned 32-bit integers).
 
     ``rank_file`` is the content of a tiktoken rank file. A null text is empty and has no
     ids. One row comes back for each input row, also for repeated ids; other columns are
     ignored. All distinct words are encoded in
-    ``buckets`` parts, and a task holds the words of one part at a time.
+    ``buckets`` parts, and a task holds the words of one part at a time. By default there are
+    64 parts, and more where the texts hold over 64 times ``BUCKET_BYTES``.
     """
+    if buckets is None:
+        held = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+        buckets = max(64, -(-held // BUCKET_BYTES))
     # Both readers of the documents must cut the same batches, whatever order the rows come in.
     ordered = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")

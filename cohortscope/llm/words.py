@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice
+from functools import cache
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -55,6 +58,39 @@ class PieceNumbers(WordNumbers):
         return found
 
 
+#: What a tokenizer's pattern calls white space; Python's own class holds more.
+BLANK = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+STRETCH = re.compile(f"[{BLANK}]*[^{BLANK}]+|[{BLANK}]+")
+
+
+@cache
+def recent_letters() -> frozenset[str]:
+    """Letters and digits so new that libraries may differ on their class."""
+    import regex
+
+    every = "".join(map(chr, [*range(0x80, 0xD800), *range(0xE000, 0x110000)]))
+    return frozenset(c for c in regex.findall(r"[\p{L}\p{N}]", every) if unicodedata.category(c) == "Cn")
+
+
+def pretokens(texts: list[str], pattern: str) -> tuple[list[str], list[np.ndarray]]:
+    """Distinct pre-tokens of texts under a tokenizer's pattern, and each text as places in them.
+
+    Texts are cut before white space first, where every pre-token ends, so that the pattern
+    runs once over each distinct stretch. A stretch with a letter of :func:`recent_letters`
+    stays whole, since it is encoded alike in any case.
+    """
+    import regex
+
+    split, none_recent = regex.compile(pattern).findall, recent_letters().isdisjoint
+    stretches, words = WordNumbers(), WordNumbers()
+    found = [stretches.of(STRETCH.findall(t)) for t in texts]
+    runs = [split(s) if s.isascii() or none_recent(s) else [s] for s in stretches]
+    sizes = np.fromiter(map(len, runs), np.int64, len(runs))
+    places = words.of(list(chain.from_iterable(runs)))
+    starts = np.cumsum(sizes) - sizes
+    return list(words), [take_runs(places, starts[f], sizes[f]) for f in found]
+
+
 class TokenTable:
     """Token ids of numbered words: ``take`` gives those of any sequence of numbers.
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from cohortscope.llm import bpe_words, exact_dedup, repeated_passages, simhash_dedup, token_files
+from cohortscope.llm import words as words_of_texts
 from cohortscope.llm.jobs import tokenizer_file
 
 SPACE = re.compile(r"[\x20\x09-\x0D]+")
@@ -98,6 +99,26 @@ def test_bpe_round_trip(docs, no_docs, corpus):
     assert bpe_words.encode_documents(no_docs, ranks).count() == 0
 
 
+def test_only_pretokens_are_listed():
+    import tiktoken
+
+    ranks = {t: i for i, t in enumerate(bpe_words.token_bytes(tokenizer_file("byte_bpe_50k.tiktoken"))) if t}
+    library = tiktoken.Encoding("test", pat_str=bpe_words.PATTERN, mergeable_ranks=ranks, special_tokens={})
+    texts = [
+        "def f(x):\n    if x:\n\n        return  x   \n",
+        "他说，今天天气很好。我们去公园吧！" * 50,
+        "a\x1c b\u3000 c\xa0\xa0d\x85 \0 it's 'll''s  \U0001f600x1",
+        "new\u0558's!x  letter",
+        " \n ",
+        "",
+    ]
+    listed, places = words_of_texts.pretokens(texts, bpe_words.PATTERN)
+    assert max(map(len, listed)) < 20
+    for text, own in zip(texts, places):
+        assert "".join(listed[i] for i in own) == text
+        assert [x for i in own for x in library.encode_ordinary(listed[i])] == library.encode_ordinary(text)
+
+
 def test_token_files(spark, docs, no_docs, corpus, tmp_path):
     from tokenizers import Tokenizer
 
