@@ -1,7 +1,8 @@
 """Pipeline from raw documents to token ids for language-model training.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all documents that the stage before it
-kept. All but the last return the columns of ``documents``.
+kept. All but the last return the columns of ``documents``; the first three add a number for
+each row, by which copies are told apart.
 """
 
 from __future__ import annotations
@@ -18,6 +19,14 @@ from cohortscope.llm.source_mixing import mix_documents
 from cohortscope.llm.storage import ensure_checkpoints, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
+ROW = "row_number"
+
+
+def keyed(docs: DataFrame) -> DataFrame:
+    """Documents with a stored number for each row, since ids can be missing or repeated."""
+    if ROW in docs.columns:
+        return docs.select(*COLUMNS, ROW)
+    return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias(ROW)), "numbered")
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,19 +34,35 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     docs = docs.select(*COLUMNS)
     model = fit_languages(docs, tokenizer_file("piece_bpe_32k.model"))
     found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS)
+    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS, F.monotonically_increasing_id().alias(ROW))
+
+
+def first_of_groups(docs: DataFrame, groups: DataFrame, *order: str) -> DataFrame:
+    """Keep one row of each group: the least by ``order``, then by id, then by row number.
+
+    ``groups`` has the ``group`` of each row that may go. Rows without an id come last.
+    """
+    ids = docs.select(ROW, "doc_id", F.coalesce(-F.length("text"), F.lit(0)).alias("shortness"))
+    rank = F.struct(*order, F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    first = groups.join(ids, ROW).groupBy("group").agg(F.min(rank).alias("first")).select(f"first.{ROW}")
+    dropped = groups.select(ROW).join(first, ROW, "left_anti")
+    return docs.join(dropped, ROW, "left_anti").select(*COLUMNS, ROW)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = exact_duplicates(docs).where("NOT kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep one document of each group of equal texts, the longest with the smallest id."""
+    docs = keyed(docs)
+    found = exact_duplicates(docs, id_column=ROW).where("group_size > 1")
+    groups = found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
+    return first_of_groups(docs, groups, "shortness")
 
 
 def distant_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    dropped = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the document with the smallest id of each group of near copies."""
+    docs = keyed(docs)
+    found = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
+    groups = found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    return first_of_groups(docs, groups)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
