@@ -20,6 +20,8 @@ from cohortscope.llm.storage import ensure_checkpoints, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 ROW = "row_number"
+#: Probability from which a predicted language overrules the document's label.
+SURE = 0.9
 
 
 def keyed(docs: DataFrame) -> DataFrame:
@@ -30,11 +32,20 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in any language; name the language where it was missing."""
+    """Drop documents without text in any language; set the language to the predicted one.
+
+    A label stays where the prediction is unsure. Without any label to learn from, all texts
+    with a letter stay as they are. Adds the number of each row.
+    """
     docs = docs.select(*COLUMNS)
     model = fit_languages(docs, tokenizer_file("piece_bpe_32k.model"))
-    found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*COLUMNS, F.monotonically_increasing_id().alias(ROW))
+    if model.languages:
+        found = predict_languages(docs, model).where(F.col("lang_pred") != UNKNOWN)
+        sure = F.col("lang").isNull() | (F.col("score") >= SURE)
+        found = found.withColumn("lang", F.when(sure, F.col("lang_pred")).otherwise(F.col("lang")))
+    else:
+        found = docs.where(F.col("text").rlike(r"\p{L}"))
+    return found.select(*COLUMNS, F.monotonically_increasing_id().alias(ROW))
 
 
 def first_of_groups(docs: DataFrame, groups: DataFrame, *order: str) -> DataFrame:

@@ -15,3 +15,16 @@ def test_copies_go_by_row(spark):
     for stage in (stages.distinct_texts, stages.distant_texts):
         got = stage(spark, frame(spark, rows), "").collect()
         assert sorted((str(r.doc_id), r.text) for r in got) == sorted([("3", a), ("7", b), ("None", c), ("5", "x")])
+
+
+def test_unlabelled_texts_stay(spark):
+    rows = [(1, "some words", None), (2, "12 !", None), (3, None, None), (4, "été", None)]
+    got = stages.known_language(spark, frame(spark, rows), "").collect()
+    assert sorted(r.doc_id for r in got) == [1, 4]
+
+
+def test_predicted_language_replaces_wrong_labels(spark):
+    words = {"en": "the house and water with this other people of", "de": "das haus und wasser mit diesem anderen leute der"}
+    rows = [(i, text, lang) for i in range(20) for lang, text in words.items()]
+    got = stages.known_language(spark, frame(spark, [*rows, (99, words["de"], "en"), (98, words["en"], None)]), "").collect()
+    assert {r.doc_id: r.lang for r in got if r.doc_id > 90} == {99: "de", 98: "en"}
