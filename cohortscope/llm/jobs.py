@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 
 from cohortscope.llm import (
     bpe_words,
+    centroid_clusters,
     exact_dedup,
     language_id,
     license_scan,
+    quality_model,
     repeated_passages,
     secret_scan,
     simhash_dedup,
@@ -95,3 +97,19 @@ def unrepeated_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document without the 13-word runs of earlier ones."""
     kept = repeated_passages.without_repeats(scan_table(spark, base_dir, "documents"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, with a digest of its centroid."""
+    found = centroid_clusters.cluster_vectors(scan_table(spark, base_dir, "embeddings"))
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest.alias("centroid_sha256"))
+
+
+def text_quality(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quality of every document, learned from the good ones among three quarters of the labels."""
+    docs = scan_table(spark, base_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    good = scan_table(spark, base_dir, "labels").where((F.col("quality") == 1) & ~held_out)
+    model = quality_model.fit_quality(docs.where(~held_out), good)
+    return quality_model.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", "predicted")

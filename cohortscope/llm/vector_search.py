@@ -15,8 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.llm.integer_vectors import against_all, floored, is_finite, matrix, one_per_id, products
+
 SEGMENTS = (4, 16)
-LARGEST = 1 << 26
 
 
 def segment_statistics(vectors: np.ndarray, segments: int) -> np.ndarray:
@@ -37,20 +38,19 @@ def best_products(
     """
     levels = [(segment_statistics(queries, s), segment_statistics(vectors, s)) for s in SEGMENTS]
     coarse = levels[0][0] @ levels[0][1].T
-    slack = 1 + 1e-9 * np.abs(coarse).max(initial=0)  # for rounding of the bounds
+    longest = np.linalg.norm(vectors.astype(np.float64), axis=1).max(initial=0)
     for row, query in enumerate(queries):
-        others = np.flatnonzero(ids != query_ids[row])
-        bound = coarse[row, others]
-        first = others[np.argpartition(-bound, k - 1)[:k]] if len(others) > k else others
-        worst = (vectors[first] @ query).min(initial=np.iinfo(np.int64).max) if len(others) > k else None
-        left = others
-        if worst is not None:
-            left = others[bound + slack >= worst]
+        left = np.flatnonzero(ids != query_ids[row])
+        if len(left) > k:
+            bound = coarse[row, left]
+            slack = 1 + 1e-9 * longest * np.linalg.norm(query.astype(np.float64))  # for rounding of the bounds
+            worst = products(vectors[left[np.argpartition(-bound, k - 1)[:k]]], query).min()
+            left = left[bound + slack >= worst]
             for mine, theirs in levels[1:]:
                 left = left[theirs[left] @ mine[row] + slack >= worst]
-        products = vectors[left] @ query
-        for at in np.lexsort((ids[left], -products))[:k]:
-            yield int(query_ids[row]), int(ids[left[at]]), int(products[at])
+        found = products(vectors[left], query)
+        for at in np.lexsort((ids[left], -found))[:k]:
+            yield int(query_ids[row]), int(ids[left[at]]), int(found[at])
 
 
 def nearest_vectors(
@@ -58,60 +58,39 @@ def nearest_vectors(
 ) -> DataFrame:
     """The ``k`` best vectors of every query: ``query_id, rank, vec_id, score``.
 
-    ``table`` has ``vec_id`` and ``embedding``; ``is_query`` picks the queries among its rows.
-    Components become ``floor(scale * x)``, and the score is their integer inner product
+    ``table`` has ``vec_id`` and ``embedding``; ``is_query`` is a condition on ``vec_id``.
+    Components become ``floor(scale * x)``, and the score is their exact integer inner product
     with every row of another id and the same number of components. Ties go to the smaller
-    id; a query with fewer partners has fewer rows. Components beyond 2**26 after scaling
-    count as that. Null vectors, and those with a null or non-finite component, take no
-    part, nor do rows without an id; empty vectors score 0.
+    id; a query with fewer partners has fewer rows. A component or a score that does not fit a
+    long is an error. Null vectors, and those with a null or non-finite component, take no
+    part, nor do rows without an id; empty vectors score 0. Of rows of one length that share an
+    id, the one with the least vector counts.
 
     Queries and vectors are cut into blocks of about ``block_rows`` rows, and each pair of
     blocks is one task's work. A block of a query's partners passes on ``k`` rows at most.
     """
-    floored = F.transform(
-        "embedding",
-        lambda x: F.greatest(
-            F.lit(-LARGEST), F.least(F.lit(LARGEST), F.floor(F.greatest(F.lit(-1e15), F.least(F.lit(1e15), x.cast("double") * scale))))
-        ).cast("long"),
-    )
-    odd = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    usable = table.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & ~odd).select(
-        F.col("vec_id").cast("long").alias("vec_id"), floored.alias("vector"), is_query.alias("is_query")
+    usable = table.where(F.col("vec_id").isNotNull() & is_finite(F.col("embedding"))).select(
+        F.col("vec_id").cast("long").alias("vec_id"),
+        F.size("embedding").alias("size"),
+        floored(F.col("embedding"), scale).alias("vector"),
     )
-    counts = table.agg(F.count("*"), F.count(F.when(is_query, 1))).first()
-    blocks, query_blocks = (max(1, -(-rows // block_rows)) for rows in counts)
-
-    def dealt(frame: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-        return frame.select(
-            "vec_id",
-            "vector",
-            F.size("vector").alias("size"),
-            F.pmod(F.xxhash64("vec_id"), F.lit(own_blocks)).alias(own),
-            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(other_blocks - 1).cast("long"))).alias(other),
-        )
-
-    key = ["size", "query_block", "vector_block"]
-    queries = dealt(usable.where("is_query"), "query_block", query_blocks, "vector_block", blocks)
-    vectors = dealt(usable, "vector_block", blocks, "query_block", query_blocks)
+    counts = table.agg(F.count(F.when(is_query, 1)), F.count("*")).first()
 
     def searched(own: pa.Table, all_rows: pa.Table) -> pa.Table:
-        def matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-            ids = rows.column("vec_id").to_numpy()
-            values = rows.column("vector").combine_chunks()
-            values = values.combine_chunks() if isinstance(values, pa.ChunkedArray) else values
-            return values.flatten().to_numpy().reshape(len(ids), -1 if len(values.flatten()) else 0), ids
-
         found = []
         if own.num_rows and all_rows.num_rows:
-            (mine, mine_ids), (theirs, ids) = matrix(own), matrix(all_rows)
+            (mine, mine_ids), (theirs, ids) = (
+                (vectors[places], rows.column("vec_id").to_numpy()[places])
+                for rows, vectors in ((own, matrix(own, "vector")), (all_rows, matrix(all_rows, "vector")))
+                for places in [one_per_id(rows, vectors)]
+            )
             for at in range(0, len(mine), 256):
                 found += best_products(mine[at : at + 256], mine_ids[at : at + 256], theirs, ids, k)
         columns = zip(*found) if found else ([], [], [])
         return pa.table(dict(zip(("query_id", "vec_id", "score"), (pa.array(c, pa.int64()) for c in columns))))
 
-    pairs = queries.groupBy(*key).cogroup(vectors.groupBy(*key)).applyInArrow(
-        searched, "query_id bigint, vec_id bigint, score bigint"
-    )
+    schema = "query_id bigint, vec_id bigint, score bigint"
+    pairs = against_all(usable.where(is_query), usable, searched, schema, counts, block_rows)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = pairs.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
     return ranked.select("query_id", F.col("rank").cast("int").alias("rank"), "vec_id", "score")

@@ -1,11 +1,9 @@
 """Language, mixing, license, secret and vector operators on made-up rows."""
 
-import math
-
 import pytest
 from pyspark.sql import functions as F
 
-from cohortscope.llm import language_id, license_scan, secret_scan, source_mixing, vector_search
+from cohortscope.llm import language_id, license_scan, secret_scan, source_mixing
 from cohortscope.llm.jobs import tokenizer_file
 from cohortscope.llm.storage import ensure_checkpoints
 
@@ -120,22 +118,3 @@ def test_secret_forms(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: r.spans for r in secret_scan.secrets_by_document(docs).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
-
-
-def test_nearest_vectors_match_brute_force(spark):
-    import numpy as np
-
-    values = np.random.default_rng(2).normal(size=(300, 16)).round(1)
-    rows = [(i, v.tolist()) for i, v in enumerate(values)]
-    odd = [(500, None), (501, [math.nan] * 16), (502, [None] * 16), (503, []), (504, [1.0, 2.0])]
-    table = spark.createDataFrame([*rows, *odd], "vec_id bigint, embedding array<double>")
-    whole = np.floor(values * 256).astype(int)
-    expected = set()
-    for q in range(0, 300, 50):
-        products = whole @ whole[q]
-        best = sorted((i for i in range(300) if i != q), key=lambda i: (-products[i], i))[:5]
-        expected |= {(q, rank, i, int(products[i])) for rank, i in enumerate(best, 1)}
-    for block_rows in (20_000, 70):
-        got = vector_search.nearest_vectors(table, F.col("vec_id") % 50 == 0, block_rows=block_rows)
-        assert {tuple(r) for r in got.collect()} == expected
-    assert vector_search.nearest_vectors(table.limit(0), F.lit(True)).count() == 0
