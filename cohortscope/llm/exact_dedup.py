@@ -17,12 +17,17 @@ def without_white_space(text: Column) -> Column:
 
 
 def exact_duplicates(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", salts: int = 16
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    salts: int = 16,
+    prefer: tuple[str, ...] = (),
 ) -> DataFrame:
     """Say for every document which equal document stays.
 
     Returns ``doc_id, keep_id, group_size, kept, text_sha256``, one row per input row. Of
-    equal texts the longest original stays, ties going to the smallest id.
+    equal texts the longest original stays, ties going to the least values of the whole-number
+    columns ``prefer``, null last, and then to the smallest id.
 
     Copies are merged in three steps, and each groups by the whole content beside its
     digest: within the input partition (Spark's partial aggregate), within one of ``salts``
@@ -38,12 +43,13 @@ def exact_duplicates(
     rows = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(F.length(text_column), F.lit(0)).alias("n_chars"),
+        F.array(*(F.bitwise_not(F.col(c).cast("long")) for c in prefer)).cast("array<long>").alias("preference"),
         content.alias("content"),
         F.sha2(content, 256).alias("text_sha256"),
         F.xxhash64(content).alias("second_hash"),
     )
     # The largest (length, ~id) belongs to the longest text with the smallest id.
-    ranked = F.struct("n_chars", F.bitwise_not("doc_id").alias("id_rank"))
+    ranked = F.struct("n_chars", "preference", F.bitwise_not("doc_id").alias("id_rank"))
     salted = (
         rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(salts)))
         .groupBy("text_sha256", "salt", "second_hash", "content")

@@ -161,13 +161,14 @@ def mix_documents(
     shares: Mapping[str, Mapping[str, float]] | None = None,
     seed: int = 17,
     carry: tuple[str, ...] = (),
+    draw_by: str = "doc_id",
 ) -> DataFrame:
     """Decide for every document whether it enters a sample with the target mix.
 
     Returns ``doc_id, source, lang, topic, n_tokens, probability, sampled`` and the columns
-    named in ``carry``, one row per input row. The decision compares a hash of the id with
-    the cell's probability, so a rerun, or a task run again, decides alike; rows with one id
-    in one cell are taken together.
+    named in ``carry``, one row per input row. The decision compares a hash of ``draw_by`` (the
+    id, or another of the returned columns) with the cell's probability, so a rerun, or a task
+    run again, decides alike; rows of one cell with the same value are taken together.
 
     A value with fewer tokens than its target is taken whole, the others share what it lacks,
     and the log names it.
@@ -189,7 +190,7 @@ def mix_documents(
     if cells.count() <= MOST_BROADCAST_CELLS:
         cells = F.broadcast(cells)
     same_cell = [rows[d].eqNullSafe(cells[f"cell_{d}"]) for d in DIMENSIONS]
-    draw = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    draw = F.shiftrightunsigned(F.xxhash64(draw_by, F.lit(seed)), 11) / F.lit(float(1 << 53))
     probability = F.when(F.col("n_tokens") == 0, 1.0).otherwise(F.col("probability"))
     return (
         rows.join(cells, same_cell, "left")

@@ -4,9 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MADE: ContextVar[list[str] | None] = ContextVar("made", default=None)
+
 
 def shared_folder(spark: SparkSession, name: str) -> str:
     """Path of a new folder for ``name`` below the session's checkpoint folder.
@@ -14,7 +19,32 @@ def shared_folder(spark: SparkSession, name: str) -> str:
     A local session without a checkpoint folder gets one in the temporary directory; on a
     cluster the setting ``spark.checkpoint.dir`` is required.
     """
-    return f"{ensure_checkpoints(spark)}/{name}-{uuid.uuid4().hex}"
+    path = f"{ensure_checkpoints(spark)}/{name}-{uuid.uuid4().hex}"
+    if (made := _MADE.get()) is not None:
+        made.append(path)
+    return path
+
+
+@contextmanager
+def passing_folders(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end all folders that :func:`shared_folder` names meanwhile.
+
+    For steps whose result is written elsewhere before the end.
+    """
+    token = _MADE.set([])
+    try:
+        yield
+    finally:
+        made = _MADE.get()
+        _MADE.reset(token)
+        for path in made:
+            remove(spark, path)
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Remove a folder that :func:`shared_folder` has named."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 def ensure_checkpoints(spark: SparkSession) -> str:
