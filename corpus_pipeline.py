@@ -16,17 +16,18 @@ from cohortscope.llm.jobs import tokenizer_file
 from cohortscope.llm.language_id import UNKNOWN, fit_languages, predict_languages
 from cohortscope.llm.simhash_dedup import near_duplicates
 from cohortscope.llm.source_mixing import mix_documents
-from cohortscope.llm.storage import ensure_checkpoints, stored
+from cohortscope.llm.storage import ensure_checkpoints, passing_folders, remove, shared_folder, stored
 
 COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
-ROW = "row_number"
+#: Column that the first stages add; a long of this name is taken for the number of each row.
+ROW = "pipeline_row"
 #: Probability from which a predicted language overrules the document's label.
 SURE = 0.9
 
 
 def keyed(docs: DataFrame) -> DataFrame:
     """Documents with a stored number for each row, since ids can be missing or repeated."""
-    if ROW in docs.columns:
+    if dict(docs.dtypes).get(ROW) == "bigint":
         return docs.select(*COLUMNS, ROW)
     return stored(docs.select(*COLUMNS, F.monotonically_increasing_id().alias(ROW)), "numbered")
 
@@ -48,38 +49,33 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     return found.select(*COLUMNS, F.monotonically_increasing_id().alias(ROW))
 
 
-def first_of_groups(docs: DataFrame, groups: DataFrame, *order: str) -> DataFrame:
-    """Keep one row of each group: the least by ``order``, then by id, then by row number.
-
-    ``groups`` has the ``group`` of each row that may go. Rows without an id come last.
-    """
-    ids = docs.select(ROW, "doc_id", F.coalesce(-F.length("text"), F.lit(0)).alias("shortness"))
-    rank = F.struct(*order, F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
-    first = groups.join(ids, ROW).groupBy("group").agg(F.min(rank).alias("first")).select(f"first.{ROW}")
-    dropped = groups.select(ROW).join(first, ROW, "left_anti")
-    return docs.join(dropped, ROW, "left_anti").select(*COLUMNS, ROW)
-
-
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of equal texts, the longest with the smallest id."""
     docs = keyed(docs)
-    found = exact_duplicates(docs, id_column=ROW).where("group_size > 1")
-    groups = found.select(F.col("doc_id").alias(ROW), F.col("keep_id").alias("group"))
-    return first_of_groups(docs, groups, "shortness")
+    dropped = exact_duplicates(docs, id_column=ROW, prefer=("doc_id",)).where("NOT kept")
+    return docs.join(dropped.select(F.col("doc_id").alias(ROW)), ROW, "left_anti").select(*COLUMNS, ROW)
 
 
 def distant_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
+    """Keep the document with the smallest id of each group of near copies.
+
+    Of rows with that id, or without any, the first stays.
+    """
     docs = keyed(docs)
     found = near_duplicates(docs.select(F.col(ROW).alias("doc_id"), "text"))
-    groups = found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
-    return first_of_groups(docs, groups)
+    members = found.select(F.col("doc_id").alias(ROW), F.col("component_id").alias("group"))
+    members = stored(members.join(docs.select(ROW, "doc_id"), ROW), "near-copies")
+    rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", ROW)
+    first = members.groupBy("group").agg(F.min(rank).alias("first")).select(f"first.{ROW}")
+    dropped = members.select(ROW).join(first, ROW, "left_anti")
+    return docs.join(dropped, ROW, "left_anti").select(*COLUMNS, ROW)
 
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample documents so that sources, languages and topics meet their token shares."""
     ensure_checkpoints(spark)
-    return mix_documents(docs, carry=("text", "n_chars")).where("sampled").select(*COLUMNS)
+    mixed = mix_documents(keyed(docs), carry=("text", "n_chars", ROW), draw_by=ROW)
+    return mixed.where("sampled").select(*COLUMNS)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -97,8 +93,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``; each result is written before the next stage reads it."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
+    """Apply all stages to ``documents``; each result is written before the next stage reads it.
+
+    What a stage stored on its way, and the result before it, are removed once it is written.
+    """
+    docs, before = spark.read.parquet(f"{sf_dir}/documents.parquet"), None
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        path = shared_folder(spark, name.replace(" ", "-"))
+        with passing_folders(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        if before:
+            remove(spark, before)
+        docs, before = spark.read.parquet(path), path
     return STAGES[-1][1](spark, docs, sf_dir)
