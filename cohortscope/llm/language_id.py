@@ -155,7 +155,7 @@ def fit_languages(
     return LanguageModel(languages, tuple(pieces), chances)
 
 
-def predict_languages(docs: DataFrame, model: LanguageModel, most_words: int = 600_000) -> DataFrame:
+def predict_languages(docs: DataFrame, model: LanguageModel, most_words: int = 300_000) -> DataFrame:
     """Predict the language of every text: adds ``lang_pred`` and ``score`` to ``docs``.
 
     ``score`` is the probability of the predicted language among the known ones. A text
@@ -170,7 +170,7 @@ def predict_languages(docs: DataFrame, model: LanguageModel, most_words: int = 6
         pieces = {p: i for i, p in enumerate(model.pieces)}
         longest, chances = max(map(len, pieces), default=1), with_guards(model.chances)
         words, table = WordNumbers(), np.zeros((0, len(model.languages) + 1))
-        for rows in text_slices(batches, "text"):
+        for rows in text_slices(batches, "text", 2 << 20):
             if len(words) > most_words:
                 words, table = WordNumbers(), table[:0]
             first = len(words)

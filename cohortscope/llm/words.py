@@ -154,9 +154,11 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that the texts of a slice hold about ``most_bytes`` at most.
 
-    A longer text makes a slice of its own.
+    A longer text makes a slice of its own. Memory that earlier slices took is given back, since
+    workers outlive their tasks.
     """
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         texts = batch.column(column)
         sizes = np.asarray(pa.compute.fill_null(pa.compute.binary_length(texts), 0))
         first, held = 0, 0
