@@ -25,7 +25,7 @@ from .plans import quality as Q
 from .plans import reports as R
 from .sources.csv_io import export_csv_if_not_empty, write_csv, write_parquet
 from .sources.landing import inventory, missing_deliveries
-from .sources.tables import materialize, new_run_id, output_path, scan_table
+from .sources.tables import cut_lineage, materialize, new_run_id, output_path, scan_table
 from .streaming import students as S
 
 
@@ -139,11 +139,22 @@ def publish_csv(df: DataFrame, file_name: str, bom: bool = True, french: bool =
     return path
 
 
-def _report(df: DataFrame, file_name: str | None = None) -> DataFrame:
-    """Computes a small report once, writes its CSV file if named, returns it."""
-    df = df.persist()
-    if file_name:
-        publish_csv(df, file_name)
+def stored_rows(df: DataFrame, name: str, in_order: bool = True) -> DataFrame:
+    """Computes `df` once, into the workspace, and returns the rows read back.
+
+    Files, unlike a cache, are not reused when the same report is asked for
+    again after its raw tables have changed. in_order keeps the frame's
+    order through one file, which suits report tables."""
+    spark = df.sparkSession
+    path = output_path(spark, "reports", new_run_id(), f"{name}.parquet")
+    write_parquet(df.coalesce(1) if in_order else df, path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _report(df: DataFrame, file_name: str) -> DataFrame:
+    """Computes a small report once, writes its CSV file and returns its rows."""
+    df = stored_rows(df, file_name.removesuffix(".csv"))
+    publish_csv(df, file_name)
     return df
 
 
@@ -153,11 +164,7 @@ def comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def comparaison_genre(spark: SparkSession, base_dir: str) -> DataFrame:
     """Gender comparison by year and region, written as CSV and Parquet."""
-    df = comparison(spark, base_dir).persist()
-    run = new_run_id()
-    write_csv(df, output_path(spark, "reports", run, "comparaison_genre_etudiants_insee.csv"))
-    write_parquet(df, output_path(spark, "reports", run, "comparaison_genre_etudiants_insee.parquet"))
-    return df
+    return _report(comparison(spark, base_dir), "comparaison_genre_etudiants_insee.csv")
 
 
 def comparison_merge_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -199,7 +206,7 @@ def repartition_genre_oc(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repartition_genre_oc_all(spark: SparkSession, base_dir: str) -> DataFrame:
-    df = R.repartition_genre_oc_all(profile_mart(spark, base_dir)).persist()
+    df = stored_rows(R.repartition_genre_oc_all(profile_mart(spark, base_dir)), "repartition_genre_oc_all")
     publish_csv(df.select("gender", "nb_etudiants"), "pbi_repartition_genre_oc_all.csv")
     return df
 
@@ -303,7 +310,8 @@ def slice_report(spark: SparkSession, base_dir: str, year_from: int | None = 202
     """Filtered extract of the flagship export, written as one CSV file."""
     df = _slice(export_mart(spark, base_dir), year_from=year_from, year_to=year_to, years=years,
                 regions=regions, genders=list(genders) if genders is not None else None,
-                age_groups=age_groups).orderBy(*M.export_order()).persist()
+                age_groups=age_groups).orderBy(*M.export_order())
+    df = stored_rows(df, "slice_fct_export_unifie")
     publish_csv(df, "slice_fct_export_unifie.csv", bom=False)
     return df
 
@@ -477,14 +485,12 @@ def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
 def _report_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
     """The three analysis marts and the gender comparison, each computed once.
 
-    They are small aggregates, so they are kept in executor storage (and
-    recomputed from lineage if an executor is lost) while the report
-    blocks read them.
+    They are stored, and the report blocks read the stored rows.
     """
-    etu = profile_mart(spark, base_dir).persist()
-    insee = census_mart(spark, base_dir).persist()
-    summary = summary_mart(spark, base_dir).persist()
-    comp = R.comparaison_genre(etu, insee).persist()
+    etu = stored_rows(profile_mart(spark, base_dir), "fct_profil_sociodem", in_order=False)
+    insee = stored_rows(census_mart(spark, base_dir), "fct_insee_par_region_age", in_order=False)
+    summary = stored_rows(summary_mart(spark, base_dir), "fct_summary_analysis", in_order=False)
+    comp = stored_rows(R.comparaison_genre(etu, insee), "comparaison_genre")
     return {"etu": etu, "insee": insee, "summary": summary, "comparison": comp}
 
 
@@ -499,7 +505,7 @@ def _indicators(t: dict[str, DataFrame]) -> DataFrame:
 def final_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
     """Eight indicators in one long table, written as a plain CSV and a
     French-locale CSV (';', decimal comma, BOM)."""
-    df = _indicators(_report_inputs(spark, base_dir)).persist()
+    df = stored_rows(_indicators(_report_inputs(spark, base_dir)), "indicateurs_reproductibles_final")
     publish_csv(df, "indicateurs_reproductibles_final.csv", bom=False)
     publish_csv(df, "indicateurs_reproductibles_final_pbi.csv", french=True)
     return df
@@ -507,7 +513,8 @@ def final_indicators(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def pbi_dashboard_unifie(spark: SparkSession, base_dir: str) -> DataFrame:
     """Dashboard table of twelve visual blocks, written as a French-locale CSV."""
-    df = R.pbi_dashboard_unifie(profile_mart(spark, base_dir), census_mart(spark, base_dir)).persist()
+    df = R.pbi_dashboard_unifie(profile_mart(spark, base_dir), census_mart(spark, base_dir))
+    df = stored_rows(df, "pbi_dashboard_unifie")
     publish_csv(df, "pbi_dashboard_unifie.csv", french=True)
     return df
 
@@ -604,7 +611,7 @@ def raking_weights(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _imputation(spark: SparkSession, base_dir: str):
-    staged = staged_students(spark, base_dir).persist()
+    staged = cut_lineage(staged_students(spark, base_dir), "stg_etudiants_snapshot")
     model = A.fit_gender_imputation(staged)
     spark.createDataFrame([(model.heldout_logloss, model.baseline_logloss, model.reg_param)],
                           "heldout_logloss double, baseline_logloss double, reg_param double"

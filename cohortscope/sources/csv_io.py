@@ -1,13 +1,11 @@
-"""CSV and Parquet sinks for report tables.
-
-Spark writes a folder per output; each report folder here holds a single
-part file (the report tables are small and bounded), named after the
-report, for example `pbi_region_repr.csv/part-00000-*.csv`.
-"""
+"""CSV and Parquet sinks for report tables, and readers of CSV files on storage."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, DoubleType, FloatType
 
@@ -42,29 +40,63 @@ def text_frame(df: DataFrame, decimal_comma: bool = False) -> DataFrame:
     return df.select(*cols)
 
 
+def storage(spark: SparkSession, path: str):
+    """The Hadoop file system that holds `path`, and `path` as its own path type."""
+    there = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return there.getFileSystem(spark._jsc.hadoopConfiguration()), there
+
+
+def commit_single_file(spark: SparkSession, parts: str, path: str) -> None:
+    """Renames the only part file in the folder `parts` to `path`.
+
+    A rename is one step on HDFS and local disks, so `path` appears whole or not at all.
+    """
+    files, folder = storage(spark, parts)
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = [f.getPath() for f in files.listStatus(folder) if f.getPath().getName().startswith("part-")]
+    if len(found) != 1:
+        raise ValueError(f"expected one part file, found {len(found)}")
+    files.mkdirs(target.getParent())
+    if files.exists(target) or not files.rename(found[0], target):
+        raise FileExistsError(path)
+
+
 def write_csv(df: DataFrame, path: str, sep: str = ",", bom: bool = False,
               decimal_comma: bool = False, limit: int | None = None,
-              single_file: bool = True) -> None:
+              single_file: bool = True, encoding: str = "UTF-8") -> None:
     """Writes a CSV with a header line, NULL as an empty field, text untrimmed,
     RFC 4180 quoting (a quote inside a field is doubled) and numbers in
     plain notation. A BOM, if asked, is written before the first header name.
 
-    single_file keeps the frame's order in one part file: the sort still
-    runs in parallel and the sorted partitions are concatenated in order.
+    By default `path` becomes one file in the frame's order. It is written
+    beside its place first and then renamed, so a stop midway leaves no
+    file under `path`. One task writes it, which suits report tables; with
+    single_file=False `path` is a folder that many tasks fill.
     """
     out = text_frame(df, decimal_comma=decimal_comma)
     if limit is not None:
         out = out.limit(limit)
     if bom:
         out = out.withColumnRenamed(out.columns[0], BOM + out.columns[0])
+    folder, _, name = path.rpartition("/")
+    parts = f"{folder}/_{name}-{uuid.uuid4().hex}" if single_file else path
     if single_file:
+        files, target = storage(df.sparkSession, path)
+        if files.exists(target):
+            raise FileExistsError(path)
         out = out.coalesce(1)
-    (out.write.mode("errorifexists")
-     .option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
-     .option("nullValue", "").option("emptyValue", '""')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("encoding", "UTF-8")
-     .csv(path))
+    try:
+        (out.write.mode("errorifexists")
+         .option("header", True).option("sep", sep).option("quote", '"').option("escape", '"')
+         .option("nullValue", "").option("emptyValue", '""')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .option("encoding", encoding)
+         .csv(parts))
+        if single_file:
+            commit_single_file(df.sparkSession, parts, path)
+    finally:
+        if single_file:  # the folder of part files is this call's own
+            files.delete(df.sparkSession._jvm.org.apache.hadoop.fs.Path(parts), True)
 
 
 def export_csv_if_not_empty(df: DataFrame, path: str, sep: str = ",", bom: bool = True,
@@ -146,26 +178,40 @@ def load_csv_strict(spark, path: str, schema, target: str) -> DataFrame:
     return materialize(df, target)
 
 
-def read_csv_with_fallback(spark, path: str, sep: str = ",", schema=None):
-    """Reads CSV files as UTF-8, or as Latin-1 when UTF-8 decoding meets bytes
-    it cannot decode; returns (frame, encoding used).
+def file_encoding(spark, path: str) -> str:
+    """'UTF-8' if every line of the file is valid UTF-8, else 'ISO-8859-1'.
+
+    The text source hands the bytes of a line on as they are, so many tasks
+    can check one file, and a replacement character that the file itself
+    holds is no reason to doubt it.
+    """
+    lines = spark.read.text(path)
+    valid = lines.agg(F.bool_and(F.is_valid_utf8("value"))).first()[0]
+    return "ISO-8859-1" if valid is False else "UTF-8"
+
+
+def read_csv_with_fallback(spark, path: str, sep: str = ",", schema=None, **options):
+    """Reads a CSV file as UTF-8, or as Latin-1 if its bytes are not valid
+    UTF-8; returns (frame, encoding used). `options` go to Spark's CSV reader."""
+    encoding = file_encoding(spark, path)
+    reader = spark.read.options(header=True, sep=sep, encoding=encoding, **options)
+    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
+    return reader.csv(path), encoding
+
+
+def csv_files(spark, folder: str) -> dict[str, str]:
+    """Paths of the `*.csv` files in a folder by name, without the suffix; none if it is missing.
 
-    Spark's decoder replaces undecodable bytes with U+FFFD instead of failing,
-    so the test is whether any value of the UTF-8 read holds that character.
+    Only the listing is read, not the files.
     """
-    def read(encoding):
-        r = spark.read.option("header", True).option("sep", sep).option("encoding", encoding)
-        r = r.schema(schema) if schema is not None else r.option("inferSchema", True)
-        return r.csv(path)
-    utf8 = read("UTF-8")
-    bad = None
-    for f in utf8.schema.fields:
-        e = F.coalesce(F.col(f"`{f.name}`").cast("string").contains("�"), F.lit(False))
-        bad = e if bad is None else bad | e
-    header_bad = any("�" in c for c in utf8.columns)
-    if header_bad or (bad is not None and not utf8.where(bad).isEmpty()):
-        return read("ISO-8859-1"), "ISO-8859-1"
-    return utf8, "UTF-8"
+    try:
+        listing = spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(folder)
+        paths = [row.path for row in listing.select("path").collect()]
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        paths = []
+    return {path.rsplit("/", 1)[-1][:-len(".csv")]: path for path in sorted(paths)}
 
 
 def load_datasets(spark, dirs, required, optional=(), schemas=None):
@@ -174,25 +220,17 @@ def load_datasets(spark, dirs, required, optional=(), schemas=None):
     Returns (frames by name, missing names). A missing optional file yields
     an empty frame with its schema (from `schemas`); one missing required
     file makes every frame empty, since the analysis cannot run without it.
-    Files are listed with the `binaryFile` source, reading paths only.
     """
     from pyspark.sql.types import StructType
     schemas = schemas or {}
     found = {}
-    for d in dirs:
-        try:
-            listing = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv")
-                       .load(d).select("path"))
-        except Exception:
-            continue
-        for row in listing.collect():
-            name = row.path.rsplit("/", 1)[-1][:-4]
-            found.setdefault(name, row.path)
-    missing = [n for n in (*required, *optional) if n not in found]
+    for folder in reversed(dirs):
+        found |= csv_files(spark, folder)
+    names = (*required, *optional)
+    missing = [n for n in names if n not in found]
     frames = {}
-    required_missing = any(n in missing for n in required)
-    for n in (*required, *optional):
-        if n in found and not required_missing:
+    for n in names:
+        if n in found and not set(missing) & set(required):
             frames[n] = read_csv_with_fallback(spark, found[n], schema=schemas.get(n))[0]
         else:
             frames[n] = spark.createDataFrame([], schemas.get(n, StructType([])))

@@ -48,6 +48,9 @@ def test_encoding_fallback(spark, tmp_path):
     assert enc == "ISO-8859-1" and {r.region for r in df.collect()} == {"Île-de-France", "Réunion"}
     df, enc = read_csv_with_fallback(spark, utf8)
     assert enc == "UTF-8" and df.where(F.col("n") == 4).first().region == "Réunion"
+    replaced = write(tmp_path / "r" / "a.csv", "region,n\nR\ufffdunion é,4\n".encode())
+    df, enc = read_csv_with_fallback(spark, replaced)
+    assert enc == "UTF-8" and df.first().region == "R\ufffdunion é"
 
 
 def test_dataset_discovery(spark, tmp_path):
