@@ -18,13 +18,16 @@ from .operators import enrich_geography
 from .operators import slice_report as _slice
 from . import domains as D
 from .plans import analytics as A
+from .plans import learners as W
 from .plans import loads as L
 from .plans import models as M
 from .plans import pipeline as P
 from .plans import quality as Q
 from .plans import reports as R
+from .plans.census import repair_census as _repaired
 from .sources.csv_io import export_csv_if_not_empty, write_csv, write_parquet
 from .sources.landing import inventory, missing_deliveries
+from .sources.releases import publish_release, release_manifests, row_changes
 from .sources.tables import cut_lineage, materialize, new_run_id, output_path, scan_table
 from .streaming import students as S
 
@@ -454,12 +457,12 @@ def merge_new_exports_into_staging(spark: SparkSession, base_dir: str) -> DataFr
                                 state_root(spark, base_dir) + "/stg_etudiants_merged")
 
 
-def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Delivery day: load geography and census, ingest exports, rebuild and
-    test every model, then export the flagship CSV. Returns the flagship rows.
+def rebuilt_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Loads geography and census, ingests exports, rebuilds and tests every
+    model; returns the flagship rows in their published order.
 
     Raises LoadError if the census delivery fails its strict load (nothing
-    is rebuilt) or if a test fails (later layers and the export are skipped).
+    is rebuilt) or if a test fails (later layers are skipped).
     """
     lines = landing(spark, base_dir)
     # The strict load comes first: if it fails, the old geography stays too.
@@ -475,11 +478,71 @@ def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     results, tables, ok = P.build_and_test_layers(students, census.rows)
     if not ok:
         raise L.LoadError("data tests failed; later layers and the export were skipped")
-    export = tables["fct_export_unifie"].orderBy(*M.export_order())
+    return tables["fct_export_unifie"].orderBy(*M.export_order())
+
+
+def refresh_from_deliveries(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery day: rebuilds everything from the deliveries (see
+    rebuilt_from_deliveries), exports the flagship CSV and returns its rows."""
+    export = rebuilt_from_deliveries(spark, base_dir)
     publish_csv(export, "fct_export_unifie.csv", bom=False)
     return export
 
 
+FLAGSHIP_RELEASE = "flagship_release"
+
+
+def publish_flagship_release(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Publishes the flagship export after a delivery as the next release of
+    `flagship_release`; returns what changed, row by row.
+
+    The comparison is with the export over the raw tables before the
+    delivery, so publishing the same deliveries again reports the same.
+    That export also becomes the first release if there is none. Raises
+    LoadError, and publishes nothing, if the census or a data test fails.
+    """
+    new = rebuilt_from_deliveries(spark, base_dir)
+    old = stored_rows(export_mart(spark, base_dir), "fct_export_unifie", in_order=False)
+    if not release_manifests(spark, FLAGSHIP_RELEASE):
+        publish_release(old.orderBy(*M.export_order()), FLAGSHIP_RELEASE, "fct_export_unifie.csv")
+    publish_release(new, FLAGSHIP_RELEASE, "fct_export_unifie.csv")
+    return row_changes(old, new, ["year", "region", "age_group", "gender"],
+                       ["nb_etudiants", "population_insee", "gap_femmes_pct"])
+
+
+def review_export_delivery(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per delivered student export: malformed, dropped, known and new lines, and regions unheard of."""
+    return L.review_export_delivery(landing(spark, base_dir), raw_students(spark, base_dir))
+
+
+def repair_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The census with missing figures filled from its sums and repeated rows
+    dropped, written as the table `insee_population_repaired`."""
+    return materialize(_repaired(raw_census(spark, base_dir)), "insee_population_repaired")
+
+
+# ---------------------------------------------------------------- learners
+
+def restated_figures_by_closing_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.restated_figures_by_closing_year(raw_students(spark, base_dir))
+
+
+def recover_gender_from_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.recover_gender_from_history(raw_students(spark, base_dir))
+
+
+def learner_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.learner_cohort_retention(kept_students(spark, base_dir))
+
+
+def penetration_by_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return W.penetration_by_profile(kept_students(spark, base_dir), cells(spark, base_dir))
+
+
+def representation_significance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return R.representation_significance(representation_index(spark, base_dir))
+
+
 # --------------------------------------------------- indicator tables, bundle
 
 def _report_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:

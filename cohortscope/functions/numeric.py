@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -100,3 +102,28 @@ def format_metric(c: Column | str, kind: str) -> Column:
         signed = F.when(v >= 0, F.concat(F.lit("+"), text)).otherwise(text)
         return F.concat(signed, F.lit(" pts"))
     raise ValueError(f"unknown metric kind {kind!r}")
+
+
+def chi_square_tail(value: Column | str, dof: Column | str, terms: int = 400) -> Column:
+    """Probability that a chi-square variable with `dof` degrees of freedom is at least `value`.
+
+    One minus the lower incomplete gamma function, by its series of positive
+    terms, so the error stays near a double's precision. The series covers
+    values up to about 500; beyond that the tail is 0 for up to 100 degrees.
+    """
+    x, half = col(value) / 2, col(dof) / 2
+    # log Γ(half + 1), down to Γ(1) = 1 or Γ(1/2) = √π.
+    steps = F.sequence(F.lit(1), F.ceil(half).cast("int"))
+    whole = F.pmod(col(dof), F.lit(2)) == 0
+    log_gamma = F.aggregate(steps, F.when(whole, 0.0).otherwise(math.log(math.pi) / 2),
+                            lambda total, i: total + F.log(half - i + 1))
+    first = F.exp(half * F.log(x) - x - log_gamma)
+    start = F.struct(first.alias("term"), first.alias("total"))
+
+    def add(state: Column, n: Column) -> Column:
+        term = state["term"] * x / (half + n)
+        return F.struct(term.alias("term"), (state["total"] + term).alias("total"))
+
+    below = F.aggregate(F.sequence(F.lit(1), F.lit(terms)), start, add, lambda state: state["total"])
+    return (F.when(x <= 0, F.lit(1.0)).when(x > 250, F.lit(0.0))
+            .otherwise(F.greatest(F.lit(0.0), F.lit(1.0) - below)))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.landing import INTEGER_TEXT, UTF8, parsed_lines, typed_fields
-from ..sources.tables import bounded_broadcast, materialize, new_run_id
+from ..sources.tables import bounded_broadcast, cut_lineage, materialize, new_run_id
 from . import models as M
 
 GEO_FILE = "depot/geo_ref_department_region.csv"
@@ -190,3 +190,44 @@ def merge_into_staging(existing_staged: DataFrame, new_raw: DataFrame, root: str
     new_staged = M.stg_etudiants(new_raw.select(*M.STUDENT_COLUMNS))
     both = existing_staged.select(*M.STUDENT_COLUMNS).union(new_staged.select(*M.STUDENT_COLUMNS))
     return append_new_keys(both.distinct(), root, M.STUDENT_COLUMNS).select(*M.STUDENT_COLUMNS)
+
+
+def review_export_delivery(lines: DataFrame, raw_students: DataFrame) -> DataFrame:
+    """What merging the delivered student exports would do, per file; nothing is merged.
+
+    Every line after the header is malformed, dropped by staging, already
+    known or new. The delivery is parsed once and stored. Its distinct
+    values are then looked for among the staged rows: while they are few
+    they are broadcast, so the student table is read but not shuffled.
+    """
+    files = lines.where(F.col("file_name").startswith(EXPORTS_PREFIX))
+    accepted, _ = parse_student_exports(lines)
+    parsed = M.harmonize_students(accepted).withColumn("reason", M.student_reject_reason())
+    value = [f"h_{c}" for c in M.STUDENT_COLUMNS]
+    parsed = cut_lineage(parsed.select("file_name", *value, "reason"), "reviewed_export_lines")
+    kept = parsed.where(F.col("reason").isNull())
+
+    staged = M.kept_student_rows(raw_students).select(*(F.col(c).alias(f"h_{c}") for c in M.STUDENT_COLUMNS))
+    known = staged.join(bounded_broadcast(kept.select(*value).distinct()), value, "left_semi").distinct()
+    marked = kept.join(known.withColumn("known", F.lit(True)), value, "left")
+    new = F.col("known").isNull()
+    per_file = marked.groupBy("file_name").agg(
+        F.count_if(~new).alias("n_known"), F.count_if(new).alias("n_new"),
+        F.count_distinct(F.when(new, F.struct(*value))).alias("n_new_values"))
+
+    regions = kept.select("file_name", "h_region").distinct()
+    heard_of = staged.join(bounded_broadcast(regions.select("h_region").distinct()), "h_region", "left_semi")
+    unheard = regions.join(heard_of.select("h_region").distinct(), "h_region", "left_anti")
+    unheard = unheard.groupBy("file_name").agg(F.array_sort(F.collect_set("h_region")).alias("new_regions"))
+
+    sizes = files.groupBy("file_name").agg(F.count_if(F.col("line_no") > 1).alias("n_lines"))
+    read = parsed.groupBy("file_name").agg(F.count("*").alias("n_read"), F.count("reason").alias("n_dropped"))
+    review = sizes.join(read, "file_name", "left").join(per_file, "file_name", "left").join(unheard, "file_name", "left")
+
+    def number(name: str):
+        return F.coalesce(name, F.lit(0)).cast("bigint")
+
+    return review.select(
+        "file_name", "n_lines", (F.col("n_lines") - number("n_read")).alias("n_malformed"),
+        *(number(c).alias(c) for c in ("n_dropped", "n_known", "n_new", "n_new_values")),
+        F.coalesce("new_regions", F.array().cast("array<string>")).alias("new_regions"))

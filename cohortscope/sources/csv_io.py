@@ -194,9 +194,9 @@ def read_csv_with_fallback(spark, path: str, sep: str = ",", schema=None, **opti
     """Reads a CSV file as UTF-8, or as Latin-1 if its bytes are not valid
     UTF-8; returns (frame, encoding used). `options` go to Spark's CSV reader."""
     encoding = file_encoding(spark, path)
-    reader = spark.read.options(header=True, sep=sep, encoding=encoding, **options)
-    reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
-    return reader.csv(path), encoding
+    options = {"header": True, "inferSchema": schema is None} | options
+    reader = spark.read.options(sep=sep, encoding=encoding, **options)
+    return (reader.schema(schema) if schema is not None else reader).csv(path), encoding
 
 
 def csv_files(spark, folder: str) -> dict[str, str]:

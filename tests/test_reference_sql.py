@@ -5,6 +5,7 @@ import os
 import pytest
 
 from cohortscope import catalog as C
+from cohortscope.plans import learners_sql as WS
 from cohortscope.plans import models_sql as MS
 from cohortscope.plans import reports_sql as RS
 
@@ -68,6 +69,10 @@ CASES = {
     "check_rows": RS.CHECK_ROWS_SQL,
     "enrolment_forecast": RS.ENROLMENT_FORECAST_SQL,
     "final_indicators": RS.FINAL_INDICATORS_SQL,
+    "restated_figures_by_closing_year": WS.RESTATED_FIGURES_SQL,
+    "recover_gender_from_history": WS.RECOVERED_GENDERS_SQL,
+    "learner_cohort_retention": WS.COHORT_RETENTION_SQL,
+    "penetration_by_profile": WS.PENETRATION_BY_PROFILE_SQL,
 }
 
 
