@@ -1,9 +1,13 @@
 """Scan of documents for license notices: set phrases, and a set-similarity join.
 
-The join finds every paragraph that holds at least ``threshold`` of the distinct words of a
-notice. Words are ordered from rare to common over all documents. A paragraph that reaches
-the threshold must share one of the notice's first ``size - needed + 1`` words, so only
-paragraphs with such a word are compared; length and position rule out most of those.
+The join finds every block of text that holds at least ``threshold`` of the distinct words of a
+notice. Words are ordered from rare to common over all documents. A block that reaches the
+threshold must share one of the notice's first ``size - needed + 1`` words, so only blocks with
+such a word are compared; length and position rule out most of those.
+
+A paragraph has one block of half as many words again as the notice from its start, the next a
+quarter of that further, and so on. Words that lie far apart are thus never taken together, and a
+notice with up to an eighth of added words always lies in one block.
 """
 
 from __future__ import annotations
@@ -70,6 +74,17 @@ def notice_words(docs: DataFrame, notices: Mapping[str, str]) -> dict[bytes, int
     return {w: totals.get(w, 0) for w in wanted}
 
 
+def block_size(notice: str) -> int:
+    """Words of a text block that is compared with a notice."""
+    return -(-3 * len(words_of(notice)) // 2)
+
+
+def block_starts(places: Iterable[int], size: int) -> set[int]:
+    """Starts of all blocks of ``size`` words that hold one of the ``places``."""
+    step = max(size // 4, 1)
+    return {at * step for p in places for at in range(max(-(-(p - size + 1) // step), 0), p // step + 1)}
+
+
 def license_mentions(
     docs: DataFrame,
     phrases: Mapping[str, str] = PHRASES,
@@ -83,21 +98,35 @@ def license_mentions(
     ``first_word`` and ``last_word`` are the least and greatest place where one starts, from
     0, and null without any. ``labels`` adds those of the notices found by similarity.
     ``score`` is 1 beside a phrase, else the greatest share of a notice's words in one
-    paragraph that reached ``threshold``, else 0. A null text is empty. Rows with the same
-    id share the notices found in either; other columns are ignored.
+    block that reached ``threshold``, else 0. A null text is empty. Every row is judged by
+    itself, whatever its id; other columns are ignored.
     """
     frequency = notice_words(docs, notices)
     rank = {w: i for i, w in enumerate(sorted(frequency, key=lambda w: (frequency[w], w)))}
-    templates, prefixes = [], []
+    lookup_rows, searched = [], []
     for number, (notice, label) in enumerate(notices.items()):
         ordered = sorted({rank[w] for w in words_of(notice)})
         needed = int(np.ceil(threshold * len(ordered) - 1e-9))
-        templates.append((number, label, ordered, needed))
-        prefixes += [(word, number, at) for at, word in enumerate(ordered[: len(ordered) - needed + 1])]
-    rare = frozenset(w for w, r in rank.items() if r in {p[0] for p in prefixes})
-    least = min((t[3] for t in templates), default=0)
+        prefix = ordered[: len(ordered) - needed + 1]
+        searched.append((number, frozenset(prefix), block_size(notice), needed))
+        lookup_rows += [(number, word, at, label, ordered, needed) for at, word in enumerate(prefix)]
+    first_words = frozenset(row[1] for row in lookup_rows)
+    rare = frozenset(w for w, r in rank.items() if r in first_words)
     spaced = {b" %b " % b" ".join(words_of(p)): label for p, label in phrases.items()}
 
+    def blocks_of(text: str) -> list[dict]:
+        found = []
+        for paragraph in re.split(r"\n[^\S\n]*\n", text):
+            words = [rank.get(w, -1) for w in words_of(paragraph)]
+            places = [(i, w) for i, w in enumerate(words) if w in first_words]
+            for number, prefix, size, needed in searched if places else ():
+                sets = {
+                    frozenset(words[start : start + size]) - {-1}
+                    for start in block_starts((i for i, w in places if w in prefix), size)
+                }
+                found += [{"notice": number, "words": sorted(held)} for held in sets if len(held) >= needed]
+        return found
+
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
             out = []
@@ -112,12 +141,6 @@ def license_mentions(
                         places.append(place)
                         labels.add(label)
                         before, at = at, joined.find(phrase, at + 1)
-                blocks = []
-                if not rare.isdisjoint(words):
-                    for paragraph in re.split(r"\n[^\S\n]*\n", text):
-                        held = sorted({rank[w] for w in words_of(paragraph) if w in rank})
-                        if len(held) >= least:
-                            blocks.append(held)
                 out.append(
                     {
                         "doc_id": doc_id,
@@ -126,7 +149,7 @@ def license_mentions(
                         "first_word": min(places, default=None),
                         "last_word": max(places, default=None),
                         "base": sorted(labels),
-                        "blocks": blocks,
+                        "blocks": [] if rare.isdisjoint(words) else blocks_of(text),
                     }
                 )
             yield pa.RecordBatch.from_pylist(out, schema)
@@ -139,44 +162,38 @@ def license_mentions(
             "first_word": pa.int64(),
             "last_word": pa.int64(),
             "base": pa.list_(pa.string()),
-            "blocks": pa.list_(pa.list_(pa.int32())),
+            "blocks": pa.list_(pa.struct({"notice": pa.int32(), "words": pa.list_(pa.int32())})),
         }
     )
-    spark = docs.sparkSession
     rows = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
     ).mapInArrow(
         read,
         "doc_id bigint, n_words bigint, n_base bigint, first_word bigint, last_word bigint, "
-        "base array<string>, blocks array<array<int>>",
+        "base array<string>, blocks array<struct<notice:int,words:array<int>>>",
     )
-    prefix_table = spark.createDataFrame(prefixes, "word int, notice int, notice_at int")
-    notice_table = spark.createDataFrame(templates, "notice int, label string, notice_words array<int>, needed int")
-    # The notices are a fixed list, so both tables are small whatever the documents hold.
-    lookup = F.broadcast(prefix_table.join(notice_table, "notice"))
-    candidates = rows.where(F.size("blocks") > 0).select("doc_id", F.explode("blocks").alias("block"))
-    candidates = candidates.select("doc_id", "block", F.posexplode("block").alias("block_at", "word"))
-    left = F.least(F.size("notice_words") - F.col("notice_at"), F.size("block") - F.col("block_at"))
-    shared = F.size(F.array_intersect("block", "notice_words"))
-    matches = (
-        candidates.join(lookup, "word")
-        .where((F.size("block") >= F.col("needed")) & (F.col("notice_at") + left >= F.col("needed")))
-        .withColumn("shared", shared)
-        .where("shared >= needed")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set("label").alias("found"),
-            F.max(F.col("shared") / F.size("notice_words")).alias("best"),
-        )
+    lookup = docs.sparkSession.createDataFrame(
+        lookup_rows, "notice int, word int, notice_at int, label string, notice_words array<int>, needed int"
+    )
+    document = ["row", "doc_id", "n_words", "n_base", "first_word", "last_word", "base"]
+    blocks = rows.withColumn("row", F.monotonically_increasing_id()).select(*document, F.explode_outer("blocks").alias("block"))
+    candidates = blocks.select(*document, "block.*").select("*", F.posexplode_outer("words").alias("block_at", "word"))
+    # The notices are a fixed list, so their table is small whatever the documents hold.
+    compared = candidates.join(F.broadcast(lookup), ["notice", "word"], "left")
+    left = F.least(F.size("notice_words") - F.col("notice_at"), F.size("words") - F.col("block_at"))
+    shared = F.when(F.col("notice_at") + left >= F.col("needed"), F.size(F.array_intersect("words", "notice_words")))
+    reached = F.col("shared") >= F.col("needed")
+    found = compared.withColumn("shared", shared).groupBy(*document).agg(
+        F.collect_set(F.when(reached, F.col("label"))).alias("found"),
+        F.max(F.when(reached, F.col("shared") / F.size("notice_words"))).alias("best"),
     )
-    labels = F.array_union("base", F.coalesce("found", F.array().cast("array<string>")))
-    return rows.drop("blocks").join(matches, "doc_id", "left").select(
+    return found.select(
         "doc_id",
         "n_words",
         "n_base",
         "first_word",
         "last_word",
         F.array_join("base", ",").alias("base_labels"),
-        F.array_join(F.array_sort(labels), ",").alias("labels"),
+        F.array_join(F.array_sort(F.array_union("base", "found")), ",").alias("labels"),
         F.when(F.col("n_base") > 0, 1.0).otherwise(F.coalesce("best", F.lit(0.0))).alias("score"),
     )

@@ -5,14 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.llm.storage import stored
+
 ASSIGNED = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
 
-#: A service address up to its end; a database's may name its driver, as in mongodb+srv.
+#: An address that a credential can open, up to its end: of a database, queue or store (which may
+#: name its driver, as in mongodb+srv), or a web address with a user, a port, a host name such as
+#: api or s3, or a path such as /api or /v2. Other links are no part of a credential.
 ADDRESS = (
-    r"""(?:https?|jdbc:\w{1,20}|(?:postgres(?:ql)?|mysql|mongodb|rediss?|amqps?)(?:\+\w{1,20})?|s3)"""
-    r"""://[^\s"'<>]{4,}"""
+    r"""(?:(?:jdbc:\w{1,20}|(?:postgres(?:ql)?|mysql|mongodb|rediss?|amqps?)(?:\+\w{1,20})?|s3)://"""
+    r"""|https?://(?=[^\s"'<>/?#]*(?:@|:\d|\b(?:api|auth|oauth|s3|storage|vault|registry|amazonaws)\b)"""
+    r"""|[^\s"'<>?#]*/(?:api|oauth2?|v\d{1,2})\b))[^\s"'<>]{4,}"""
+)
+
+#: 40 characters with small and capital letters among them, which a hexadecimal digest never has.
+KEY = (
+    r"(?<![A-Za-z0-9+/])(?=[A-Z0-9+/]{0,39}[a-z])(?=[a-z0-9+/]{0,39}[A-Z])"
+    r"[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])"
 )
 
 #: Kind of a finding, its pattern, and the group and length that make it count.
@@ -21,11 +32,14 @@ KINDS = (
     ("assign", ASSIGNED, 2, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
-    ("key", r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/=])", 0, 40),
+    ("key", KEY, 0, 40),
     ("endpoint", ADDRESS, 0, 8),
 )
 STRONG = ("assign", "access", "hex")
 
+#: Kinds that make a weak part count when they lie near it.
+COMPLEMENTS = {"key": ("access", "endpoint"), "endpoint": ("access", "assign", "key")}
+
 
 def _matches(text: Column, order: int, kind: str, pattern: str, group: int, least: int) -> Column:
     """Matches of one kind as an array of (order, kind, nth, gap, size, counts).
@@ -49,6 +63,30 @@ def _matches(text: Column, order: int, kind: str, pattern: str, group: int, leas
     return F.transform(found, entry)
 
 
+def linked_parts(parts: DataFrame, scope: int) -> DataFrame:
+    """Weak parts with a complementary part at most ``scope`` characters away: ``row, order, start``.
+
+    An interval join: every part is listed under the stretches of ``scope`` characters that it
+    touches, complements also under those they reach, and only parts of one stretch are compared.
+    A stretch holds few parts, however many its document has.
+    """
+
+    def stretches(first: Column, last: Column) -> Column:
+        return F.explode(F.sequence(F.floor(first / scope), F.floor(last / scope))).alias("stretch")
+
+    start, end = F.col("start"), F.col("end")
+    weak = parts.where(F.col("kind").isin(*COMPLEMENTS)).select("row", "order", "kind", start, end, stretches(start, end))
+    others = parts.where("kind IS NOT NULL").select(
+        "row", F.col("kind").alias("other"), start.alias("from"), end.alias("to"), stretches(start - scope, end + scope)
+    )
+    belongs = F.lit(False)
+    for kind, complements in COMPLEMENTS.items():
+        belongs |= (weak["kind"] == kind) & others["other"].isin(*complements)
+    near = (others["from"] - weak["end"] <= scope) & (weak["start"] - others["to"] <= scope)
+    same = (weak["row"] == others["row"]) & (weak["stretch"] == others["stretch"])
+    return weak.join(others, same & near & belongs, "left_semi").select("row", "order", "start").distinct()
+
+
 def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     """Find credentials: ``row, doc_id, start, end, order, kind, base``.
 
@@ -58,9 +96,8 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
     themselves. Bare 40-character keys and service addresses are weak: they occur in clean
     text too. A weak part is reported only when a complementary part lies within ``scope``
     characters before or after it, or inside it: a key beside an access identifier or an address, an
-    address beside a key, an access identifier or an assignment. The parts of a document
-    are ordered by position and each looks at the nearest part of each kind, so the work
-    grows with their number and not with their pairs.
+    address beside a key, an access identifier or an assignment. The parts are stored once, in
+    the session's checkpoint folder, and joined by their places.
 
     Every document gives at least one row. A document with no match, and a match too short to
     count, has null in all but row and id. A null text is empty. Rows that share an id, or have none, are searched each
@@ -72,8 +109,6 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
         F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text"
     )
     rows = numbered.select("row", "doc_id", F.explode_outer(parts).alias("part")).select("row", "doc_id", "part.*")
-    rows = rows.repartition("row")
-    document = Window.partitionBy("row")
     before = Window.partitionBy("row", "order").orderBy("nth").rowsBetween(Window.unboundedPreceding, 0)
     end = F.sum(F.col("gap") + F.col("size")).over(before)
     placed = rows.select(
@@ -84,29 +119,14 @@ def secret_spans(docs: DataFrame, scope: int = 400) -> DataFrame:
         (end - F.col("size")).alias("start"),
         end.alias("end"),
     )
-
-    along = document.orderBy("start", "order")
-    past, coming = along.rowsBetween(Window.unboundedPreceding, -1), along.rowsBetween(1, Window.unboundedFollowing)
-
-    def near(*kinds: str) -> Column:
-        part = F.col("kind").isin(*kinds)
-        ended = F.max(F.when(part, F.col("end"))).over(past)
-        starts = F.min(F.when(part, F.col("start"))).over(coming)
-        close = (F.col("start") - ended <= scope) | (starts - F.col("end") <= scope)
-        return F.coalesce(close, F.lit(False))
-
-    linked = placed.withColumn(
-        "linked",
-        F.when(F.col("kind") == "key", near("access", "endpoint"))
-        .when(F.col("kind") == "endpoint", near("access", "assign", "key"))
-        .otherwise(True),
-    )
-    shown = F.col("linked") & F.col("kind").isNotNull()
-    return linked.select(
+    placed = stored(placed, "credential-parts")
+    linked = linked_parts(placed, scope).withColumn("linked", F.lit(True))
+    shown = F.col("kind").isin(*STRONG) | F.col("linked")
+    return placed.join(linked, ["row", "order", "start"], "left").select(
         "row",
         "doc_id",
         *(F.when(shown, F.col(c)).alias(c) for c in ("start", "end", "order", "kind")),
-        (shown & F.col("kind").isin(*STRONG)).alias("base"),
+        F.coalesce(F.col("kind").isin(*STRONG), F.lit(False)).alias("base"),
     )
 
 

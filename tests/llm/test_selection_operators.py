@@ -1,5 +1,8 @@
 """Language, mixing, license, secret and vector operators on made-up rows."""
 
+import random
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -86,16 +89,16 @@ def test_secrets(spark, no_docs):
     access, key, hexed = "AKIA" + "Z2" * 8, "aB3/" * 10, "0f" * 16
     texts = [
         f"é😀 {access} then {key} end",
-        f"{key} alone https://example.org/x",
+        f"{key} alone https://api.example.org/x",
         "token=secret:abcdefgh PassWord = 'hunter2hunter2'",
-        f"https://example.org/only {'x' * 500} {hexed}",
+        f"https://api.example.org/o {'x' * 499} {hexed}",
         None,
         "token: short",
     ]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: (r.base_spans, r.spans) for r in secret_scan.secrets_by_document(docs).collect()}
     assert got[0] == ("access:3:23", "access:3:23,key:29:69")
-    assert got[1] == ("", "key:0:40,endpoint:47:68")
+    assert got[1] == ("", "key:0:40,endpoint:47:72")
     assert got[2] == ("assign:22:48", "assign:22:48")
     assert got[3] == ("hex:526:558", "hex:526:558")
     assert got[4] == got[5] == ("", "")
@@ -108,13 +111,81 @@ def test_secrets(spark, no_docs):
 def test_secret_forms(spark):
     # All credentials and addresses here are made up for the test.
     access, key = "AKIA" + "Z2" * 8, "aB3/" * 10
-    signed = "https://example.org/file?" + "&".join(f"part{i}=value{i}" for i in range(60))
+    signed = "https://example.org/v2/file?" + "&".join(f"part{i}=value{i}" for i in range(60))
     schemes = ["postgresql", "mongodb+srv", "rediss", "amqps", "mysql+pymysql", "postgres", "redis", "s3"]
     texts = {
         f"AWS_ACCESS_KEY_ID={access}\nAWS_SECRET_ACCESS_KEY={key}\n": "access:18:38,key:61:101",
         f"{signed} {key}": f"endpoint:0:{len(signed)},key:{len(signed) + 1}:{len(signed) + 41}",
         **{f"{s}://user@db.example.org/x {key}": f"endpoint:0:{len(s) + 24},key:{len(s) + 25}:{len(s) + 65}" for s in schemes},
     }
+    digest = "0f" * 20
+    texts[f"see https://example.org/x?sha={digest} and {key}"] = "hex:30:70"
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
     got = {r.doc_id: r.spans for r in secret_scan.secrets_by_document(docs).collect()}
     assert [got[i] for i in range(len(texts))] == list(texts.values())
+
+
+def test_secrets_match_brute_force(spark):
+    # All credentials and addresses here are made up for the test.
+    rng = random.Random(3)
+    parts = ["AKIA" + "Z2" * 8, "aB3/" * 10, "0f" * 20, "s3://bucket/x", "https://api.example.org/y", "token=abcdefgh1", "https://example.org/z"]
+    texts = [" ".join(rng.choice(parts) if rng.random() < 0.3 else "é" * rng.randint(1, 60) for _ in range(rng.randint(1, 60))) for _ in range(60)]
+
+    def expected(text, scope=100):
+        found = []
+        for order, (kind, pattern, group, least) in enumerate(secret_scan.KINDS):
+            found += [(m.start(), order, m.end(), kind) for m in re.finditer(pattern, text) if len(m[group]) >= least]
+
+        def near(a, b):
+            return b[3] in secret_scan.COMPLEMENTS[a[3]] and b[0] - a[2] <= scope and a[0] - b[2] <= scope
+
+        kept = [a for a in found if a[3] in secret_scan.STRONG or any(near(a, b) for b in found)]
+        return ",".join(f"{kind}:{start}:{end}" for start, _, end, kind in sorted(kept))
+
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id bigint, text string")
+    got = [r.spans for r in secret_scan.secrets_by_document(docs, scope=100).collect()]
+    assert sorted(got) == sorted(map(expected, texts))
+    assert sum("key" in t for t in got) > 5
+
+
+def test_licenses_match_brute_force(spark):
+    rng = random.Random(4)
+    notices = license_scan.NOTICES
+
+    def noisy(notice):
+        words = [w for w in notice.split() if rng.random() > 0.06]
+        for _ in range(rng.randint(0, 3)):
+            words.insert(rng.randint(0, len(words)), rng.choice(["foo", "the", "license", "\n\n"]))
+        return " ".join(words)
+
+    def text():
+        filler = " ".join(rng.choices(["foo", "bar", "under", "the", "released", "license"], k=rng.randint(0, 30)))
+        return f"{filler} {noisy(rng.choice(list(notices)))} {filler}"
+
+    def expected(text):
+        labels, score = set(), 0.0
+        for paragraph in re.split(r"\n\s*\n", text):
+            words = license_scan.words_of(paragraph)
+            for notice, label in notices.items():
+                wanted, size = set(license_scan.words_of(notice)), license_scan.block_size(notice)
+                for start in range(0, len(words), max(size // 4, 1)):
+                    share = len(wanted.intersection(words[start : start + size])) / len(wanted)
+                    if share >= 0.9:
+                        labels.add(label)
+                        score = max(score, share)
+        return ",".join(sorted(labels)), round(score, 9)
+
+    texts = [text() for _ in range(150)]
+    docs = spark.createDataFrame([(i % 3 or None, t) for i, t in enumerate(texts)], "doc_id bigint, text string")
+    got = license_scan.license_mentions(docs, phrases={}).collect()
+    assert sorted((r.labels, round(r.score, 9)) for r in got) == sorted(map(expected, texts))
+    assert sum(r.score > 0 for r in got) > 30
+
+
+def test_licenses_ignore_scattered_words_and_shared_ids(spark):
+    far = " word" * 50
+    scattered = f"MIT{far} license{far} released{far} under{far} the"
+    rows = [(1, scattered), (2, "plain"), (2, "Redistribution and use in source and binary forms, with or without modification, "
+            "are permitted provided that the following conditions are met"), (None, "Released under the MIT License")]
+    got = license_scan.license_mentions(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted((r.doc_id or 0, r.labels) for r in got) == [(0, "mit"), (1, ""), (2, ""), (2, "bsd")]
