@@ -22,6 +22,7 @@ from .plans import learners as W
 from .plans import loads as L
 from .plans import models as M
 from .plans import pipeline as P
+from .plans import profiles as H
 from .plans import quality as Q
 from .plans import reports as R
 from .plans.census import repair_census as _repaired
@@ -344,6 +345,19 @@ def mart_duplicate_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     ])
 
 
+def student_export_drift(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How far each student export departs from all exports before it."""
+    return Q.student_export_drift(raw_students(spark, base_dir))
+
+
+def region_label_trace(spark: SparkSession, base_dir: str, text: str = "corse") -> DataFrame:
+    """Region labels containing `text` in every raw table and every model."""
+    models = P.model_frames(raw_students(spark, base_dir), raw_census(spark, base_dir))
+    raw = {"etudiants": raw_students(spark, base_dir), "insee_population_enrichi": raw_census(spark, base_dir),
+           "geo_ref_department_region": raw_geography(spark, base_dir), "landing_lines": landing(spark, base_dir)}
+    return Q.region_label_trace(raw | models, text)
+
+
 def rejected_student_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Quarantine of raw rows staging drops, written as the table `rejected_student_rows`."""
     return materialize(Q.rejected_student_rows(raw_students(spark, base_dir)), "rejected_student_rows")
@@ -543,6 +557,23 @@ def representation_significance(spark: SparkSession, base_dir: str) -> DataFrame
     return R.representation_significance(representation_index(spark, base_dir))
 
 
+def learner_profile_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every learner's profile over time, published as the table
+    `learner_profile_history`; later loads extend it."""
+    history = H.learner_profile_history(raw_students(spark, base_dir), state_root(spark, base_dir) + "/first_loads")
+    return materialize(history, "learner_profile_history")
+
+
+def women_share_change_explained(spark: SparkSession, base_dir: str) -> DataFrame:
+    return H.women_share_change_explained(kept_students(spark, base_dir))
+
+
+def publish_protected_profiles(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Learner counts in groups of at least `k` learners, written as `protected_profiles.csv`."""
+    rows = H.protected_profiles(kept_students(spark, base_dir), k).orderBy("level", "year", "region", "age_group", "gender")
+    return _report(rows, "protected_profiles.csv")
+
+
 # --------------------------------------------------- indicator tables, bundle
 
 def _report_inputs(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -673,6 +704,11 @@ def raking_weights(spark: SparkSession, base_dir: str) -> DataFrame:
     return A.raking_weights(staged_students(spark, base_dir), cells(spark, base_dir))
 
 
+def raking_weights_by_region_gender(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post-stratification weights matching region and gender together, and age bands, per year."""
+    return A.raking_weights_by_region_gender(kept_students(spark, base_dir), cells(spark, base_dir))
+
+
 def _imputation(spark: SparkSession, base_dir: str):
     staged = cut_lineage(staged_students(spark, base_dir), "stg_etudiants_snapshot")
     model = A.fit_gender_imputation(staged)

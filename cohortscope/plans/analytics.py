@@ -41,20 +41,22 @@ def raking_cells(students: DataFrame, cells: DataFrame) -> DataFrame:
     return s.join(bounded_broadcast(c), ["year", "region", "age_band", "gender"], "inner")
 
 
-def rake_year(pdf: pd.DataFrame, rounds: int = 100) -> pd.DataFrame:
-    """Iterative proportional fitting of one year's cells to the census
-    margins by region and by (band, gender)."""
+#: Columns of each census margin, in the order in which a round meets them.
+REGION_MARGINS = (("region",), ("age_band", "gender"))
+REGION_GENDER_MARGINS = (("region", "gender"), ("age_band",))
+
+
+def rake_year(pdf: pd.DataFrame, rounds: int = 100, margins=REGION_MARGINS) -> pd.DataFrame:
+    """Iterative proportional fitting of one year's cells to the census margins."""
     n = pdf["nb_etudiants"].to_numpy(dtype=float)
     p = pdf["population_insee"].to_numpy(dtype=float)
-    region = pd.factorize(pdf["region"])[0]
-    bandg = pd.factorize(pdf["age_band"] + "\u0000" + pdf["gender"])[0]
+    codes = [pdf.groupby(list(columns), sort=False).ngroup().to_numpy() for columns in margins]
     total_n, total_p = n.sum(), p.sum()
     w = np.ones(len(pdf))
     if total_p > 0:
-        t_region = total_n * np.bincount(region, weights=p) / total_p
-        t_bandg = total_n * np.bincount(bandg, weights=p) / total_p
+        targets = [total_n * np.bincount(groups, weights=p) / total_p for groups in codes]
         for _ in range(rounds):
-            for groups, target in ((region, t_region), (bandg, t_bandg)):
+            for groups, target in zip(codes, targets):
                 current = np.bincount(groups, weights=n * w, minlength=len(target))
                 factor = np.divide(target, current, out=np.ones_like(target), where=current > 0)
                 w = w * factor[groups]
@@ -70,6 +72,13 @@ def raking_weights(students: DataFrame, cells: DataFrame, rounds: int = 100) ->
             .applyInPandas(lambda pdf: rake_year(pdf, rounds), RAKING_SCHEMA))
 
 
+def raking_weights_by_region_gender(students: DataFrame, cells: DataFrame, rounds: int = 100) -> DataFrame:
+    """Weights that meet region and gender together, and age bands. Cells without inhabitants take no part."""
+    inhabited = raking_cells(students, cells).where("population_insee > 0")
+    return inhabited.groupBy("year").applyInPandas(
+        lambda pdf: rake_year(pdf, rounds, REGION_GENDER_MARGINS), RAKING_SCHEMA)
+
+
 # --------------------------------------------------------- gender imputation
 
 FEATURES = ["region", "age_group", "year_path_started", "path_category_name"]

@@ -274,17 +274,13 @@ def export_counts(students: DataFrame) -> DataFrame:
     """Distinct learners per export row (year, region, age group, gender,
     path) and, beside them, per (year, region, age group) over all genders.
 
-    Both are counted in one pass: every student row counts once for its own
-    gender and path and once for its whole age group."""
-    no_text = F.lit(None).cast("string")
-    own = F.struct("gender", "path_category_name", F.lit(False).alias("whole"))
-    whole = F.struct(no_text.alias("gender"), no_text.alias("path_category_name"), F.lit(True).alias("whole"))
-    counts = (students.withColumnRenamed("year_path_started", "year")
-              .select(*AGE_GRAIN, "user_id", F.inline(F.array(own, whole)))
-              .groupBy(*EXPORT_GRAIN, "whole")
-              .agg(F.count_distinct("user_id").alias("nb_etudiants")))
-    in_age_group = F.max(F.when(F.col("whole"), F.col("nb_etudiants"))).over(Window.partitionBy(*AGE_GRAIN))
-    return counts.withColumn("nb_inscrits_tous_genres", in_age_group).where("NOT whole").drop("whole")
+    Repeats are removed once on the export row and learner. Both counts
+    follow from what is left, so learner rows are never doubled."""
+    learners = students.withColumnRenamed("year_path_started", "year").select(*EXPORT_GRAIN, "user_id").distinct()
+    own = learners.groupBy(*EXPORT_GRAIN).agg(F.count("*").alias("nb_etudiants"))
+    in_age_group = learners.select(*AGE_GRAIN, "user_id").distinct().groupBy(*AGE_GRAIN).agg(
+        F.count("*").alias("nb_inscrits_tous_genres"))
+    return own.join(in_age_group, AGE_GRAIN)
 
 
 def fct_export_unifie(students: DataFrame, cells: DataFrame) -> DataFrame:

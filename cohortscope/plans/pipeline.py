@@ -98,9 +98,12 @@ def build_and_test_layers(raw_students: DataFrame, raw_census: DataFrame, suites
         return r.where(F.col("status") == "fail").isEmpty()
 
     ok = False
-    staging = build_staging(raw_students, raw_census)
+    # The views stay lazy; tests and later layers read one stored copy of their rows.
+    views = build_staging(raw_students, raw_census)
+    staging = {name: cut_lineage(view, f"{name}_snapshot") for name, view in views.items()}
     if tested(staging, staging_tests):
-        students, cells = _inputs(staging)
+        students = staging["stg_etudiants"]
+        cells = cut_lineage(M.census_cells(staging["stg_insee_population"]), "census_cells_snapshot")
         if tested(build_intermediate(students, cells), intermediate_tests):
             ok = tested(build_marts(students, cells), mart_tests)
     return materialize(_union(results, spark), "test_results"), tables, ok
@@ -112,23 +115,30 @@ def build_and_test(raw_students: DataFrame, raw_census: DataFrame) -> DataFrame:
 
 
 def test_staging_models(raw_students: DataFrame, raw_census: DataFrame) -> DataFrame:
-    """The 19 staging tests over freshly staged models."""
-    return run_checks({"stg_etudiants": M.stg_etudiants(raw_students),
+    """The 19 staging tests over freshly staged models, the students stored once for all their tests."""
+    return run_checks({"stg_etudiants": cut_lineage(M.stg_etudiants(raw_students), "stg_etudiants_snapshot"),
                        "stg_insee_population": M.stg_insee_population(raw_census)},
                       staging_suite())
 
 
-def test_mart_models(raw_students: DataFrame, raw_census: DataFrame) -> DataFrame:
-    """The 27 tests of the intermediate table and the four marts.
+def model_frames(raw_students: DataFrame, raw_census: DataFrame) -> dict[str, DataFrame]:
+    """The seven models by name, unpublished.
 
-    The five models share one stored copy of the staged students and the
-    census cells instead of each re-reading the raw tables.
+    They share one stored copy of the staged students and of the census
+    cells instead of each re-reading the raw tables.
     """
     students = cut_lineage(M.stg_etudiants(raw_students), "stg_etudiants_snapshot")
-    cells = cut_lineage(M.census_cells(M.stg_insee_population(raw_census)), "census_cells_snapshot")
-    models = {"int_etudiants_insee_joined": M.int_etudiants_insee_joined(students, cells),
-              "fct_profil_sociodem": M.fct_profil_sociodem(students),
-              "fct_insee_par_region_age": M.fct_insee_par_region_age(cells),
-              "fct_summary_analysis": M.fct_summary_analysis(students, cells),
-              "fct_export_unifie": M.fct_export_unifie(students, cells)}
-    return run_checks(models, intermediate_suite() + mart_suite())
+    census = M.stg_insee_population(raw_census)
+    cells = cut_lineage(M.census_cells(census), "census_cells_snapshot")
+    return {"stg_etudiants": students,
+            "stg_insee_population": census,
+            "int_etudiants_insee_joined": M.int_etudiants_insee_joined(students, cells),
+            "fct_profil_sociodem": M.fct_profil_sociodem(students),
+            "fct_insee_par_region_age": M.fct_insee_par_region_age(cells),
+            "fct_summary_analysis": M.fct_summary_analysis(students, cells),
+            "fct_export_unifie": M.fct_export_unifie(students, cells)}
+
+
+def test_mart_models(raw_students: DataFrame, raw_census: DataFrame) -> DataFrame:
+    """The 27 tests of the intermediate table and the four marts."""
+    return run_checks(model_frames(raw_students, raw_census), intermediate_suite() + mart_suite())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import domains as D
@@ -115,6 +115,22 @@ def mart_suite() -> list[Test]:
 RESULT_SCHEMA = "model string, test string, column_name string, failures bigint, status string"
 
 
+def stray_values(df: DataFrame, accepted: Sequence[tuple[str, Sequence]]) -> DataFrame:
+    """Distinct non-null values outside each column's accepted ones, as `place` in the list and `value`.
+
+    Accepted values are filtered out as the rows are read, so a clean table shuffles nothing."""
+    outside = [F.struct(F.lit(i).alias("place"), F.when(~F.col(c).isin(*values), F.col(c).cast("string")).alias("value"))
+               for i, (c, values) in enumerate(accepted)]
+    return df.select(F.inline(F.filter(F.array(*outside), lambda s: s["value"].isNotNull()))).distinct()
+
+
+def _result_rows(counted: DataFrame, tests: Sequence[Test]) -> DataFrame:
+    """One row per test from a single row whose columns f0, f1, ... hold the failures."""
+    rows = [F.struct(F.lit(t.model).alias("model"), F.lit(t.kind).alias("test"), F.lit(t.column).alias("column_name"),
+                     F.col(f"f{i}").cast("bigint").alias("failures")) for i, t in enumerate(tests)]
+    return counted.select(F.inline(F.array(*rows)))
+
+
 def run_checks(models: dict[str, DataFrame], suite: Sequence[Test]) -> DataFrame:
     """Runs a declared suite and returns one row per test:
     (model, test, column_name, failures, status 'pass' or 'fail').
@@ -129,13 +145,11 @@ def run_checks(models: dict[str, DataFrame], suite: Sequence[Test]) -> DataFrame
         tests = [t for t in suite if t.model == model]
         aggs, meta = [], []
         for t in tests:
-            if t.kind == "unique":
+            if t.kind in ("unique", "accepted_values"):
                 continue
             c = F.col(t.column) if t.kind != "row_validity" else None
             if t.kind == "not_null":
                 e = F.count_if(c.isNull())
-            elif t.kind == "accepted_values":
-                e = F.count_distinct(F.when(c.isNotNull() & ~c.isin(*t.values), c))
             elif t.kind == "row_validity":
                 e = F.count_if(F.coalesce(t.violation, F.lit(False)))
             else:
@@ -143,12 +157,12 @@ def run_checks(models: dict[str, DataFrame], suite: Sequence[Test]) -> DataFrame
             aggs.append(e.cast("bigint").alias(f"f{len(aggs)}"))
             meta.append(t)
         if aggs:
-            one = df.agg(*aggs)
-            rows = F.array(*[F.struct(F.lit(t.model).alias("model"), F.lit(t.kind).alias("test"),
-                                      F.lit(t.column).alias("column_name"),
-                                      F.col(f"f{i}").alias("failures"))
-                             for i, t in enumerate(meta)])
-            parts.append(one.select(F.inline(rows)))
+            parts.append(_result_rows(df.agg(*aggs), meta))
+        listed = [t for t in tests if t.kind == "accepted_values"]
+        if listed:
+            strays = stray_values(df, [(t.column, t.values) for t in listed])
+            counts = [F.count_if(F.col("place") == i).alias(f"f{i}") for i in range(len(listed))]
+            parts.append(_result_rows(strays.agg(*counts), listed))
         for t in tests:
             if t.kind != "unique":
                 continue
@@ -306,3 +320,59 @@ def region_alias_candidates(raw: DataFrame, canonical: DataFrame) -> DataFrame:
     j = cand.join(canon, "__key", "inner")
     return (j.where(F.col("staged_as") != F.col("canonical"))
             .select("raw_value", "staged_as", "canonical", "n_rows"))
+
+
+def region_label_trace(tables: dict[str, DataFrame], text: str) -> DataFrame:
+    """Where region labels containing `text` (in any case) occur: one row per table.
+
+    Only the table's region column is read, and labels are gathered once
+    each, as stored.
+    """
+    wanted = ("region", "insee_region", "region_name_standardized", "region_name")
+    found = None
+    for name, df in tables.items():
+        held = {c.lower(): c for c in df.columns}
+        column = next((held[c] for c in wanted if c in held), None)
+        label = F.col(column) if column else F.lit(None).cast("string")
+        match = F.when(F.contains(F.lower(label), F.lower(F.lit(text))), label)
+        row = df.agg(F.count("*").alias("rows"), F.array_sort(F.collect_set(match)).alias("labels"),
+                     F.count(match).alias("n_rows"))
+        status = F.when(F.col("rows") == 0, "empty").when(F.lit(column is None), "no column").when(
+            F.col("n_rows") > 0, "found").otherwise("none")
+        row = row.select(F.lit(name).alias("table_name"), F.lit(column).cast("string").alias("region_column"),
+                         status.alias("status"), "labels", "n_rows")
+        found = row if found is None else found.unionByName(row)
+    return found
+
+
+DRIFT_COLUMNS = ("path_category_name", "age_group", "gender", "region", "year_path_started")
+
+
+def student_export_drift(raw: DataFrame) -> DataFrame:
+    """How far each export's values depart from those of all exports before it, per column.
+
+    Rows are first reduced to counts per export and value. Half the summed
+    difference of two distributions needs only the values of the later one:
+    all others add their earlier share, and the earlier shares add up to 1.
+    """
+    files = raw.groupBy("source_file").agg(F.min("loaded_at").alias("since"), F.count("*").alias("n_rows"))
+    in_order = Window.orderBy("since", "source_file")  # one row per delivered file
+    earlier = Window.unboundedPreceding, -1
+    files = files.select("source_file", "n_rows", F.row_number().over(in_order).alias("place"),
+                         F.sum("n_rows").over(in_order.rowsBetween(*earlier)).alias("rows_before"))
+    counts = raw.groupBy("source_file", *DRIFT_COLUMNS).agg(F.count("*").alias("n"))
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in DRIFT_COLUMNS])
+    counts = (counts.select("source_file", "n", F.inline(values))
+              .groupBy("source_file", "column_name", "value").agg(F.sum("n").alias("n")).join(files, "source_file"))
+    same_value = Window.partitionBy("column_name", "value").orderBy("place").rowsBetween(*earlier)
+    counts = counts.withColumn("n_before", F.sum("n").over(same_value))
+
+    exact = "decimal(38,0)"
+    own = (F.col("n").cast(exact) * F.col("rows_before")).cast(exact)
+    was = (F.coalesce("n_before", F.lit(0)).cast(exact) * F.col("n_rows")).cast(exact)
+    whole = (F.col("n_rows").cast(exact) * F.col("rows_before")).cast(exact)
+    new = F.when(F.col("n_before").isNull(), F.col("value"))
+    return (counts.groupBy("source_file", "column_name", "n_rows", whole.alias("whole"))
+            .agg(F.array_sort(F.collect_set(new)).alias("new_values"), F.sum(F.abs(own - was) - was).cast(exact).alias("beyond"))
+            .select("source_file", "column_name", "n_rows", "new_values",
+                    rounded_ratio(F.col("whole") + F.col("beyond"), 2 * F.col("whole"), 6).alias("shift")))

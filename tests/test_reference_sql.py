@@ -7,6 +7,7 @@ import pytest
 from cohortscope import catalog as C
 from cohortscope.plans import learners_sql as WS
 from cohortscope.plans import models_sql as MS
+from cohortscope.plans import profiles_sql as PS
 from cohortscope.plans import reports_sql as RS
 
 from compare import assert_same
@@ -73,6 +74,10 @@ CASES = {
     "recover_gender_from_history": WS.RECOVERED_GENDERS_SQL,
     "learner_cohort_retention": WS.COHORT_RETENTION_SQL,
     "penetration_by_profile": WS.PENETRATION_BY_PROFILE_SQL,
+    "learner_profile_history": PS.PROFILE_HISTORY_SQL,
+    "women_share_change_explained": PS.WOMEN_SHARE_CHANGE_SQL,
+    "publish_protected_profiles": PS.PROTECTED_PROFILES_SQL,
+    "student_export_drift": PS.EXPORT_DRIFT_SQL,
 }
 
 
