@@ -66,7 +66,7 @@ WHERE n >= 5
 EXPORT_DRIFT_SQL = """
 WITH exports AS (
   SELECT source_file, count(*) AS n_rows, row_number() OVER (ORDER BY min(loaded_at), source_file) AS place
-  FROM etudiants GROUP BY ALL),
+  FROM etudiants GROUP BY source_file),
 cells AS (
   SELECT place, column_name, value FROM (
     SELECT source_file, unnest([
