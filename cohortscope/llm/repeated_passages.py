@@ -4,11 +4,16 @@ The suffixes of all texts are split into groups that fit into memory, and the su
 group that agree for ``window`` words hang below one deep node of its part of the suffix tree:
 they are the places of a repeated passage.
 
-A suffix belongs to the group of its *mark*: the run of ``GRAM`` words with the least hash among
+A suffix belongs to the branch of its *mark*: the run of ``GRAM`` words with the least hash among
 its first ``window`` words. Equal windows have equal marks, and neighbouring suffixes mostly
-share one, so they travel as one stretch of text instead of one copy each. A mark that occurs in
-no other text settles its suffixes at once: they are unique and are not sent. Documents with the
-same text are set aside first; one of them stands for all.
+share one, so they travel as one stretch of text instead of one copy each. Where a mark is
+frequent, the branch grows: its suffixes are parted by all their first ``window`` words, so that
+no common phrase fills one task. A mark that occurs in no other text settles its suffixes at
+once: they are unique and are not sent. Documents with the same text are set aside first; one of
+them stands for all.
+
+A branch is read in the order of the documents, so the first suffix below a deep node is the
+earliest. Only the nodes of one branch are in memory, not its suffixes.
 """
 
 from __future__ import annotations
@@ -20,9 +25,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortscope.llm.storage import stored
 from cohortscope.llm.words import text_slices
 
 GRAM = 5
+#: A mark is frequent from this number of slices of text on; the most frequent ones are sent to all tasks.
+FREQUENT_SLICES = 32
+MOST_FREQUENT = 100_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
 
@@ -85,7 +94,10 @@ def _powers(count: int) -> list[np.ndarray]:
 
 
 def shared_marks(docs: DataFrame, window: int) -> DataFrame:
-    """Window marks that more than one text holds: ``text_hash, mark``, for each of them."""
+    """Window marks that more than one text holds: ``text_hash, mark, slices``, for each of them.
+
+    ``slices`` counts the slices of text with that mark; it is given for one text of each slice.
+    """
 
     def marked(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, "text"):
@@ -110,7 +122,16 @@ def shared_marks(docs: DataFrame, window: int) -> DataFrame:
     )
     same = Window.partitionBy("key")
     others = F.min("text_hash").over(same) != F.max("text_hash").over(same)
-    return rows.withColumn("shared", F.col("known") | others).where("shared").select("text_hash", "mark")
+    slices = F.when(F.col("key") == F.col("mark"), F.count("*").over(same))
+    rows = rows.withColumn("shared", F.col("known") | others).withColumn("slices", slices)
+    return rows.where("shared").select("text_hash", "mark", "slices")
+
+
+def frequent_marks(shared: DataFrame) -> np.ndarray:
+    """The marks found in the most slices of text, ``MOST_FREQUENT`` at most."""
+    marks = shared.select(F.explode("frequent").alias("one")).select("one.*").distinct()
+    most = marks.orderBy(F.desc("slices"), "mark").limit(MOST_FREQUENT).collect()
+    return np.array([r["mark"] for r in most], np.int64).view(np.uint64)
 
 
 def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -118,20 +139,6 @@ def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds.values())], list(kinds))
 
 
-def _whole_groups(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.Table]:
-    """Cut sorted rows so that those with one value of ``column`` stay together."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        values = batch.column(column).to_numpy()
-        cut = int(np.searchsorted(values, values[-1]))
-        if held and (cut or held[-1].column(column)[-1].as_py() != values[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
-            held, batch = [], batch.slice(cut)
-        held.append(batch)
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     """Drop every word in a run of ``window`` words that also stands in an earlier document.
 
@@ -152,13 +159,11 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
     hashed = texts.select(*key, "text", F.md5("text").alias("digest"))
     copies = hashed.select("order_id", "text_hash", "digest")
     firsts = copies.groupBy("text_hash", "digest").agg(F.min("order_id").alias("first_id"))
-    marks = (
-        shared_marks(hashed, window)
-        .groupBy("text_hash")
-        .agg(F.collect_set("mark").alias("marks"))
-        .join(firsts, "text_hash")
-        .select(F.col("first_id").alias("order_id"), "text_hash", "marks")
-    )
+    often = F.when(F.col("slices") >= FREQUENT_SLICES, F.struct("mark", "slices"))
+    shared = shared_marks(hashed, window).groupBy("text_hash")
+    shared = stored(shared.agg(F.collect_set("mark").alias("marks"), F.collect_set(often).alias("frequent")), "marks")
+    frequent = frequent_marks(shared)
+    marks = shared.join(firsts, "text_hash").select(F.col("first_id").alias("order_id"), "text_hash", "marks")
 
     place_columns = {"order_id": pa.int64(), "text_hash": pa.int64(), "place": pa.int32(), "count": pa.int32()}
 
@@ -173,37 +178,42 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 at = np.flatnonzero(np.isin(own, rows.column("marks")[i].values.to_numpy().view(np.uint64)))
                 # A repeat of an earlier document here is settled; only the first asks elsewhere.
                 settled = np.array([first.setdefault(words.run(a, window), ids[i]) < ids[i] for a in at.tolist()], bool)
-                new = (np.diff(at) > 1) | np.diff(own[at]).astype(bool) | (settled[1:] != settled[:-1])
+                branches = own[at]
+                alone = np.isin(branches, frequent) & ~settled
+                if alone.any():
+                    branches[alone] = words.gram_hashes(window)[at[alone]]
+                new = (np.diff(at) > 1) | np.diff(branches).astype(bool) | (settled[1:] != settled[:-1]) | alone[1:]
                 for part in np.split(np.arange(len(at)), np.flatnonzero(new) + 1) if len(at) else []:
                     place, count = int(at[part[0]]), len(part)
                     text = None if settled[part[0]] else words.run(place, count + window - 1)
-                    group = ids[i] if text is None else int(own[place].view(np.int64))
-                    found.append((group, ids[i], hashes[i], place, count, text))
-            yield _table(found, {"mark": pa.int64(), **place_columns, "stretch": pa.binary()})
+                    branch = ids[i] if text is None else int(branches[part[0]].view(np.int64))
+                    found.append((branch, ids[i], hashes[i], place, count, text))
+            yield _table(found, {"branch": pa.int64(), **place_columns, "stretch": pa.binary()})
 
     def repeated(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_groups(batches, "mark"):
-            first: dict[bytes, int] = {}
-            found, held = [], []
-            for _, order_id, text_hash, place, count, stretch in zip(*(c.to_pylist() for c in group.columns)):
+        current, nodes = None, {}
+        for rows in batches:
+            found = []
+            for branch, order_id, text_hash, place, count, stretch in zip(*(c.to_pylist() for c in rows.columns)):
                 if stretch is None:
                     found.append((order_id, text_hash, place, count))
                     continue
+                if branch != current:
+                    current, nodes = branch, {}
                 words = Words(stretch.decode("utf-8", "surrogatepass"))
-                runs = [words.run(i, window) for i in range(count)]
-                held.append((order_id, text_hash, place, runs))
-                for run in runs:
-                    if first.setdefault(run, order_id) > order_id:
-                        first[run] = order_id
-            for order_id, text_hash, place, runs in held:
-                found += [(order_id, text_hash, place + i, 1) for i, run in enumerate(runs) if first[run] < order_id]
+                # Documents come by id, so the one that opens a node is its earliest.
+                again = [i for i in range(count) if nodes.setdefault(words.run(i, window), order_id) < order_id]
+                if len(again) == count:
+                    found.append((order_id, text_hash, place, count))
+                else:
+                    found += [(order_id, text_hash, place + i, 1) for i in again]
             yield _table(found, place_columns)
 
     repeats = (
         texts.join(marks, key)
-        .mapInArrow(suffixes, "mark bigint, order_id bigint, text_hash bigint, place int, count int, stretch binary")
-        .repartition("mark")
-        .sortWithinPartitions("mark")
+        .mapInArrow(suffixes, "branch bigint, order_id bigint, text_hash bigint, place int, count int, stretch binary")
+        .repartition("branch")
+        .sortWithinPartitions("branch", "order_id")
         .mapInArrow(repeated, "order_id bigint, text_hash bigint, place int, count int")
         .groupBy(*key)
         .agg(F.collect_list(F.struct("place", "count")).alias("places"))

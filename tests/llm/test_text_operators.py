@@ -32,7 +32,9 @@ def test_exact_duplicates(docs, no_docs, corpus):
     assert exact_dedup.exact_duplicates(no_docs).count() == 0
 
 
-def test_repeated_passages(docs, no_docs, corpus):
+@pytest.mark.parametrize("frequent_from", [1, repeated_passages.FREQUENT_SLICES])
+def test_repeated_passages(docs, no_docs, corpus, monkeypatch, frequent_from):
+    monkeypatch.setattr(repeated_passages, "FREQUENT_SLICES", frequent_from)
     seen, expected = {}, {}
     for i, text, *_ in corpus:
         own = words(text)
