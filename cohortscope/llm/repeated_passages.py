@@ -30,7 +30,7 @@ from cohortscope.llm.words import text_slices
 
 GRAM = 5
 #: A mark is frequent from this number of slices of text on; the most frequent ones are sent to all tasks.
-FREQUENT_SLICES = 32
+FREQUENT_SLICES = 128
 MOST_FREQUENT = 100_000
 _FACTOR = 0x9E3779B97F4A7C15
 _BYTE_VALUES = np.random.default_rng(7).integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -128,10 +128,10 @@ def shared_marks(docs: DataFrame, window: int) -> DataFrame:
 
 
 def frequent_marks(shared: DataFrame) -> np.ndarray:
-    """The marks found in the most slices of text, ``MOST_FREQUENT`` at most."""
+    """The marks found in the most slices of text, ``MOST_FREQUENT`` at most, in ascending order."""
     marks = shared.select(F.explode("frequent").alias("one")).select("one.*").distinct()
     most = marks.orderBy(F.desc("slices"), "mark").limit(MOST_FREQUENT).collect()
-    return np.array([r["mark"] for r in most], np.int64).view(np.uint64)
+    return np.sort(np.array([r["mark"] for r in most], np.int64).view(np.uint64))
 
 
 def _table(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.RecordBatch:
@@ -179,10 +179,10 @@ def without_repeats(docs: DataFrame, window: int = 13) -> DataFrame:
                 # A repeat of an earlier document here is settled; only the first asks elsewhere.
                 settled = np.array([first.setdefault(words.run(a, window), ids[i]) < ids[i] for a in at.tolist()], bool)
                 branches = own[at]
-                alone = np.isin(branches, frequent) & ~settled
-                if alone.any():
-                    branches[alone] = words.gram_hashes(window)[at[alone]]
-                new = (np.diff(at) > 1) | np.diff(branches).astype(bool) | (settled[1:] != settled[:-1]) | alone[1:]
+                grown = (np.searchsorted(frequent, branches, "right") > np.searchsorted(frequent, branches)) & ~settled
+                if grown.any():
+                    branches[grown] = words.gram_hashes(window)[at[grown]]
+                new = (np.diff(at) > 1) | np.diff(branches).astype(bool) | (settled[1:] != settled[:-1])
                 for part in np.split(np.arange(len(at)), np.flatnonzero(new) + 1) if len(at) else []:
                     place, count = int(at[part[0]]), len(part)
                     text = None if settled[part[0]] else words.run(place, count + window - 1)
