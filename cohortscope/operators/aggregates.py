@@ -53,3 +53,14 @@ def count_where_by(df: DataFrame, keys: Sequence[str], predicate: Column,
     """Rows per group and how many of them satisfy `predicate` (NULL counts as no)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_alias),
                                  F.count_if(F.coalesce(predicate, F.lit(False))).alias(match_alias))
+
+
+def spread(df: DataFrame, *cols: str) -> DataFrame:
+    """Deals the rows out by `cols` over all of the session's shuffle partitions.
+
+    For a grouping on `cols` (or more) with nearly as many groups as rows:
+    groups are then held one partition at a time, never for a whole input
+    file, and small partitions are not merged into large ones.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *cols)

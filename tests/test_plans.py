@@ -35,3 +35,7 @@ def test_student_scan_reads_only_needed_columns(spark, sf001):
 
 def test_flagship_scans_the_students_once(spark, sf001):
     assert plan(C.export_mart(spark, sf001)).count("ReadSchema: struct<user_id") == 1
+
+
+def test_repeated_ids_are_counted_without_copying_rows(spark, sf001):
+    assert "Expand" not in plan(C.repeated_user_ids(spark, sf001))
