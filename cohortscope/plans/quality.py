@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .. import domains as D
-from ..functions import rounded_ratio
+from ..functions import harmonize_gender, harmonize_region, normalize_age_group, rounded_ratio
 from .models import STUDENT_COLUMNS, harmonize_students, student_reject_reason
 
 
@@ -222,15 +222,17 @@ def rejected_student_rows(raw: DataFrame) -> DataFrame:
 
 def raw_label_mapping(raw: DataFrame) -> DataFrame:
     """Per dimension and distinct raw label (NULL included): the canonical
-    value staging gives it and the number of rows carrying it."""
-    h = harmonize_students(raw)
-    dims = ("age_group", "gender", "region")
-    stacked = h.select(F.inline(F.array(*[
-        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("raw_value"),
-                 F.col(f"h_{d}").alias("canonical")) for d in dims])))
-    return (stacked.groupBy("dimension", "raw_value")
-            .agg(F.first("canonical", ignorenulls=False).alias("canonical"),
-                 F.count(F.lit(1)).alias("n_rows")))
+    value staging gives it and the number of rows carrying it.
+
+    Labels are counted first and only the distinct ones are harmonised, so a
+    task holds its distinct labels and never its rows.
+    """
+    canonical = {"age_group": normalize_age_group, "gender": harmonize_gender, "region": harmonize_region}
+    labels = raw.select(F.inline(F.array(*[
+        F.struct(F.lit(d).alias("dimension"), F.col(d).alias("raw_value")) for d in canonical])))
+    counted = labels.groupBy("dimension", "raw_value").agg(F.count(F.lit(1)).alias("n_rows"))
+    value = F.coalesce(*[F.when(F.col("dimension") == d, of("raw_value")) for d, of in canonical.items()])
+    return counted.select("dimension", "raw_value", value.alias("canonical"), "n_rows")
 
 
 def late_arrivals_by_year(raw: DataFrame) -> DataFrame:

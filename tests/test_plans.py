@@ -39,3 +39,7 @@ def test_flagship_scans_the_students_once(spark, sf001):
 
 def test_repeated_ids_are_counted_without_copying_rows(spark, sf001):
     assert "Expand" not in plan(C.repeated_user_ids(spark, sf001))
+
+
+def test_label_mapping_never_sorts_the_rows(spark, sf001):
+    assert "SortAggregate" not in plan(C.raw_label_mapping(spark, sf001))
