@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from .. import domains as D
 from ..functions import harmonize_gender, harmonize_region, normalize_age_group, rounded_ratio
+from ..operators.aggregates import spread
 from .models import STUDENT_COLUMNS, harmonize_students, student_reject_reason
 
 
@@ -185,10 +186,22 @@ def duplicate_count(df: DataFrame, keys: Sequence[str] | None = None) -> Column:
 
 def quality_report(df: DataFrame) -> DataFrame:
     """Per column: ordinal, type name, NULL count and percentage (2 places,
-    exact rounding); plus total rows and full-row duplicates on every row."""
-    aggs = [F.count(F.lit(1)).alias("__n"), duplicate_count(df).alias("__dup")]
-    aggs += [F.count_if(F.col(f"`{c}`").isNull()).alias(f"__null{i}") for i, c in enumerate(df.columns)]
-    one = df.agg(*aggs)
+    exact rounding); plus total rows and full-row duplicates on every row.
+
+    Rows are spread by all their columns before equal ones are counted, so
+    a task compares its share of the shuffle and not all rows of its file.
+    """
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    distinct = df.select(*[c.alias(f"c{i}") for i, c in enumerate(cols)])
+    names = distinct.columns
+    distinct = spread(distinct, *names).groupBy(*names).agg(F.count(F.lit(1)).alias("__copies"))
+
+    def copies(counted: Column) -> Column:
+        return F.coalesce(F.sum(counted), F.lit(0))
+
+    aggs = [copies(F.col("__copies")).alias("__n"), copies(F.col("__copies") - 1).alias("__dup")]
+    aggs += [copies(F.when(F.col(c).isNull(), F.col("__copies"))).alias(f"__null{i}") for i, c in enumerate(names)]
+    one = distinct.agg(*aggs)
     rows = F.array(*[F.struct(F.lit(name).alias("column_name"), F.lit(i + 1).alias("ordinal"),
                               F.lit(dtype).alias("data_type"),
                               F.col(f"__null{i}").cast("bigint").alias("null_count"))

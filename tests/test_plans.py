@@ -2,6 +2,7 @@
 
 from cohortscope import catalog as C
 from cohortscope.plans import models as M
+from cohortscope.plans import quality as Q
 
 
 def plan(df):
@@ -43,3 +44,8 @@ def test_repeated_ids_are_counted_without_copying_rows(spark, sf001):
 
 def test_label_mapping_never_sorts_the_rows(spark, sf001):
     assert "SortAggregate" not in plan(C.raw_label_mapping(spark, sf001))
+
+
+def test_quality_report_shuffles_rows_before_it_compares_them(spark, sf001):
+    scan = plan(Q.quality_report(C.raw_students(spark, sf001))).rsplit("Exchange", 1)[1]
+    assert "Aggregate" not in scan
