@@ -62,3 +62,13 @@ def test_region_alias_candidates_on_made_up_labels(spark):
     canon = spark.createDataFrame([("Île-de-France",), ("Occitanie",), ("Bretagne",)], "label string")
     got = {(r.raw_value, r.canonical, r.n_rows) for r in Q.region_alias_candidates(raw, canon).collect()}
     assert got == {("ile-de-france", "Île-de-France", 1), ("Occitanie ", "Occitanie", 1)}
+
+
+def test_quality_report_of_students_in_small_partitions(spark, tmp_path):
+    """Repeats and NULLs are counted over all partitions, which are not merged into large ones."""
+    rows = [("U-1", None), ("U-1", None), ("U-1", "F"), (None, None), (None, None), (None, None)]
+    spark.createDataFrame(rows, "user_id string, gender string").write.parquet(f"{tmp_path}/etudiants.parquet")
+    report = C.quality_report_students(spark, str(tmp_path))
+    assert "REPARTITION_BY_NUM" in report._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.column_name, r.null_count, r.null_pct, r.n_rows, r.duplicate_rows) for r in report.collect()) == [
+        ("gender", 5, 83.33, 6, 3), ("user_id", 3, 50.0, 6, 3)]
