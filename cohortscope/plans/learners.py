@@ -1,7 +1,7 @@
 """Figures that follow single learners: restatements, recovered genders, retention, penetration at every level.
 
-Each learner is reduced to one small row first (first-seen years, a bit set of years, a place in
-a bitmap), so that later steps work on counts. A placeholder id with a tenth of all rows is
+Each learner is reduced to one small row first (first-seen years, a bit set of years or of
+profiles), so that later steps work on counts. A placeholder id with a tenth of all rows is
 reduced by Spark's partial aggregates before it is shuffled.
 """
 
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from .. import domains as D
 from ..functions import age_band, harmonize_gender, rounded_ratio, trim_text
+from ..operators.aggregates import spread
+from ..operators.ordering import category_rank
 from ..sources.tables import bounded_broadcast
 from .models import STUDENT_COLUMNS, kept_student_rows
 
@@ -98,45 +100,54 @@ PROFILE = ("region", "age_band", "gender")
 LEVELS = [level for n in range(len(PROFILE) + 1) for level in combinations(PROFILE, n)]
 
 
-def profile_bitmaps(students: DataFrame) -> DataFrame:
-    """Learners of every profile as bitmaps: `year, region, age_band, gender, bucket, learners`.
+def profile_place(band: str, gender: str) -> int:
+    """Place of an age band and gender in a learner's bit set."""
+    return D.ADULT_AGE_BANDS.index(band) * len(D.STUDENT_GENDERS) + D.STUDENT_GENDERS.index(gender)
 
-    Each learner is gathered with their distinct profiles and given a number;
-    numbers are dense within a partition, so bitmaps of 32,768 learners fill
-    well. A learner has at most as many profiles as the result has rows.
-    """
-    profile = F.struct(F.col("year_path_started").alias("year"), "region", age_band("age_group").alias("age_band"), "gender")
-    numbered = (students.groupBy("user_id").agg(F.collect_set(profile).alias("profiles"))
-                .select(F.monotonically_increasing_id().alias("number"), "profiles"))
-    rows = numbered.select("number", F.inline("profiles"))
-    return (rows.groupBy("year", *PROFILE, F.bitmap_bucket_number("number").alias("bucket"))
-            .agg(F.bitmap_construct_agg(F.bitmap_bit_position("number")).alias("learners")))
 
+def profile_sets(students: DataFrame) -> DataFrame:
+    """How many learners showed which age bands and genders: `year, region, seen, learners`.
 
-def at_every_level(df: DataFrame, *extra: str):
-    """Groups by year and every subset of the profile columns; `level` tells the subsets apart."""
-    sets = [[F.col("year"), *map(F.col, extra), *map(F.col, level)] for level in LEVELS]
-    return df.groupingSets(sets, "year", *extra, *PROFILE)
+    `seen` is a bit set (see profile_place); a NULL region stands for the
+    whole country, where a learner of two regions counts once. Rows are spread
+    by learner before they are reduced, so a task never holds all learners of its file.
+    """
+    place = category_rank("age_band", D.ADULT_AGE_BANDS) * len(D.STUDENT_GENDERS) + category_rank("gender", D.STUDENT_GENDERS)
+    rows = students.select(F.col("year_path_started").alias("year"), "region", "user_id", "gender",
+                           age_band("age_group").alias("age_band"))
+    rows = rows.select("year", "region", "user_id", F.call_function("shiftleft", F.lit(1), place).alias("seen"))
+    in_region = spread(rows, "year", "region", "user_id").groupBy("year", "region", "user_id").agg(
+        F.bit_or("seen").alias("seen"))
+    anywhere = in_region.groupBy("year", "user_id").agg(F.bit_or("seen").alias("seen")).withColumn(
+        "region", F.lit(None).cast("string"))
+    of_learners = F.count(F.lit(1)).alias("learners")
+    return (in_region.groupBy("year", "region", "seen").agg(of_learners)
+            .unionByName(anywhere.groupBy("year", "region", "seen").agg(of_learners)))
 
 
 def penetration_by_profile(students: DataFrame, cells: DataFrame) -> DataFrame:
     """Distinct learners per 100 inhabitants per year, at every level of region, age band and gender.
 
-    Learners are counted exactly at every level from the same bitmaps, which
-    merge without looking at the rows again. NULL in a column stands for
-    all its values; with all genders, unknown ones count too.
+    Learners are counted exactly at every level from how often each set of
+    profiles occurs. NULL in a column stands for all its values; with all
+    genders, unknown ones count too.
     """
-    level = F.grouping_id().alias("level")
-    merged = at_every_level(profile_bitmaps(students), "bucket").agg(level, F.bitmap_or_agg("learners").alias("learners"))
-    counted = merged.groupBy("level", "year", *PROFILE).agg(F.sum(F.bitmap_count("learners")).alias("nb_etudiants"))
-    of_all_genders = F.col("level").bitwiseAND(1) == 1
-    counted = counted.where(of_all_genders | F.col("gender").isin(*D.BINARY_GENDERS))
+    groups = []
+    for band in (None, *D.ADULT_AGE_BANDS):
+        for gender in (None, *D.BINARY_GENDERS):
+            places = [profile_place(b, g) for b in D.ADULT_AGE_BANDS for g in D.STUDENT_GENDERS
+                      if band in (None, b) and gender in (None, g)]
+            groups.append(F.struct(F.lit(band).cast("string").alias("age_band"), F.lit(gender).cast("string").alias("gender"),
+                                   F.lit(sum(1 << p for p in places)).alias("places")))
+    counted = profile_sets(students).select("year", "region", "seen", "learners", F.inline(F.array(*groups)))
+    counted = (counted.where(F.col("seen").bitwiseAND(F.col("places")) != 0)
+               .groupBy("year", *PROFILE).agg(F.sum("learners").alias("nb_etudiants")))
 
     census = cells.where(F.col("gender").isin(*D.BINARY_GENDERS)).withColumnRenamed("age_group_insee", "age_band")
-    people = at_every_level(census.withColumn("bucket", F.lit(0)), "bucket").agg(
-        level, F.sum("population_insee").alias("population_insee"))
-    people = bounded_broadcast(people.drop("bucket").withColumnsRenamed({c: f"census_{c}" for c in ("level", "year", *PROFILE)}))
-    same = [counted[c].eqNullSafe(people[f"census_{c}"]) for c in ("level", "year", *PROFILE)]
+    people = census.groupingSets([[F.col("year"), *map(F.col, level)] for level in LEVELS], "year", *PROFILE).agg(
+        F.sum("population_insee").alias("population_insee"))
+    people = bounded_broadcast(people.withColumnsRenamed({c: f"census_{c}" for c in ("year", *PROFILE)}))
+    same = [counted[c].eqNullSafe(people[f"census_{c}"]) for c in ("year", *PROFILE)]
     return counted.join(people, same, "left").select(
         "year", *PROFILE, "nb_etudiants", "population_insee",
         rounded_ratio("nb_etudiants", "population_insee", 2, scale=100).alias("penetration_pct"))

@@ -49,3 +49,8 @@ def test_label_mapping_never_sorts_the_rows(spark, sf001):
 def test_quality_report_shuffles_rows_before_it_compares_them(spark, sf001):
     scan = plan(Q.quality_report(C.raw_students(spark, sf001))).rsplit("Exchange", 1)[1]
     assert "Aggregate" not in scan
+
+
+def test_penetration_counts_learners_without_collecting_them(spark, sf001):
+    text = plan(C.penetration_by_profile(spark, sf001))
+    assert "ObjectHashAggregate" not in text and "SortAggregate" not in text
