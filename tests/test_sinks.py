@@ -67,7 +67,7 @@ def test_a_stopped_write_leaves_no_file(spark, tmp_path):
 def test_reports_follow_their_raw_tables(spark, sf001, tmp_path, report):
     """The same folder, with other rows in it, gives another report."""
     for name in ("etudiants", "insee_population_enrichi"):
-        shutil.copy(f"{sf001}/{name}.parquet", tmp_path)
+        shutil.copyfile(f"{sf001}/{name}.parquet", tmp_path / f"{name}.parquet")
     before = sorted(map(str, report(spark, str(tmp_path)).collect()))
     whole = pq.read_table(tmp_path / "etudiants.parquet")
     pq.write_table(whole.slice(0, len(whole) // 4), tmp_path / "etudiants.parquet")
