@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -55,12 +56,18 @@ def count_where_by(df: DataFrame, keys: Sequence[str], predicate: Column,
                                  F.count_if(F.coalesce(predicate, F.lit(False))).alias(match_alias))
 
 
+# At a few hundred bytes a row, a task that groups so many rows stays within some hundred MB.
+ROWS_PER_PARTITION = 500_000
+
+
 def spread(df: DataFrame, *cols: str) -> DataFrame:
-    """Deals the rows out by `cols` over all of the session's shuffle partitions.
+    """Deals the rows out by `cols` over partitions whose size does not grow with the table.
 
     For a grouping on `cols` (or more) with nearly as many groups as rows:
     groups are then held one partition at a time, never for a whole input
-    file, and small partitions are not merged into large ones.
+    file, and small partitions are not merged into large ones. The rows are
+    counted first. There are at least as many partitions as the session
+    shuffles into, and more for a table of many rows.
     """
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, *cols)
+    return df.repartition(max(n, math.ceil(df.count() / ROWS_PER_PARTITION)), *cols)

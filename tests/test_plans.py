@@ -1,6 +1,7 @@
 """Physical plans: no Python in the models, one census scan, no shuffle of student rows in the join."""
 
 from cohortscope import catalog as C
+from cohortscope.operators.aggregates import spread
 from cohortscope.plans import models as M
 from cohortscope.plans import quality as Q
 
@@ -51,6 +52,11 @@ def test_quality_report_shuffles_rows_before_it_compares_them(spark, sf001):
     assert "Aggregate" not in scan
 
 
+def test_partitions_of_spread_rows_grow_in_number_not_in_size(spark):
+    for rows, partitions in ((1_000, 8), (10_000_000, 20), (60_000_000, 120)):
+        assert f", {partitions}), REPARTITION_BY_NUM" in plan(spread(spark.range(rows), "id"))
+
+
 def test_penetration_counts_learners_without_collecting_them(spark, sf001):
     text = plan(C.penetration_by_profile(spark, sf001))
     assert "ObjectHashAggregate" not in text and "SortAggregate" not in text
