@@ -2,10 +2,10 @@
 
 Staging models are published as views over the raw tables. To avoid
 re-reading the raw tables once per downstream model, the staged students
-are cut from their lineage once (a reliable checkpoint, or a written
-table in the workspace) and the intermediate table and the marts are
-built from that copy. Each table is written whole to a fresh folder, so
-a rerun after an interrupted build gives the same tables.
+are cut from their lineage once (stored in the workspace) and the
+intermediate table and the marts are built from that copy. Each table
+is written whole to a fresh folder, so a rerun after an interrupted
+build gives the same tables.
 """
 
 from __future__ import annotations
@@ -41,13 +41,15 @@ def build_intermediate(students: DataFrame, cells: DataFrame) -> dict[str, DataF
 
 
 def build_marts(students: DataFrame, cells: DataFrame) -> dict[str, DataFrame]:
+    """Publishes the four marts. The profile mart and the export share one count of the learners."""
+    counts = cut_lineage(M.export_counts(students), "export_counts_snapshot")
     return {
-        "fct_profil_sociodem": materialize(M.fct_profil_sociodem(students), "fct_profil_sociodem"),
+        "fct_profil_sociodem": materialize(M.profiles_from_counts(counts), "fct_profil_sociodem"),
         "fct_insee_par_region_age": materialize(M.fct_insee_par_region_age(cells),
                                                 "fct_insee_par_region_age"),
         "fct_summary_analysis": materialize(M.fct_summary_analysis(students, cells),
                                             "fct_summary_analysis"),
-        "fct_export_unifie": materialize(M.fct_export_unifie(students, cells), "fct_export_unifie"),
+        "fct_export_unifie": materialize(M.export_from_counts(counts, cells), "fct_export_unifie"),
     }
 
 

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -119,10 +121,11 @@ RESULT_SCHEMA = "model string, test string, column_name string, failures bigint,
 def stray_values(df: DataFrame, accepted: Sequence[tuple[str, Sequence]]) -> DataFrame:
     """Distinct non-null values outside each column's accepted ones, as `place` in the list and `value`.
 
-    Accepted values are filtered out as the rows are read, so a clean table shuffles nothing."""
+    Accepted rows are filtered out as they are read, so a clean table shuffles nothing."""
+    stray = reduce(or_, [~F.col(c).isin(*values) for c, values in accepted])
     outside = [F.struct(F.lit(i).alias("place"), F.when(~F.col(c).isin(*values), F.col(c).cast("string")).alias("value"))
                for i, (c, values) in enumerate(accepted)]
-    return df.select(F.inline(F.filter(F.array(*outside), lambda s: s["value"].isNotNull()))).distinct()
+    return df.where(stray).select(F.inline(F.filter(F.array(*outside), lambda s: s["value"].isNotNull()))).distinct()
 
 
 def _result_rows(counted: DataFrame, tests: Sequence[Test]) -> DataFrame:
@@ -167,7 +170,7 @@ def run_checks(models: dict[str, DataFrame], suite: Sequence[Test]) -> DataFrame
         for t in tests:
             if t.kind != "unique":
                 continue
-            dup = check_unique(df, list(t.grain)).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
+            dup = check_unique(spread(df, *t.grain), list(t.grain)).agg(F.count(F.lit(1)).cast("bigint").alias("failures"))
             parts.append(dup.select(F.lit(t.model).alias("model"), F.lit("unique").alias("test"),
                                     F.lit(t.column).alias("column_name"), "failures"))
     out = parts[0]

@@ -4,6 +4,7 @@ from cohortscope import catalog as C
 from cohortscope.operators.aggregates import spread
 from cohortscope.plans import models as M
 from cohortscope.plans import quality as Q
+from cohortscope.sources.tables import cut_lineage
 
 
 def plan(df):
@@ -57,6 +58,17 @@ def test_partitions_of_spread_rows_grow_in_number_not_in_size(spark):
         assert f", {partitions}), REPARTITION_BY_NUM" in plan(spread(spark.range(rows), "id"))
 
 
+def test_stored_copies_are_read_by_column(spark):
+    rows = cut_lineage(spark.range(3).selectExpr("id", "id % 2 AS odd"), "column_test")
+    assert "ReadSchema: struct<odd:bigint>" in plan(rows.select("odd"))
+
+
+def test_profiles_follow_from_the_counts_of_the_export(spark, sf001):
+    students = C.kept_students(spark, sf001)
+    got, wanted = M.profiles_from_counts(M.export_counts(students)), M.fct_profil_sociodem(students)
+    assert got.columns == wanted.columns and sorted(map(str, got.collect())) == sorted(map(str, wanted.collect()))
+
+
 def test_penetration_counts_learners_without_collecting_them(spark, sf001):
     text = plan(C.penetration_by_profile(spark, sf001))
     assert "ObjectHashAggregate" not in text and "SortAggregate" not in text
